@@ -57,3 +57,13 @@ def bounded_broadcast(df: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
         return F.broadcast(df)
     log.info("side has more than %d rows; leaving the join to a shuffle", max_rows)
     return df
+
+
+def reliable_checkpoint(df: DataFrame) -> DataFrame:
+    """Materialize ``df`` into the shared checkpoint folder and cut its lineage.
+
+    Unlike a local checkpoint, the data survives the loss of the executors that
+    computed it.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
