@@ -264,3 +264,15 @@ FROM rated GROUP BY user_id, region"""
 PROFILE_PREVIEW_SQL = f"""WITH {CALL_RECORDS_CTE}, keyed AS (SELECT {PROFILE_KEY_SQL} FROM regional)
 SELECT user_id, region, week_slot, is_weekend, time_slot, count(*)::BIGINT AS n
 FROM keyed GROUP BY ALL ORDER BY user_id, region, week_slot, is_weekend, time_slot LIMIT 10"""
+
+
+def profile_clusters(spark: SparkSession, tables_dir: str, n_leaves: int = 8) -> DataFrame:
+    """Users grouped by activity pattern: largest-first divisive clustering of the
+    24-entry profile vectors of every (user, region)."""
+    from arbora.operators.clustering import bisect_largest_first
+
+    vectors = prof.profile_vector(prof.profile_normalize(activity_profile(spark, tables_dir)))
+    points = vectors.withColumn("_pid", F.xxhash64("user_id", "region"))
+    size = prof.SLOTS_PER_WEEK * len(prof.DEFAULT_WEEKS)
+    tree = bisect_largest_first(points, size, id_col="_pid", n_leaves=n_leaves)
+    return tree.labels(["user_id", "region"])
