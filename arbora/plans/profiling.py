@@ -276,3 +276,28 @@ def profile_clusters(spark: SparkSession, tables_dir: str, n_leaves: int = 8) ->
     size = prof.SLOTS_PER_WEEK * len(prof.DEFAULT_WEEKS)
     tree = bisect_largest_first(points, size, id_col="_pid", n_leaves=n_leaves)
     return tree.labels(["user_id", "region"])
+
+
+def call_records_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest the exports into a fresh record table, then ingest them again:
+    the second run finds every key stored and adds nothing."""
+    from arbora.plans.tables import ingest_call_records
+
+    base = shared_dir(spark, "call_records")
+    calls_path = table_path(tables_dir, "call_lines")
+    ingest_call_records(spark, calls_path, f"{base}/records", f"{base}/quarantine")
+    return ingest_call_records(spark, calls_path, f"{base}/records", f"{base}/quarantine")
+
+
+def profile_upsert(spark: SparkSession, tables_dir: str, batch_files: int = 8) -> DataFrame:
+    """Merge the exports into a stored profile in batches of files: a first run
+    stops after two batches, a second run resumes and skips what was merged."""
+    from arbora.plans.tables import upsert_profile
+
+    table_dir = shared_dir(spark, "profile_table")
+    calls_path = table_path(tables_dir, "call_lines")
+    cells_path = table_path(tables_dir, "cell_lines")
+    upsert_profile(spark, calls_path, cells_path, table_dir, batch_files, max_batches=2)
+    return upsert_profile(spark, calls_path, cells_path, table_dir, batch_files)
+
+CALL_RECORDS_INGEST_SQL = f"WITH {CALL_RECORDS_CTE} SELECT *, CAST(ts AS DATE) AS call_date FROM records"
