@@ -56,10 +56,9 @@ def nested_map(
     # Large inner side: form the pairs by a join and gather each outer row's values.
     key = "_outer_id"
     tagged = reliable_checkpoint(outer.withColumn(key, F.monotonically_increasing_id()))
-    value = combine(F.col(outer_value), F.col(inner_value))
-    pairs = tagged.join(inner.select(inner_order, inner_value), how="cross").select(
-        key, F.struct(F.col(inner_order).alias("o"), value.alias("v")).alias("_p")
-    )
+    renamed = inner.select(F.col(inner_order).alias("_io"), F.col(inner_value).alias("_iv"))
+    value = combine(F.col(outer_value), F.col("_iv"))
+    pairs = tagged.join(renamed, how="cross").select(key, F.struct(F.col("_io").alias("o"), value.alias("v")).alias("_p"))
     if keep is not None:
         pairs = pairs.filter(keep(F.col("_p.v")))
     gathered = pairs.groupBy(key).agg(F.sort_array(F.collect_list("_p")).alias("_ps"))
