@@ -6,6 +6,7 @@ import logging
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,12 +50,16 @@ def shared_dir(spark: SparkSession, name: str) -> str:
 def bounded_broadcast(df: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
     """Mark ``df`` for broadcast only when it provably holds at most ``max_rows`` rows.
 
-    The check reads at most ``max_rows + 1`` rows. Beyond the bound the frame is
-    returned unchanged and Spark plans a shuffle join (with AQE's skew handling).
+    The check reads at most ``max_rows + 1`` rows of a cached copy, so a small
+    side is computed once for both the check and the join. Beyond the bound the
+    cache is dropped and the frame is returned unchanged: Spark then plans a
+    shuffle join, with AQE's skew handling.
     """
-    n = df.limit(max_rows + 1).count()
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    n = cached.limit(max_rows + 1).count()
     if n <= max_rows:
-        return F.broadcast(df)
+        return F.broadcast(cached)
+    cached.unpersist()
     log.info("side has more than %d rows; leaving the join to a shuffle", max_rows)
     return df
 

@@ -5,24 +5,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from arbora.functions.text import parse_finite_double, parse_long, space_tokens
 from arbora.operators.dataflow import group_positions
 from arbora.sources.text import read_text_files
 
 
+# A whole valid line: integer id and three decimals, single spaces, trailing spaces allowed.
+PARTICLE_LINE_PATTERN = (
+    r"^-?[0-9]+( [+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?){3} *\z"
+)
+
+
 def _classify(lines: DataFrame) -> DataFrame:
-    f = space_tokens(F.col("line"))
+    """One regular expression decides the shape of the line; the fields are then
+    plain casts of a single split (ids must fit a long, numbers must be finite)."""
+    f = F.split(F.col("line"), " ", -1)
+    x, y, m = (F.get(f, i).try_cast("double") for i in (1, 2, 3))
     parsed = lines.select(
         "line_no",
         "line",
-        F.size(f).alias("_n"),
-        parse_long(F.get(f, 0)).alias("id"),
-        parse_finite_double(F.get(f, 1)).alias("x"),
-        parse_finite_double(F.get(f, 2)).alias("y"),
-        parse_finite_double(F.get(f, 3)).alias("mass"),
+        F.col("line").rlike(PARTICLE_LINE_PATTERN).alias("_shape"),
+        F.get(f, 0).try_cast("long").alias("id"),
+        x.alias("x"),
+        y.alias("y"),
+        m.alias("mass"),
     )
-    ok = (F.col("_n") == 4) & F.col("id").isNotNull() & F.col("x").isNotNull() & F.col("y").isNotNull() & F.col("mass").isNotNull()
-    return parsed.withColumn("_ok", ok)
+    ok = F.col("_shape") & F.col("id").isNotNull()
+    for c in ("x", "y", "mass"):
+        ok = ok & (F.abs(F.col(c)) < F.lit(float("inf")))
+    return parsed.withColumn("_ok", F.coalesce(ok, F.lit(False)))
 
 
 def particles(lines: DataFrame) -> DataFrame:
