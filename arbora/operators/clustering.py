@@ -107,10 +107,46 @@ class TwoMeansResult:
     restart: int = -1
 
 
-def _restarted(points: DataFrame, restarts: int) -> DataFrame:
-    """Points repeated once per restart: group key and seed are the restart number."""
-    r = F.explode(F.array(*[F.lit(i).cast("long") for i in range(restarts)]))
-    return points.select("_id", "vector", r.alias("_g")).withColumn("_seed", F.col("_g"))
+def _restarted(points: DataFrame, restarts: int, node_col: str | None = None) -> DataFrame:
+    """Points repeated once per restart. The seed is the restart number; the group
+    key is the restart number, or ``node * restarts + restart`` with ``node_col``."""
+    r = F.explode(F.array(*[F.lit(i).cast("long") for i in range(restarts)])).alias("_seed")
+    if node_col is None:
+        return points.select("_id", "vector", r).withColumn("_g", F.col("_seed"))
+    rep = points.select("_id", "vector", F.col(node_col).cast("long").alias("_node"), r)
+    return rep.withColumn("_g", F.col("_node") * restarts + F.col("_seed")).drop("_node")
+
+
+def two_means_fit_many(
+    points: DataFrame,
+    nodes: Sequence[int],
+    dim: int,
+    restarts: int = DEFAULT_RESTARTS,
+    tol: float = DEFAULT_TOL,
+    max_steps: int = MAX_STEPS,
+    node_col: str = "_node",
+) -> dict[int, TwoMeansResult]:
+    """Restarted 2-means of several nodes at once, each on its own points.
+
+    Every (node, restart) pair is one group of the grouped Lloyd steps, so all
+    nodes and restarts advance in the same jobs. Per node the restart with the
+    lowest SSE wins, the earliest on a tie; a node with fewer than two distinct
+    vectors gets a result without centres.
+    """
+    wanted = [int(n) for n in nodes]
+    members = points.filter(F.col(node_col).isin(wanted))
+    runs = _restarted(members, restarts, node_col)
+    seeds = kmeans.seed_pairs(runs)
+    start = {g: (c0, c1) for g, (c0, c1) in seeds.items() if c1 is not None}
+    final = kmeans.lloyd(runs.drop("_seed"), start, dim, max_steps, tol) if start else {}
+    stats = kmeans.side_stats(runs.drop("_seed"), final, dim)
+    out: dict[int, TwoMeansResult] = {n: TwoMeansResult(None) for n in wanted}
+    for node in wanted:
+        groups = [g for g in final if g // restarts == node]
+        if groups:
+            best = min(groups, key=lambda g: (stats[g][0].sse + stats[g][1].sse, g))
+            out[node] = TwoMeansResult(final[best], stats[best], best % restarts)
+    return out
 
 
 def two_means_fit(points: DataFrame, dim: int, restarts: int = DEFAULT_RESTARTS, tol: float = DEFAULT_TOL, max_steps: int = MAX_STEPS) -> TwoMeansResult:
@@ -119,15 +155,7 @@ def two_means_fit(points: DataFrame, dim: int, restarts: int = DEFAULT_RESTARTS,
     ``points`` has ``_id`` and ``vector``. All restarts run in the same jobs. The
     result has no centres when the points hold fewer than two distinct vectors.
     """
-    runs = _restarted(points, restarts)
-    seeds = kmeans.seed_pairs(runs)
-    start = {g: (c0, c1) for g, (c0, c1) in seeds.items() if c1 is not None}
-    if not start:
-        return TwoMeansResult(None)
-    final = kmeans.lloyd(runs.drop("_seed"), start, dim, max_steps, tol)
-    stats = kmeans.side_stats(runs.drop("_seed"), final, dim)
-    best = min(final, key=lambda g: (stats[g][0].sse + stats[g][1].sse, g))
-    return TwoMeansResult(final[best], stats[best], best)
+    return two_means_fit_many(points.withColumn("_node", F.lit(0)), [0], dim, restarts, tol, max_steps)[0]
 
 
 TWO_MEANS_SCHEMA = StructType(
@@ -214,10 +242,14 @@ def bisect_largest_first(
     there are ``n_leaves`` leaves or no leaf can split.
 
     Split ``s`` (from 1) makes nodes ``2s-1`` (side 0) and ``2s`` (side 1). A leaf
-    with fewer than two distinct vectors is never split. Points carry their
-    current node in ``_node``; after each split the relabelled points are
-    checkpointed to the shared folder, and the split node's members are cached
-    while its restarts run.
+    with fewer than two distinct vectors is never split.
+
+    A leaf's 2-means fit depends only on its own points, which do not change
+    until it is split, so the fits of all leaves that may still be split are
+    computed together, in the same jobs, whenever the next leaf to split has no
+    fit yet. Splits are then applied in largest-first order from the stored
+    fits. Points carry their current node in ``_node``; relabelled points are
+    checkpointed to the shared folder before each round of fits.
     """
     labelled = points.withColumn("_id", F.col(id_col).cast("long")).withColumn("_node", F.lit(0).cast("long"))
     labelled = reliable_checkpoint(labelled)
@@ -225,33 +257,51 @@ def bisect_largest_first(
     root = labelled.agg(F.count(F.lit(1)).alias("n"), *[F.avg(v[i]).alias(f"m{i}") for i in range(dim)]).first()
     nodes = {0: Node(0, None, 0, int(root["n"]), [root[f"m{i}"] for i in range(dim)] if root["n"] else None)}
     splits: list[Split] = []
+    pending: list[Split] = []
+    fits: dict[int, TwoMeansResult] = {}
     blocked: set[int] = set()
-    s = 1
     while sum(1 for n in nodes.values() if n.is_leaf) < n_leaves:
         candidates = sorted((n for n in nodes.values() if n.is_leaf and n.node_id not in blocked and n.size > 1), key=lambda n: (-n.size, -n.node_id))
         if not candidates:
             break
         target = candidates[0]
-        members = labelled.filter(F.col("_node") == target.node_id).select("_id", "vector").persist(StorageLevel.MEMORY_AND_DISK)
-        fit = two_means_fit(members, dim, restarts, tol, max_steps)
-        members.unpersist()
+        if target.node_id not in fits:
+            labelled = _relabel(labelled, pending, dim)
+            pending = []
+            remaining = n_leaves - sum(1 for n in nodes.values() if n.is_leaf)
+            to_fit = [n.node_id for n in candidates if n.node_id not in fits][: max(1, remaining)]
+            fits.update(two_means_fit_many(labelled, to_fit, dim, restarts, tol, max_steps))
+            continue
+        fit = fits.pop(target.node_id)
         if fit.centres is None:
             blocked.add(target.node_id)
             continue
+        s = len(splits) + 1
         a, b = 2 * s - 1, 2 * s
         split = Split(target.node_id, fit.centres[0], fit.centres[1], a, b)
         splits.append(split)
+        pending.append(split)
         target.is_leaf = False
         for child, side in ((a, 0), (b, 1)):
             st = fit.sides[side]
             nodes[child] = Node(child, target.node_id, target.depth + 1, st.n, st.mean)
-        child = F.when(nearer_second(v, split.c0, split.c1, dim) == 0, F.lit(a)).otherwise(F.lit(b))
-        node = F.col("_node")
-        labelled = reliable_checkpoint(labelled.withColumn("_node", F.when(node == target.node_id, child).otherwise(node)))
-        s += 1
+    labelled = _relabel(labelled, pending, dim)
     return Tree(nodes, splits, labelled)
 
 
+def _relabel(labelled: DataFrame, splits: Sequence[Split], dim: int) -> DataFrame:
+    """Move the points of each split node to the child of its nearer centre."""
+    if not splits:
+        return labelled
+    v = F.col("vector")
+    node = F.col("_node")
+    expr = node
+    for sp in splits:
+        child = F.when(nearer_second(v, sp.c0, sp.c1, dim) == 0, F.lit(sp.child0)).otherwise(F.lit(sp.child1))
+        expr = F.when(node == sp.node_id, child).otherwise(expr)
+    return reliable_checkpoint(labelled.withColumn("_node", expr))
+
+
 # ---------------------------------------------------------------------------
 # Level-wise recursive splitting with pluggable rules.
 

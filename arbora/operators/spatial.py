@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from arbora.session import bounded_broadcast, reliable_checkpoint
+from arbora.session import reliable_checkpoint
 
 DEFAULT_MAX_DEPTH = 16
 DEFAULT_THETA = 0.01
@@ -104,68 +104,67 @@ def far_field_sum(
     theta: float = DEFAULT_THETA,
     max_depth: int = DEFAULT_MAX_DEPTH,
     constant: float = FORCE_CONSTANT,
+    broadcast_cells: int = 2_000_000,
 ) -> DataFrame:
     """Barnes-Hut potential ``sum_j constant * m_i * m_j / d_ij`` for every point.
 
     The walk starts at the root for every point. At each level the frontier of
-    (point, cell) pairs is joined with the next level's cells. A child cell is
-    taken whole when its side is below ``theta`` times its distance from the
-    point and it does not hold the point; it then counts as its total mass at its
-    centre of mass. Single-point leaves count exactly; multi-point leaves (only
-    at ``max_depth``) count per point. Other cells go to the next frontier. Points
-    coincident with the probe add nothing. Each level's frontier is checkpointed.
+    (point, cell) pairs is joined with the next level's cells, which are
+    broadcast when that level has at most ``broadcast_cells`` cells (counted
+    once for all levels) and shuffled otherwise. A child cell is taken whole
+    when its side is below ``theta`` times its distance from the point and it
+    does not hold the point; it then counts as its total mass at its centre of
+    mass. Single-point leaves count exactly; multi-point leaves (only at
+    ``max_depth``) count per point. Other cells form the next frontier, which is
+    checkpointed; the per-level contributions are summed in one final job.
+    Points coincident with the probe add nothing.
     """
     pts = points.select("line_no", "id", "x", "y", "mass")
     cells = reliable_checkpoint(quadtree_cells(pts, max_depth))
+    level_sizes = {r["level"]: r["count"] for r in cells.groupBy("level").count().collect()}
     probes = pts.select(F.col("line_no").alias("p_line_no"), F.col("x").alias("px"), F.col("y").alias("py"), F.col("mass").alias("pm"))
 
     def dist(x: Column, y: Column) -> Column:
         return F.hypot(x - F.col("px"), y - F.col("py"))
 
-    frontier = probes.withColumn("level", F.lit(0)).withColumn("ix", F.lit(0).cast("long")).withColumn("iy", F.lit(0).cast("long"))
-    root = cells.filter(F.col("level") == 0)
-    contributions: list[DataFrame] = []
     # A root that is a leaf holds at most one distinct point: nothing to add.
-    frontier = frontier.join(root.filter(~F.col("is_leaf")).select("level", "ix", "iy"), ["level", "ix", "iy"], "left_semi")
-    frontier = reliable_checkpoint(frontier)
+    root_open = cells.filter((F.col("level") == 0) & ~F.col("is_leaf")).select(F.lit(0).cast("long").alias("ix"), F.lit(0).cast("long").alias("iy"))
+    frontier = reliable_checkpoint(probes.join(F.broadcast(root_open), how="cross"))
+    contributions: list[DataFrame] = []
     for level in range(1, max_depth + 1):
-        if frontier.isEmpty():
+        if level not in level_sizes:
             break
         children = cells.filter(F.col("level") == level).select(
             F.shiftright("ix", 1).alias("_pix"), F.shiftright("iy", 1).alias("_piy"), "ix", "iy", "n", "mass", "cx", "cy", "side", "is_leaf", "mx", "my"
         )
-        children = bounded_broadcast(children)
+        if level_sizes[level] <= broadcast_cells:
+            children = F.broadcast(children)
         pairs = frontier.select("p_line_no", "px", "py", "pm", F.col("ix").alias("_pix"), F.col("iy").alias("_piy")).join(children, ["_pix", "_piy"])
         holds = (cell_index(F.col("px"), F.lit(level)) == F.col("ix")) & (cell_index(F.col("py"), F.lit(level)) == F.col("iy"))
         d_com = dist(F.col("mx"), F.col("my"))
         far = ~holds & (F.col("side") < F.lit(theta) * dist(F.col("cx"), F.col("cy")))
         single = F.col("n") == 1
-        crowded_leaf = F.col("is_leaf") & ~single
+        crowded = F.col("is_leaf") & ~single
         # A single-point cell holding the probe is the probe itself.
         term = F.when(~holds & (d_com > 0), F.lit(constant) * F.col("pm") * F.col("mass") / d_com).otherwise(F.lit(0.0))
-        scored = pairs.withColumn("_far", far).withColumn("_single", single).withColumn("_crowded", crowded_leaf)
-        scored = reliable_checkpoint(scored.select("p_line_no", "px", "py", "pm", "ix", "iy", "_far", "_single", "_crowded", term.alias("_term")))
-        contributions.append(
-            scored.filter(F.col("_far") | F.col("_single")).groupBy("p_line_no").agg(F.sum("_term").alias("_v"))
-        )
-        crowded = scored.filter(~F.col("_far") & ~F.col("_single") & F.col("_crowded"))
+        contributions.append(pairs.filter(far | single).groupBy("p_line_no").agg(F.sum(term).alias("_v")))
         if level == max_depth:
             members = pts.select(
                 cell_index(F.col("x"), F.lit(level)).alias("ix"), cell_index(F.col("y"), F.lit(level)).alias("iy"), "x", "y", F.col("mass").alias("m")
             )
-            exact = crowded.select("p_line_no", "px", "py", "pm", "ix", "iy").join(members, ["ix", "iy"])
+            crowd = pairs.filter(~far & crowded).select("p_line_no", "px", "py", "pm", "ix", "iy")
             d = dist(F.col("x"), F.col("y"))
-            contributions.append(
-                exact.groupBy("p_line_no").agg(F.sum(F.when(d > 0, F.lit(constant) * F.col("pm") * F.col("m") / d).otherwise(0.0)).alias("_v"))
+            exact = crowd.join(members, ["ix", "iy"]).groupBy("p_line_no").agg(
+                F.sum(F.when(d > 0, F.lit(constant) * F.col("pm") * F.col("m") / d).otherwise(0.0)).alias("_v")
             )
-        frontier = reliable_checkpoint(
-            scored.filter(~F.col("_far") & ~F.col("_single") & ~F.col("_crowded")).select("p_line_no", "px", "py", "pm", "ix", "iy")
-        )
+            contributions.append(exact)
+            break
+        frontier = reliable_checkpoint(pairs.filter(~far & ~single & ~crowded).select("p_line_no", "px", "py", "pm", "ix", "iy"))
+    summed = contributions[0] if contributions else None
+    for c in contributions[1:]:
+        summed = summed.unionByName(c)
     totals = probes.select("p_line_no")
-    if contributions:
-        summed = contributions[0]
-        for c in contributions[1:]:
-            summed = summed.unionByName(c)
+    if summed is not None:
         totals = totals.join(summed.groupBy("p_line_no").agg(F.sum("_v").alias("_v")), "p_line_no", "left")
     else:
         totals = totals.withColumn("_v", F.lit(None).cast("double"))
