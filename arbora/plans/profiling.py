@@ -289,7 +289,7 @@ def call_records_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest_call_records(spark, calls_path, f"{base}/records", f"{base}/quarantine")
 
 
-def profile_upsert(spark: SparkSession, tables_dir: str, batch_files: int = 8) -> DataFrame:
+def profile_upsert(spark: SparkSession, tables_dir: str, batch_files: int = 16) -> DataFrame:
     """Merge the exports into a stored profile in batches of files: a first run
     stops after two batches, a second run resumes and skips what was merged."""
     from arbora.plans.tables import upsert_profile
