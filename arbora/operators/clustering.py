@@ -26,7 +26,7 @@ from pyspark.sql.types import (
 
 from arbora.functions.vectors import element_sums, nearer_second, squared_distance
 from arbora.operators import kmeans
-from arbora.session import reliable_checkpoint
+from arbora.session import checkpoint_and_cache
 
 DEFAULT_C0 = (250.0, 250.0, 250.0, 250.0, 250.0)
 DEFAULT_C1 = (750.0, 750.0, 750.0, 750.0, 750.0)
@@ -252,7 +252,7 @@ def bisect_largest_first(
     checkpointed to the shared folder before each round of fits.
     """
     labelled = points.withColumn("_id", F.col(id_col).cast("long")).withColumn("_node", F.lit(0).cast("long"))
-    labelled = reliable_checkpoint(labelled)
+    labelled = checkpoint_and_cache(labelled)
     v = F.col("vector")
     root = labelled.agg(F.count(F.lit(1)).alias("n"), *[F.avg(v[i]).alias(f"m{i}") for i in range(dim)]).first()
     nodes = {0: Node(0, None, 0, int(root["n"]), [root[f"m{i}"] for i in range(dim)] if root["n"] else None)}
@@ -299,7 +299,7 @@ def _relabel(labelled: DataFrame, splits: Sequence[Split], dim: int) -> DataFram
     for sp in splits:
         child = F.when(nearer_second(v, sp.c0, sp.c1, dim) == 0, F.lit(sp.child0)).otherwise(F.lit(sp.child1))
         expr = F.when(node == sp.node_id, child).otherwise(expr)
-    return reliable_checkpoint(labelled.withColumn("_node", expr))
+    return checkpoint_and_cache(labelled.withColumn("_node", expr), previous=labelled)
 
 
 # ---------------------------------------------------------------------------
@@ -369,15 +369,16 @@ def hierarchical_split(points: DataFrame, splitter: Splitter, levels: int, id_co
     """Recursively divide the points: ``levels`` rounds, each splitting every node
     the splitter fits; node ``k``'s children are ``2k+1`` and ``2k+2``.
 
-    Each level's labelled points are checkpointed to the shared folder, so the
-    lineage stays short and an executor loss recomputes at most one level; the
-    previous level's cache is released. Returns ``keep`` columns, ``node_id``
+    Each level's labelled points are checkpointed to the shared folder and
+    cached for the level's fitting jobs, so the lineage stays short and an
+    executor loss recomputes at most one level; the previous level's cache is
+    released as soon as the next level exists. Returns ``keep`` columns, ``node_id``
     (the leaf) and ``depth``.
     """
     cols = list(dict.fromkeys([*keep, id_col]))
     labelled = points.select(*cols, "vector").withColumn("_id", F.col(id_col).cast("long"))
     labelled = labelled.withColumn("node_id", F.lit(0).cast("long")).withColumn("depth", F.lit(0))
-    labelled = reliable_checkpoint(labelled)
+    labelled = checkpoint_and_cache(labelled)
     for level in range(levels):
         params = splitter.fit(labelled, level)
         param_cols = [c for c in params.columns if c != "node_id"]
@@ -392,7 +393,7 @@ def hierarchical_split(points: DataFrame, splitter: Splitter, levels: int, id_co
             F.when(splits, child).otherwise(F.col("node_id")).alias("node_id"),
             F.when(splits, F.col("depth") + 1).otherwise(F.col("depth")).alias("depth"),
         )
-        labelled = reliable_checkpoint(nxt.drop(*param_cols, "_split"))
+        labelled = checkpoint_and_cache(nxt.drop(*param_cols, "_split"), previous=labelled)
     return labelled.select(*keep, "node_id", "depth")
 
 

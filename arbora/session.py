@@ -72,3 +72,17 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def checkpoint_and_cache(df: DataFrame, previous: DataFrame | None = None) -> DataFrame:
+    """Checkpoint ``df`` to the shared folder, keep the result cached for the reads
+    that follow, and release the cache of the ``previous`` generation.
+
+    Iterative jobs read each generation several times (one job per step); the
+    cache serves those reads, and the checkpoint bounds what an executor loss
+    can cost.
+    """
+    fresh = reliable_checkpoint(df).persist(StorageLevel.MEMORY_AND_DISK)
+    if previous is not None:
+        previous.unpersist()
+    return fresh

@@ -36,18 +36,32 @@ MIN_FIELDS = 11
 # itself is validated by building the timestamp.
 TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 
+# The shape of a valid line in one expression: an integer user id, two free
+# fields, the timestamp, an integer time slot and at least six more fields
+# (eleven or more in all). Ranges (long, int, real date) are checked by casts.
+LINE_PATTERN = (
+    r"^-?[0-9]+;[^;]*;[^;]*;"
+    r"[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
+    r";-?[0-9]+(;[^;]*){6,}\z"
+)
+
 KEY = ["source_file", "line_no"]
 RECORD_COLUMNS = ["source_file", "line_no", "user_id", "start_cell", "end_cell", "ts", "time_slot"]
 
 
-def _wall_clock(s: F.Column) -> F.Column:
-    """Parse 'yyyy-MM-dd HH:mm:ss' into timestamp_ntz; null unless a real time."""
+def _timestamp(s: F.Column) -> F.Column:
+    """'yyyy-MM-dd HH:mm:ss' (shape already checked) as timestamp_ntz; null unless
+    it names a real calendar time."""
 
     def part(start: int, length: int) -> F.Column:
         return F.substring(s, start, length).cast("int")
 
-    ts = F.try_make_timestamp_ntz(part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), part(18, 2))
-    return F.when(s.rlike(TIMESTAMP_PATTERN), ts)
+    return F.try_make_timestamp_ntz(part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), part(18, 2))
+
+
+def _wall_clock(s: F.Column) -> F.Column:
+    """Parse 'yyyy-MM-dd HH:mm:ss' into timestamp_ntz; null unless a real time."""
+    return F.when(s.rlike(TIMESTAMP_PATTERN), _timestamp(s))
 
 
 def classify_call_lines(lines: DataFrame) -> DataFrame:
@@ -81,15 +95,30 @@ def classify_call_lines(lines: DataFrame) -> DataFrame:
 def call_records(lines: DataFrame) -> DataFrame:
     """Valid call records, one per delivered ``(source_file, line_no)``.
 
-    The raw text is dropped before de-duplication, so the shuffle carries only the
-    narrow typed record.
+    One regular expression on the whole line filters first; only matching lines
+    are split and cast, and the casts reject values out of range (a long user
+    id, an int time slot, a real date). Copies of a delivery are identical rows,
+    so grouping on the whole typed record removes them with a hash aggregate
+    after the raw text is dropped; the validity flag travels as an aggregate, so
+    the filter on it stays after the parse instead of repeating it.
     """
-    return (
-        classify_call_lines(lines)
-        .filter(F.col("reason").isNull())
-        .select(*RECORD_COLUMNS)
-        .dropDuplicates(KEY)
+    f = fields(F.col("line"), ";")
+    user_id = F.get(f, USER_ID_FIELD).try_cast("long")
+    ts = _timestamp(F.get(f, TIMESTAMP_FIELD))
+    time_slot = F.get(f, TIME_SLOT_FIELD).try_cast("int")
+    ok = user_id.isNotNull() & ts.isNotNull() & time_slot.isNotNull()
+    flagged = lines.filter(F.col("line").rlike(LINE_PATTERN)).select(
+        "source_file",
+        "line_no",
+        user_id.alias("user_id"),
+        F.get(f, START_CELL_FIELD).alias("start_cell"),
+        F.get(f, END_CELL_FIELD).alias("end_cell"),
+        ts.alias("ts"),
+        time_slot.alias("time_slot"),
+        ok.alias("_ok"),
     )
+    deduped = flagged.groupBy(*RECORD_COLUMNS).agg(F.max("_ok").alias("_ok"))
+    return deduped.filter(F.col("_ok")).select(*RECORD_COLUMNS)
 
 
 def call_line_errors(lines: DataFrame) -> DataFrame:

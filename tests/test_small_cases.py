@@ -1,6 +1,5 @@
 """Small inputs built here, worked out by hand, including odd rows."""
 
-import math
 from datetime import datetime
 
 import pytest
