@@ -397,6 +397,16 @@ def hierarchical_split(points: DataFrame, splitter: Splitter, levels: int, id_co
     return labelled.select(*keep, "node_id", "depth")
 
 
+def cluster_members(labelled: DataFrame, node_id: int, leaf_col: str = "node_id") -> DataFrame:
+    """The rows of one cluster of a labelled frame."""
+    return labelled.filter(F.col(leaf_col) == node_id)
+
+
+def largest_leaf(nodes: DataFrame) -> DataFrame:
+    """The leaf with the most rows of a node table; a tie goes to the highest node id."""
+    return nodes.filter("is_leaf").orderBy(F.desc("size"), F.desc("node_id")).limit(1)
+
+
 def leaf_sizes(labelled: DataFrame, leaf_col: str = "node_id") -> DataFrame:
     return labelled.groupBy(leaf_col).agg(F.count(F.lit(1)).alias("size"))
 

@@ -92,6 +92,23 @@ def quadtree_cells(points: DataFrame, max_depth: int = DEFAULT_MAX_DEPTH) -> Dat
 CELL_COLUMNS = ["level", "ix", "iy", "n", "mass", "cx", "cy", "side", "is_leaf"]
 
 
+def leaf_depths(points: DataFrame, max_depth: int = DEFAULT_MAX_DEPTH) -> DataFrame:
+    """The quadtree leaf of every point: its level, cell and the points it shares it with.
+
+    Every point lies in exactly one leaf. Shallow leaves mean sparse regions,
+    leaves at ``max_depth`` with ``n > 1`` hold coincident or nearly coincident
+    points. The leaf cells are joined back on ``(level, ix, iy)`` after each point
+    is placed in its cell at every level.
+    """
+    leaves = quadtree_cells(points, max_depth).filter("is_leaf").select("level", "ix", "iy", F.col("n").alias("leaf_n"))
+    level = F.explode(F.sequence(F.lit(0), F.lit(max_depth))).alias("level")
+    placed = points.select("line_no", "id", "x", "y", level).select(
+        "line_no", "id", F.col("level").cast("int").alias("level"),
+        cell_index(F.col("x"), F.col("level")).alias("ix"), cell_index(F.col("y"), F.col("level")).alias("iy"),
+    )
+    return placed.join(leaves, ["level", "ix", "iy"]).select("line_no", "id", "level", "ix", "iy", "leaf_n")
+
+
 def probe_distances(points: DataFrame, probe: DataFrame) -> DataFrame:
     """Distance from the single probe row (``px``, ``py``) to every point."""
     return points.join(F.broadcast(probe.select("px", "py")), how="cross").select(

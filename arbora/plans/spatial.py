@@ -73,6 +73,12 @@ def quadtree_probe(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_quadtree_probe(spark, table_path(tables_dir, "particle_lines"), shared_dir(spark, "quadtree_probe"))
 
 
+def quadtree_leaf_depths(spark: SparkSession, tables_dir: str, max_depth: int = sp.DEFAULT_MAX_DEPTH) -> DataFrame:
+    """Per particle in the box, the level and cell of its quadtree leaf and how
+    many particles share that leaf: a measure of local clumping."""
+    return sp.leaf_depths(_in_box(spark, tables_dir), max_depth)
+
+
 def far_field_sum(spark: SparkSession, tables_dir: str, theta: float = sp.DEFAULT_THETA) -> DataFrame:
     return sp.far_field_sum(_in_box(spark, tables_dir), theta)
 
@@ -116,5 +122,16 @@ SELECT c.level::INTEGER AS level, c.ix, c.iy, c.n, c.mass,
        1.0 / (1::BIGINT << c.level) AS side, c.n = 1 OR c.level = 16 AS is_leaf
 FROM c WHERE c.level = 0 OR EXISTS (
     SELECT 1 FROM c p WHERE p.level = c.level - 1 AND p.ix = c.ix >> 1 AND p.iy = c.iy >> 1 AND p.n > 1)"""
+QUADTREE_LEAF_DEPTHS_SQL = f"""WITH {PARTICLES_CTE}, levels_at AS (
+    SELECT line_no, id, level::INTEGER AS level, least(floor(x * (1::BIGINT << level))::BIGINT, (1::BIGINT << level) - 1) AS ix,
+           least(floor(y * (1::BIGINT << level))::BIGINT, (1::BIGINT << level) - 1) AS iy
+    FROM inbox CROSS JOIN (SELECT range AS level FROM range(0, 17)) lv
+), c AS (SELECT level, ix, iy, count(*)::BIGINT AS n FROM levels_at GROUP BY ALL),
+kept AS (
+    SELECT c.* FROM c WHERE c.level = 0 OR EXISTS (
+        SELECT 1 FROM c p WHERE p.level = c.level - 1 AND p.ix = c.ix >> 1 AND p.iy = c.iy >> 1 AND p.n > 1))
+SELECT a.line_no, a.id, a.level, a.ix, a.iy, k.n AS leaf_n
+FROM levels_at a JOIN kept k USING (level, ix, iy) WHERE k.n = 1 OR k.level = 16"""
+
 QUADTREE_PROBE_SQL = f"""WITH {PARTICLES_CTE}, probe AS (SELECT arg_min(x, line_no) AS px, arg_min(y, line_no) AS py FROM inbox)
 SELECT line_no, id, sqrt((x - px) * (x - px) + (y - py) * (y - py)) AS distance FROM inbox CROSS JOIN probe"""

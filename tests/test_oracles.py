@@ -58,6 +58,7 @@ CASES = [
     (spatial.assign_quadrant, spatial.ASSIGN_QUADRANT_SQL),
     (spatial.quadtree_cells, spatial.QUADTREE_CELLS_SQL),
     (spatial.quadtree_probe, spatial.QUADTREE_PROBE_SQL),
+    (spatial.quadtree_leaf_depths, spatial.QUADTREE_LEAF_DEPTHS_SQL),
 ]
 
 
