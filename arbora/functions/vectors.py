@@ -34,11 +34,23 @@ def nearer_second(v: Column, c0: Centre, c1: Centre, dim: int) -> Column:
     return F.when(squared_distance(v, c0, dim) < squared_distance(v, c1, dim), F.lit(0)).otherwise(F.lit(1))
 
 
-def element_sums(v: Column, dim: int, where: Column | None = None) -> list[Column]:
-    """``sum(v[i])`` per element, optionally only over rows matching ``where``."""
+# Exact sums: each value is rounded once to 12 decimals, after which addition is
+# exact, so a total does not depend on the order in which partial sums arrive
+# (double sums do, in their last bits). Values beyond 1e26 fail loudly.
+EXACT = "decimal(38,12)"
+
+
+def exact_sum(c: Column) -> Column:
+    return F.sum(c.cast(EXACT))
+
+
+def element_sums(v: Column, dim: int, where: Column | None = None, exact: bool = False) -> list[Column]:
+    """``sum(v[i])`` per element, optionally only over rows matching ``where``;
+    ``exact`` sums in decimal so the result does not depend on partitioning."""
+    total = exact_sum if exact else F.sum
     if where is None:
-        return [F.sum(v[i]) for i in range(dim)]
-    return [F.sum(F.when(where, v[i])) for i in range(dim)]
+        return [total(v[i]) for i in range(dim)]
+    return [total(F.when(where, v[i])) for i in range(dim)]
 
 
 def element_means(v: Column, dim: int) -> Column:

@@ -254,8 +254,9 @@ def bisect_largest_first(
     labelled = points.withColumn("_id", F.col(id_col).cast("long")).withColumn("_node", F.lit(0).cast("long"))
     labelled = checkpoint_and_cache(labelled)
     v = F.col("vector")
-    root = labelled.agg(F.count(F.lit(1)).alias("n"), *[F.avg(v[i]).alias(f"m{i}") for i in range(dim)]).first()
-    nodes = {0: Node(0, None, 0, int(root["n"]), [root[f"m{i}"] for i in range(dim)] if root["n"] else None)}
+    root = labelled.agg(F.count(F.lit(1)).alias("n"), *[s.alias(f"s{i}") for i, s in enumerate(element_sums(v, dim, exact=True))]).first()
+    n_root = int(root["n"])
+    nodes = {0: Node(0, None, 0, n_root, [float(root[f"s{i}"]) / n_root for i in range(dim)] if n_root else None)}
     splits: list[Split] = []
     pending: list[Split] = []
     fits: dict[int, TwoMeansResult] = {}

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
 
-from arbora.functions.vectors import element_sums, nearer_second, sq_dist_py, squared_distance
+from arbora.functions.vectors import element_sums, exact_sum, nearer_second, sq_dist_py, squared_distance
 
 CENTRES_SCHEMA = StructType(
     [
@@ -62,7 +62,11 @@ def _centres_frame(spark: SparkSession, centres: dict[int, tuple[list[float], li
 def side_stats(
     points: DataFrame, centres: dict[int, tuple[list[float], list[float]]], dim: int
 ) -> dict[int, dict[int, SideStats]]:
-    """Assign every point of each group to its nearer centre; count, SSE and mean per side."""
+    """Assign every point of each group to its nearer centre; count, SSE and mean per side.
+
+    Sums are exact (decimal), so centres, and with them every later assignment
+    and split, do not depend on partitioning or on the order of partial sums.
+    """
     if not centres:
         return {}
     table = F.broadcast(_centres_frame(points.sparkSession, centres))
@@ -74,7 +78,11 @@ def side_stats(
     )
     rows = (
         assigned.groupBy("_g", "_side")
-        .agg(F.count(F.lit(1)).alias("_n"), F.sum("_d").alias("_sse"), *[s.alias(f"_s{i}") for i, s in enumerate(element_sums(v, dim))])
+        .agg(
+            F.count(F.lit(1)).alias("_n"),
+            exact_sum(F.col("_d")).alias("_sse"),
+            *[s.alias(f"_s{i}") for i, s in enumerate(element_sums(v, dim, exact=True))],
+        )
         .collect()
     )
     out: dict[int, dict[int, SideStats]] = {g: {0: SideStats(0, 0.0, None), 1: SideStats(0, 0.0, None)} for g in centres}

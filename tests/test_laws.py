@@ -220,3 +220,11 @@ def test_plans_stay_in_the_jvm(spark, small):
 def test_scan_prunes_columns(spark, small):
     plan = profiling.activity_profile(spark, small)._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<source_file:string,line_no:bigint,line:string>" in plan
+
+
+def test_clustering_does_not_depend_on_partitioning(spark, small):
+    pts = clustering.scan_vectors_bracketed(spark, small)
+    a = cl.bisect_largest_first(pts, 5, n_leaves=4)
+    b = cl.bisect_largest_first(pts.repartition(5), 5, n_leaves=4)
+    assert sorted(map(tuple, a.labels(["line_no"]).collect())) == sorted(map(tuple, b.labels(["line_no"]).collect()))
+    assert [(n.node_id, n.size, n.center) for n in a.nodes.values()] == [(n.node_id, n.size, n.center) for n in b.nodes.values()]
