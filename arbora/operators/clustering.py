@@ -428,13 +428,20 @@ def split_audit(inputs: DataFrame, assigned: DataFrame, leaf_col: str = "leaf_id
 # ---------------------------------------------------------------------------
 # Library k-means.
 
-def two_means_mllib(points: DataFrame, max_iter: int = 20, seed: int = 0, id_col: str = "line_no") -> DataFrame:
-    """Spark ML ``KMeans`` with k = 2; input with one distinct vector gets label 0."""
+def two_means_mllib(points: DataFrame, max_iter: int = 20, seed: int = 0, id_col: str = "line_no", n_init: int = 5) -> DataFrame:
+    """Spark ML ``KMeans`` with k = 2, the best of ``n_init`` fits.
+
+    ``KMeans`` has no multiple-start option, and one k-means|| start can settle in
+    a poor local optimum, so fits with seeds ``seed .. seed + n_init - 1`` run
+    on the cached features and the one with the lowest training cost labels the
+    points. Input with one distinct vector gets label 0 for every row.
+    """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
 
     feats = points.select(id_col, array_to_vector("vector").alias("features")).persist(StorageLevel.MEMORY_AND_DISK)
     if points.select("vector").distinct().limit(2).count() < 2:
         return feats.select(id_col, F.lit(0).alias("prediction"))
-    model = KMeans(k=2, maxIter=max_iter, seed=seed, featuresCol="features").fit(feats)
-    return model.transform(feats).select(id_col, F.col("prediction").cast("int"))
+    models = [KMeans(k=2, maxIter=max_iter, seed=seed + i, featuresCol="features").fit(feats) for i in range(n_init)]
+    best = min(models, key=lambda m: m.summary.trainingCost)
+    return best.transform(feats).select(id_col, F.col("prediction").cast("int"))

@@ -80,9 +80,9 @@ def test_level_wise_and_hierarchical_cover_every_row(spark, small):
     assert audit["ok"] and audit["input_rows"] == n
 
 
-def test_mllib_labels_are_near_best_two_means(spark, small):
-    vecs = _vectors(spark, small)
-    pred = {r["line_no"]: r["prediction"] for r in clustering.two_means_mllib(spark, small).collect()}
+def test_mllib_labels_are_near_best_two_means(spark, sf_dir):
+    vecs = _vectors(spark, sf_dir)
+    pred = {r["line_no"]: r["prediction"] for r in clustering.two_means_mllib(spark, sf_dir).collect()}
     assert set(pred.values()) == {0, 1}
     x = np.array([vecs[k] for k in sorted(vecs)])
     lab = np.array([pred[k] for k in sorted(vecs)])
