@@ -55,13 +55,3 @@ def parse_finite_double(s: Column) -> Column:
     """A double when ``s`` is a finite decimal number, else null."""
     d = F.when(s.rlike(DECIMAL_PATTERN), s.try_cast("double"))
     return F.when(F.abs(d) < F.lit(float("inf")), d)
-
-
-def parse_decimal_fields(parts: Column, dim: int | None) -> Column:
-    """Cast an array of numeric strings to ``array<double>``; null if any fails or
-    the length is not ``dim``."""
-    values = F.transform(parts, lambda p: parse_finite_double(strip_space(p)))
-    ok = F.forall(values, lambda v: v.isNotNull())
-    if dim is not None:
-        ok = ok & (F.size(parts) == dim)
-    return F.when(ok, values)

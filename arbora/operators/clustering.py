@@ -334,7 +334,7 @@ class TwoMeansSplitter(Splitter):
         start = {g: (c0, c1) for g, (c0, c1) in seeds.items() if c1 is not None}
         final = kmeans.lloyd(pts, start, self.dim, self.max_steps, self.tol) if start else {}
         spark = labelled.sparkSession
-        return kmeans._centres_frame(spark, final).withColumnRenamed("_g", "node_id")
+        return kmeans.centres_frame(spark, final).withColumnRenamed("_g", "node_id")
 
     def route(self) -> Column:
         return kmeans.routed_side("vector", self.dim)

@@ -54,7 +54,7 @@ def seed_pairs(points: DataFrame, seed_col: str = "_seed") -> dict[int, tuple[li
     return {r["_g"]: (list(r["_c0"]), list(r["_c1"]) if r["_c1"] is not None else None) for r in rows}
 
 
-def _centres_frame(spark: SparkSession, centres: dict[int, tuple[list[float], list[float]]]) -> DataFrame:
+def centres_frame(spark: SparkSession, centres: dict[int, tuple[list[float], list[float]]]) -> DataFrame:
     data = [(int(g), [float(x) for x in c0], [float(x) for x in c1]) for g, (c0, c1) in centres.items()]
     return spark.createDataFrame(data, CENTRES_SCHEMA)
 
@@ -69,7 +69,7 @@ def side_stats(
     """
     if not centres:
         return {}
-    table = F.broadcast(_centres_frame(points.sparkSession, centres))
+    table = F.broadcast(centres_frame(points.sparkSession, centres))
     v = F.col("vector")
     d0 = squared_distance(v, F.col("_c0"), dim)
     d1 = squared_distance(v, F.col("_c1"), dim)
