@@ -59,3 +59,30 @@ def element_means(v: Column, dim: int) -> Column:
 
 def sq_dist_py(a: Sequence[float], b: Sequence[float]) -> float:
     return float(sum((x - y) * (x - y) for x, y in zip(a, b)))
+
+
+# ---------------------------------------------------------------------------
+# The same expressions written as one SQL expression each. Iterative jobs build
+# a new plan per step; one parsed expression costs a single call into the JVM,
+# where the column-by-column form above costs hundreds for wide vectors.
+
+def _operand(c: str | Sequence[float], i: int) -> str:
+    if isinstance(c, str):
+        return f"{c}[{i}]"
+    return f"CAST({float(c[i])!r} AS DOUBLE)"
+
+
+def squared_distance_sql(v: str, c: str | Sequence[float], dim: int) -> str:
+    """SQL text of the squared distance between array column ``v`` and a centre
+    given as an array column name or a literal sequence."""
+    return " + ".join(f"({v}[{i}] - {_operand(c, i)}) * ({v}[{i}] - {_operand(c, i)})" for i in range(dim))
+
+
+def nearer_second_expr(v: str, c0: str | Sequence[float], c1: str | Sequence[float], dim: int) -> Column:
+    """0 when ``v`` is strictly nearer ``c0``, else 1, as one SQL expression."""
+    return F.expr(f"CASE WHEN ({squared_distance_sql(v, c0, dim)}) < ({squared_distance_sql(v, c1, dim)}) THEN 0 ELSE 1 END")
+
+
+def exact_element_sums_expr(v: str, dim: int) -> list[Column]:
+    """Exact ``sum(v[i])`` per element as parsed SQL aggregates."""
+    return [F.expr(f"sum(CAST({v}[{i}] AS {EXACT}))") for i in range(dim)]

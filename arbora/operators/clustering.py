@@ -24,7 +24,7 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from arbora.functions.vectors import element_sums, nearer_second, squared_distance
+from arbora.functions.vectors import element_sums, nearer_second_expr, squared_distance
 from arbora.operators import kmeans
 from arbora.session import checkpoint_and_cache
 
@@ -294,11 +294,10 @@ def _relabel(labelled: DataFrame, splits: Sequence[Split], dim: int) -> DataFram
     """Move the points of each split node to the child of its nearer centre."""
     if not splits:
         return labelled
-    v = F.col("vector")
     node = F.col("_node")
     expr = node
     for sp in splits:
-        child = F.when(nearer_second(v, sp.c0, sp.c1, dim) == 0, F.lit(sp.child0)).otherwise(F.lit(sp.child1))
+        child = F.when(nearer_second_expr("vector", sp.c0, sp.c1, dim) == 0, F.lit(sp.child0)).otherwise(F.lit(sp.child1))
         expr = F.when(node == sp.node_id, child).otherwise(expr)
     return checkpoint_and_cache(labelled.withColumn("_node", expr), previous=labelled)
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
 
-from arbora.functions.vectors import element_sums, exact_sum, nearer_second, sq_dist_py, squared_distance
+from arbora.functions.vectors import exact_element_sums_expr, exact_sum, nearer_second_expr, sq_dist_py, squared_distance_sql
 
 CENTRES_SCHEMA = StructType(
     [
@@ -70,18 +70,21 @@ def side_stats(
     if not centres:
         return {}
     table = F.broadcast(centres_frame(points.sparkSession, centres))
-    v = F.col("vector")
-    d0 = squared_distance(v, F.col("_c0"), dim)
-    d1 = squared_distance(v, F.col("_c1"), dim)
-    assigned = points.join(table, "_g").select(
-        "_g", "vector", F.when(d0 < d1, F.lit(0)).otherwise(F.lit(1)).alias("_side"), F.least(d0, d1).alias("_d")
+    distances = points.join(table, "_g").select(
+        "_g",
+        "vector",
+        F.expr(squared_distance_sql("vector", "_c0", dim)).alias("_d0"),
+        F.expr(squared_distance_sql("vector", "_c1", dim)).alias("_d1"),
+    )
+    assigned = distances.select(
+        "_g", "vector", F.when(F.col("_d0") < F.col("_d1"), F.lit(0)).otherwise(F.lit(1)).alias("_side"), F.least("_d0", "_d1").alias("_d")
     )
     rows = (
         assigned.groupBy("_g", "_side")
         .agg(
             F.count(F.lit(1)).alias("_n"),
             exact_sum(F.col("_d")).alias("_sse"),
-            *[s.alias(f"_s{i}") for i, s in enumerate(element_sums(v, dim, exact=True))],
+            *[s.alias(f"_s{i}") for i, s in enumerate(exact_element_sums_expr("vector", dim))],
         )
         .collect()
     )
@@ -129,4 +132,4 @@ def lloyd(
 
 def routed_side(vector_col: str, dim: int) -> F.Column:
     """Side of a point given joined centre columns ``_c0`` and ``_c1``."""
-    return nearer_second(F.col(vector_col), F.col("_c0"), F.col("_c1"), dim)
+    return nearer_second_expr(vector_col, "_c0", "_c1", dim)
