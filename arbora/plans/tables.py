@@ -10,6 +10,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
@@ -39,19 +40,26 @@ def ingest_call_records(spark: SparkSession, calls_glob: str, records_dir: str,
     """Parse exports into a record table partitioned by ``call_date`` and a
     quarantine table, adding only keys ``(source_file, line_no)`` not stored yet.
 
-    New rows are found with an anti-join against the stored keys, then appended;
-    re-running on the same files appends nothing.
+    A key's call date never changes, so the new records are compared only with
+    the stored partitions of the call dates they touch: the dates are collected
+    (one row per day), the stored table is read with a partition filter, and an
+    anti-join on the key leaves the rows to append. Re-running on the same files
+    appends nothing.
     """
     lines = spark.read.schema(calls.CALL_LINE_SCHEMA).parquet(calls_glob)
-    records = calls.call_records(lines).withColumn("call_date", F.to_date("ts"))
+    records = calls.call_records(lines).withColumn("call_date", F.to_date("ts")).persist(StorageLevel.MEMORY_AND_DISK)
     errors = calls.call_line_errors(lines)
     if _path_exists(spark, records_dir):
-        stored = spark.read.parquet(records_dir).select(*calls.KEY)
-        records = records.join(stored, calls.KEY, "left_anti")
+        dates = [r["call_date"] for r in records.select("call_date").distinct().collect()]
+        stored = spark.read.parquet(records_dir).filter(F.col("call_date").isin(dates)).select("call_date", *calls.KEY)
+        fresh = records.join(stored, ["call_date", *calls.KEY], "left_anti")
+    else:
+        fresh = records
     if _path_exists(spark, quarantine_dir):
         errors = errors.join(spark.read.parquet(quarantine_dir).select(*calls.KEY), calls.KEY, "left_anti")
-    records.write.mode("append").partitionBy("call_date").parquet(records_dir)
+    fresh.write.mode("append").partitionBy("call_date").parquet(records_dir)
     errors.write.mode("append").parquet(quarantine_dir)
+    records.unpersist()
     table = spark.read.parquet(records_dir)
     return table.select(*calls.RECORD_COLUMNS, F.col("call_date").cast(DateType()))
 
