@@ -375,7 +375,7 @@ def hierarchical_split(points: DataFrame, splitter: Splitter, levels: int, id_co
     released as soon as the next level exists. Returns ``keep`` columns, ``node_id``
     (the leaf) and ``depth``.
     """
-    cols = list(dict.fromkeys([*keep, id_col]))
+    cols = [c for c in dict.fromkeys([*keep, id_col]) if c != "vector"]
     labelled = points.select(*cols, "vector").withColumn("_id", F.col(id_col).cast("long"))
     labelled = labelled.withColumn("node_id", F.lit(0).cast("long")).withColumn("depth", F.lit(0))
     labelled = checkpoint_and_cache(labelled)
@@ -407,6 +407,35 @@ def largest_leaf(nodes: DataFrame) -> DataFrame:
     return nodes.filter("is_leaf").orderBy(F.desc("size"), F.desc("node_id")).limit(1)
 
 
+def heap_node_table(labelled: DataFrame, dim: int, leaf_col: str = "node_id", depth_col: str = "depth") -> DataFrame:
+    """Node table of a tree numbered like a heap (children of ``k`` are ``2k+1``
+    and ``2k+2``), from the leaf and depth of every point alone.
+
+    A leaf ``k`` at depth ``d`` has its ancestor at depth ``j`` at
+    ``((k + 1) >> (d - j)) - 1``, so each point is exploded into its path and
+    one grouped aggregate gives every node's size, centre (exact mean), depth,
+    parent and leaf flag. Columns as in the largest-first node table.
+    """
+    path = F.expr(f"transform(sequence(0, {depth_col}), j -> shiftright({leaf_col} + 1, {depth_col} - j) - 1)")
+    on_path = labelled.select("vector", F.col(leaf_col).alias("_leaf"), F.explode(path).alias("node_id"))
+    v = F.col("vector")
+    nodes = on_path.groupBy("node_id").agg(
+        F.count(F.lit(1)).alias("size"),
+        F.max(F.col("node_id") == F.col("_leaf")).alias("is_leaf"),
+        *[s.alias(f"_s{i}") for i, s in enumerate(element_sums(v, dim, exact=True))],
+    )
+    depth = F.floor(F.log2(F.col("node_id") + 1)).cast("int")
+    centre = F.array(*[(F.col(f"_s{i}") / F.col("size")).cast("double") for i in range(dim)])
+    return nodes.select(
+        F.col("node_id").cast("long"),
+        F.when(F.col("node_id") > 0, F.floor((F.col("node_id") - 1) / 2)).cast("long").alias("parent_id"),
+        depth.alias("depth"),
+        F.col("size").cast("long"),
+        centre.alias("center"),
+        "is_leaf",
+    )
+
+
 def leaf_sizes(labelled: DataFrame, leaf_col: str = "node_id") -> DataFrame:
     return labelled.groupBy(leaf_col).agg(F.count(F.lit(1)).alias("size"))
 

@@ -95,6 +95,14 @@ def bisect_level_wise(spark: SparkSession, tables_dir: str, levels: int = 3, max
     return labelled.select("line_no", F.col("node_id").alias("leaf_id"), "depth")
 
 
+def level_wise_tree(spark: SparkSession, tables_dir: str, levels: int = 3, max_iter: int = 20, seed: int = 0) -> DataFrame:
+    """Node table of the level-wise clustering: every node's parent, depth, size,
+    centre and leaf flag, derived from the leaf of each vector."""
+    splitter = cl.TwoMeansSplitter(DIM, max_steps=max_iter, tol=1e-4, seed=seed)
+    labelled = cl.hierarchical_split(_vectors(spark, tables_dir), splitter, levels, keep=("line_no", "vector"))
+    return cl.heap_node_table(labelled, DIM)
+
+
 def hierarchical_kmeans(spark: SparkSession, tables_dir: str, maxdepth: int = 3) -> DataFrame:
     """Each node fitted with exactly three assignment/update rounds; all nodes of a
     level in the same jobs; leaf sizes are checked against the input count."""

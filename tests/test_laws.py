@@ -228,3 +228,17 @@ def test_clustering_does_not_depend_on_partitioning(spark, small):
     b = cl.bisect_largest_first(pts.repartition(5), 5, n_leaves=4)
     assert sorted(map(tuple, a.labels(["line_no"]).collect())) == sorted(map(tuple, b.labels(["line_no"]).collect()))
     assert [(n.node_id, n.size, n.center) for n in a.nodes.values()] == [(n.node_id, n.size, n.center) for n in b.nodes.values()]
+
+
+def test_level_wise_tree_is_consistent(spark, small):
+    nodes = {r["node_id"]: r for r in clustering.level_wise_tree(spark, small).collect()}
+    labels = clustering.bisect_level_wise(spark, small).collect()
+    vecs = _vectors(spark, small)
+    assert nodes[0]["size"] == len(vecs) and nodes[0]["parent_id"] is None and nodes[0]["depth"] == 0
+    assert np.allclose(nodes[0]["center"], np.mean(list(vecs.values()), axis=0))
+    for k, n in nodes.items():
+        kids = [c for c in nodes.values() if c["parent_id"] == k]
+        assert n["is_leaf"] == (not kids)
+        if kids:
+            assert sum(c["size"] for c in kids) == n["size"] and len(kids) == 2
+    assert Counter(r["leaf_id"] for r in labels) == {k: n["size"] for k, n in nodes.items() if n["is_leaf"]}
