@@ -126,8 +126,8 @@ def profile_merge(*profiles: DataFrame) -> DataFrame:
     return union.groupBy(*PROFILE_KEY).agg(F.sum("n").cast("long").alias("n"))
 
 
-def profile_vector(rates: DataFrame, n_weeks: int = len(DEFAULT_WEEKS)) -> DataFrame:
-    """One dense vector of rates per (user, region).
+def profile_vector(rates: DataFrame, n_weeks: int = len(DEFAULT_WEEKS), keys: Sequence[str] = ("user_id", "region")) -> DataFrame:
+    """One dense vector of rates per ``keys`` (by default per user and region).
 
     Entry ``week_slot * 6 + (3 if weekend) + time_slot`` holds the rate; entries
     without a row are 0.0. Rows outside the window or with a time slot outside
@@ -139,9 +139,9 @@ def profile_vector(rates: DataFrame, n_weeks: int = len(DEFAULT_WEEKS)) -> DataF
         F.col("week_slot").between(0, n_weeks - 1) & F.col("time_slot").between(0, TIME_SLOTS - 1)
     )
     index = F.col("week_slot") * SLOTS_PER_WEEK + F.when(F.col("is_weekend"), 3).otherwise(0) + F.col("time_slot")
-    part = part.select("user_id", "region", index.alias("_i"), "rate")
+    part = part.select(*keys, index.alias("_i"), "rate")
     cells = [F.sum(F.when(F.col("_i") == i, F.col("rate")).otherwise(F.lit(0.0))) for i in range(size)]
-    return part.groupBy("user_id", "region").agg(F.array(*cells).alias("vector"))
+    return part.groupBy(*keys).agg(F.array(*cells).alias("vector"))
 
 
 def profile_preview(profile: DataFrame, n: int = 10) -> DataFrame:

@@ -157,6 +157,13 @@ def profile_vector(spark: SparkSession, tables_dir: str) -> DataFrame:
     return prof.profile_vector(prof.profile_normalize(activity_profile(spark, tables_dir)))
 
 
+def profile_window_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Activity vectors of every user and region in every four-week window, so
+    users can be compared across windows (24 per-day rates per window)."""
+    rates = prof.profile_normalize(prof.profile_by_window(_regional(spark, tables_dir)))
+    return prof.profile_vector(rates, keys=("user_id", "region", "iso_year", "window_start"))
+
+
 def profile_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     return prof.profile_preview(activity_profile(spark, tables_dir))
 
@@ -261,6 +268,20 @@ rated AS (
 SELECT user_id, region, [{VECTOR_ENTRIES_SQL}] AS vector
 FROM rated GROUP BY user_id, region"""
 
+PROFILE_WINDOW_VECTORS_SQL = f"""WITH {CALL_RECORDS_CTE}, keyed AS (
+    SELECT user_id, region, CAST(isoyear(ts) AS INTEGER) AS iso_year,
+           CAST(week(ts) - week(ts) % 4 AS INTEGER) AS window_start,
+           CAST(week(ts) % 4 AS INTEGER) AS week_slot, isodow(ts) >= 6 AS is_weekend, time_slot
+    FROM regional),
+profile AS (SELECT *, count(*)::BIGINT AS n FROM keyed GROUP BY ALL),
+rated AS (
+    SELECT user_id, region, iso_year, window_start,
+           week_slot * 6 + CASE WHEN is_weekend THEN 3 ELSE 0 END + time_slot AS i,
+           n / CASE WHEN is_weekend THEN 2.0 ELSE 5.0 END::DOUBLE AS rate
+    FROM profile WHERE time_slot BETWEEN 0 AND 2)
+SELECT user_id, region, iso_year, window_start, [{VECTOR_ENTRIES_SQL}] AS vector
+FROM rated GROUP BY user_id, region, iso_year, window_start"""
+
 PROFILE_PREVIEW_SQL = f"""WITH {CALL_RECORDS_CTE}, keyed AS (SELECT {PROFILE_KEY_SQL} FROM regional)
 SELECT user_id, region, week_slot, is_weekend, time_slot, count(*)::BIGINT AS n
 FROM keyed GROUP BY ALL ORDER BY user_id, region, week_slot, is_weekend, time_slot LIMIT 10"""

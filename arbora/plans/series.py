@@ -21,6 +21,10 @@ def run_configs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return logs.run_configs(_logs(spark, tables_dir))
 
 
+def run_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return logs.run_failures(_logs(spark, tables_dir))
+
+
 def log_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     return logs.log_series(_logs(spark, tables_dir))
 
@@ -108,3 +112,16 @@ SELECT algo, nelems, partitions,
        stddev_pop(value) FILTER (WHERE dsched) AS std_distributed,
        avg(value) FILTER (WHERE NOT dsched) / avg(value) FILTER (WHERE dsched) AS speedup
 FROM v GROUP BY algo, nelems, partitions"""
+
+RUN_FAILURES_SQL = r"""WITH per_run AS (
+    SELECT run_id, arg_max(line, line_no) FILTER (WHERE starts_with(line, 'options:')) AS opts,
+           bool_or(contains(line, 'time:')) AS timed, count(*)::BIGINT AS n_lines
+    FROM run_logs GROUP BY run_id)
+SELECT run_id,
+       nullif(regexp_extract(opts, '--algo (\S+)', 1), '') AS algo,
+       try_cast(nullif(regexp_extract(opts, '--nelems (\S+)', 1), '') AS BIGINT) AS nelems,
+       try_cast(nullif(regexp_extract(opts, '--partitions (\S+)', 1), '') AS INTEGER) AS partitions,
+       try_cast(nullif(regexp_extract(opts, '--runs (\S+)', 1), '') AS INTEGER) AS runs,
+       try_cast(nullif(regexp_extract(opts, '--nsched (\S+)', 1), '') AS INTEGER) AS nsched,
+       n_lines
+FROM per_run WHERE NOT timed"""

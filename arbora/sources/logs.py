@@ -60,3 +60,32 @@ def log_series(logs: DataFrame) -> DataFrame:
     return series.select("run_id", F.posexplode("_items").alias("_pos", "value")).select(
         "run_id", (F.col("_pos") + 1).cast("int").alias("seq"), "value"
     )
+
+
+def run_failures(logs: DataFrame) -> DataFrame:
+    """Runs that printed no timing line, with the workload read from their last
+    ``options:`` line (null where a flag is missing) and how many lines they printed.
+
+    Separates failed runs from slow ones: a run is listed when none of its lines
+    contains ``time:``.
+    """
+    line = F.col("line")
+    is_opts = line.startswith("options:")
+    per_run = logs.groupBy("run_id").agg(
+        F.max_by(F.when(is_opts, line), F.when(is_opts, F.col("line_no"))).alias("_opts"),
+        F.max(line.contains("time:")).alias("_timed"),
+        F.count(F.lit(1)).alias("n_lines"),
+    )
+
+    def flag(name: str) -> F.Column:
+        return F.nullif(F.regexp_extract(F.col("_opts"), f"--{name} (\\S+)", 1), F.lit(""))
+
+    return per_run.filter(~F.col("_timed")).select(
+        "run_id",
+        flag("algo").alias("algo"),
+        flag("nelems").try_cast("long").alias("nelems"),
+        flag("partitions").try_cast("int").alias("partitions"),
+        flag("runs").try_cast("int").alias("runs"),
+        flag("nsched").try_cast("int").alias("nsched"),
+        "n_lines",
+    )

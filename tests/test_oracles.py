@@ -26,6 +26,7 @@ CASES = [
     (profiling.profile_upsert, profiling.USER_PROFILING_SQL),
     (profiling.profile_vector, profiling.PROFILE_VECTOR_SQL),
     (profiling.profile_preview, profiling.PROFILE_PREVIEW_SQL),
+    (profiling.profile_window_vectors, profiling.PROFILE_WINDOW_VECTORS_SQL),
     (profiling.call_records_ingest, profiling.CALL_RECORDS_INGEST_SQL),
     (clustering.scan_vectors_bracketed, clustering.SCAN_VECTORS_SQL),
     (clustering.vector_centroid, clustering.VECTOR_CENTROID_SQL),
@@ -50,6 +51,7 @@ CASES = [
     (dataflow.nested_reduce, dataflow.NESTED_REDUCE_SQL),
     (series.run_configs, series.RUN_CONFIGS_SQL),
     (series.log_series, series.LOG_SERIES_SQL),
+    (series.run_failures, series.RUN_FAILURES_SQL),
     (series.series_stats, series.SERIES_STATS_SQL),
     (series.steady_state_stats, series.STEADY_STATE_STATS_SQL),
     (series.scheduler_speedup, series.SCHEDULER_SPEEDUP_SQL),

@@ -146,6 +146,19 @@ def test_log_parsing(spark):
     assert got == [("r1", 1, 3.5), ("r1", 2, 4.5), ("r1", 3, 5.5)]
 
 
+def test_runs_without_timings(spark):
+    # Made-up console output: one run finished, one failed before timing.
+    rows = [
+        ("ok", 1, "options: --master m --algo sum --nelems 500 --partitions 32 --runs 15 --nsched 4"),
+        ("ok", 2, "time: 1.0,2.0"),
+        ("bad", 1, "options: --master m --algo wordcount --nelems 9 --partitions 64 --runs 5"),
+        ("bad", 2, "ERROR Executor lost"),
+    ]
+    df = spark.createDataFrame(rows, "run_id string, line_no int, line string")
+    got = [r.asDict() for r in logs.run_failures(df).collect()]
+    assert got == [{"run_id": "bad", "algo": "wordcount", "nelems": 9, "partitions": 64, "runs": 5, "nsched": None, "n_lines": 2}]
+
+
 def test_vector_parsers(spark):
     lines = spark.createDataFrame(
         [(1, "[1.0,2.0]"), (2, "[1.5e2, -3]"), (3, "[]"), (4, ""), (5, "[1.0,,2.0]"), (6, "[1.0,2.0,3.0]"), (7, "[1e999,1]")],
