@@ -25,8 +25,21 @@ def _vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bracketed_vectors(read_table(spark, tables_dir, "vector_lines").select("line_no", "line"), DIM)
 
 
+def run_scan_vectors(spark: SparkSession, lines_path: str, out_dir: str, dim: int = DIM) -> DataFrame:
+    """Parse bracketed vector lines: the invalid ones (with their line_no) are
+    written to ``out_dir/quarantine`` and counted; the valid vectors are returned."""
+    from arbora.sources.vectors import bracketed_vector_errors
+
+    lines = spark.read.parquet(lines_path).select("line_no", "line")
+    bracketed_vector_errors(lines, dim).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    log.info("quarantined %d vector lines", spark.read.parquet(f"{out_dir}/quarantine").count())
+    return bracketed_vectors(lines, dim)
+
+
 def scan_vectors_bracketed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _vectors(spark, tables_dir)
+    from arbora.session import table_path
+
+    return run_scan_vectors(spark, table_path(tables_dir, "vector_lines"), shared_dir(spark, "vectors"))
 
 
 def vector_centroid(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -53,7 +53,10 @@ def call_line_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def scan_cell_regions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _cells(spark, tables_dir)
+    """The lookup dimension; invalid lookup lines are ignored and counted."""
+    lines = read_cell_lines(spark, table_path(tables_dir, "cell_lines"))
+    log.info("ignored %d invalid lookup lines", calls.invalid_cell_lines(lines).count())
+    return calls.cell_regions(lines)
 
 
 def known_cell_records(spark: SparkSession, tables_dir: str) -> DataFrame:

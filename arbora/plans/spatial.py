@@ -6,6 +6,8 @@ DataFrame; ``*_SQL`` constants state the same results in SQL over the raw table.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,8 @@ from arbora.session import read_table, shared_dir
 from arbora.sources import generators
 from arbora.sources import particles as parts
 
+log = logging.getLogger("arbora.spatial")
+
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "particle_lines").select("line_no", "line")
@@ -27,8 +31,19 @@ def _in_box(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sp.filter_box(_particles(spark, tables_dir))
 
 
+def run_scan_particles(spark: SparkSession, lines_path: str, out_dir: str) -> DataFrame:
+    """Parse particle lines: the invalid ones (with their line_no) are written to
+    ``out_dir/quarantine`` and counted; the valid particles are returned."""
+    lines = spark.read.parquet(lines_path).select("line_no", "line")
+    parts.particle_errors(lines).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    log.info("quarantined %d particle lines", spark.read.parquet(f"{out_dir}/quarantine").count())
+    return parts.particles(lines)
+
+
 def scan_particles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _particles(spark, tables_dir)
+    from arbora.session import table_path
+
+    return run_scan_particles(spark, table_path(tables_dir, "particle_lines"), shared_dir(spark, "particles"))
 
 
 def filter_box(spark: SparkSession, tables_dir: str) -> DataFrame:
