@@ -248,8 +248,8 @@ def bisect_largest_first(
     until it is split, so the fits of all leaves that may still be split are
     computed together, in the same jobs, whenever the next leaf to split has no
     fit yet. Splits are then applied in largest-first order from the stored
-    fits. Points carry their current node in ``_node``; relabelled points are
-    checkpointed to the shared folder before each round of fits.
+    fits. Points carry their current node in ``_node``; the relabelled points of
+    each round are cached, and checkpointed to the shared folder every few rounds.
     """
     labelled = points.withColumn("_id", F.col(id_col).cast("long")).withColumn("_node", F.lit(0).cast("long"))
     labelled = checkpoint_and_cache(labelled)
@@ -261,13 +261,16 @@ def bisect_largest_first(
     pending: list[Split] = []
     fits: dict[int, TwoMeansResult] = {}
     blocked: set[int] = set()
+    generation = 0
     while sum(1 for n in nodes.values() if n.is_leaf) < n_leaves:
         candidates = sorted((n for n in nodes.values() if n.is_leaf and n.node_id not in blocked and n.size > 1), key=lambda n: (-n.size, -n.node_id))
         if not candidates:
             break
         target = candidates[0]
         if target.node_id not in fits:
-            labelled = _relabel(labelled, pending, dim)
+            if pending:
+                generation += 1
+                labelled = _relabel(labelled, pending, dim, generation)
             pending = []
             remaining = n_leaves - sum(1 for n in nodes.values() if n.is_leaf)
             to_fit = [n.node_id for n in candidates if n.node_id not in fits][: max(1, remaining)]
@@ -286,12 +289,22 @@ def bisect_largest_first(
         for child, side in ((a, 0), (b, 1)):
             st = fit.sides[side]
             nodes[child] = Node(child, target.node_id, target.depth + 1, st.n, st.mean)
-    labelled = _relabel(labelled, pending, dim)
+    labelled = _relabel(labelled, pending, dim, generation + 1)
     return Tree(nodes, splits, labelled)
 
 
-def _relabel(labelled: DataFrame, splits: Sequence[Split], dim: int) -> DataFrame:
-    """Move the points of each split node to the child of its nearer centre."""
+CHECKPOINT_EVERY = 8
+
+
+def _relabel(labelled: DataFrame, splits: Sequence[Split], dim: int, generation: int = 0) -> DataFrame:
+    """Move the points of each split node to the child of its nearer centre.
+
+    Each generation is cached and the previous cache released. Between
+    checkpoints the lineage is only a short chain of projections over the last
+    checkpoint, cheap to recompute after an executor loss; every
+    ``CHECKPOINT_EVERY`` generations the labels are checkpointed to the shared
+    folder to keep it short.
+    """
     if not splits:
         return labelled
     node = F.col("_node")
@@ -299,7 +312,13 @@ def _relabel(labelled: DataFrame, splits: Sequence[Split], dim: int) -> DataFram
     for sp in splits:
         child = F.when(nearer_second_expr("vector", sp.c0, sp.c1, dim) == 0, F.lit(sp.child0)).otherwise(F.lit(sp.child1))
         expr = F.when(node == sp.node_id, child).otherwise(expr)
-    return checkpoint_and_cache(labelled.withColumn("_node", expr), previous=labelled)
+    relabelled = labelled.withColumn("_node", expr)
+    if generation % CHECKPOINT_EVERY == 0:
+        return checkpoint_and_cache(relabelled, previous=labelled)
+    fresh = relabelled.persist(StorageLevel.MEMORY_AND_DISK)
+    fresh.count()
+    labelled.unpersist()
+    return fresh
 
 
 # ---------------------------------------------------------------------------
