@@ -10,6 +10,8 @@ by the number of groups.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,7 +52,8 @@ def seed_pairs(points: DataFrame, seed_col: str = "_seed") -> dict[int, tuple[li
         .groupBy("_g")
         .agg(F.min_by("vector", "_h").alias("_c1"))
     )
-    rows = firsts.join(seconds, "_g", "left").collect()
+    with step_settings(points.sparkSession):
+        rows = firsts.join(seconds, "_g", "left").collect()
     return {r["_g"]: (list(r["_c0"]), list(r["_c1"]) if r["_c1"] is not None else None) for r in rows}
 
 
@@ -79,15 +82,16 @@ def side_stats(
     assigned = distances.select(
         "_g", "vector", F.when(F.col("_d0") < F.col("_d1"), F.lit(0)).otherwise(F.lit(1)).alias("_side"), F.least("_d0", "_d1").alias("_d")
     )
-    rows = (
-        assigned.groupBy("_g", "_side")
-        .agg(
-            F.count(F.lit(1)).alias("_n"),
-            exact_sum(F.col("_d")).alias("_sse"),
-            *[s.alias(f"_s{i}") for i, s in enumerate(exact_element_sums_expr("vector", dim))],
+    with step_settings(points.sparkSession):
+        rows = (
+            assigned.groupBy("_g", "_side")
+            .agg(
+                F.count(F.lit(1)).alias("_n"),
+                exact_sum(F.col("_d")).alias("_sse"),
+                *[s.alias(f"_s{i}") for i, s in enumerate(exact_element_sums_expr("vector", dim))],
+            )
+            .collect()
         )
-        .collect()
-    )
     out: dict[int, dict[int, SideStats]] = {g: {0: SideStats(0, 0.0, None), 1: SideStats(0, 0.0, None)} for g in centres}
     for r in rows:
         n = int(r["_n"])
@@ -95,6 +99,27 @@ def side_stats(
     return out
 
 
+@contextmanager
+def step_settings(spark: SparkSession) -> Iterator[None]:
+    """Session settings for the Lloyd steps, restored afterwards.
+
+    A step's shuffle carries only partial sums, at most two rows per group and
+    task, so one reduce partition is right at any data size and adaptive
+    re-planning has nothing to adapt; turning both off removes most of a step's
+    fixed cost. Other queries running in the same session at the same moment
+    would see these settings too.
+    """
+    keys = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "1"}
+    saved = {k: spark.conf.get(k) for k in keys}
+    try:
+        for k, v in keys.items():
+            spark.conf.set(k, v)
+        yield
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
+
+
 def lloyd(
     points: DataFrame,
     centres: dict[int, tuple[list[float], list[float]]],
@@ -109,6 +134,17 @@ def lloyd(
     centre. Converged groups leave the broadcast centre table, so later steps
     skip their points in the join.
     """
+    with step_settings(points.sparkSession):
+        return _lloyd(points, centres, dim, max_steps, tol)
+
+
+def _lloyd(
+    points: DataFrame,
+    centres: dict[int, tuple[list[float], list[float]]],
+    dim: int,
+    max_steps: int,
+    tol: float | None,
+) -> dict[int, tuple[list[float], list[float]]]:
     active = {g: (list(c0), list(c1)) for g, (c0, c1) in centres.items()}
     done: dict[int, tuple[list[float], list[float]]] = {}
     for _ in range(max_steps):
