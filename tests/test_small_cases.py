@@ -205,3 +205,16 @@ def test_quadrants_and_box_edges(spark):
     assert sorted(r["line_no"] for r in inside.collect()) == [1, 2, 3]
     q = {r["line_no"]: r["name"] for r in sp.assign_quadrant(inside).collect()}
     assert q == {1: "NE", 2: "NW", 3: "SE"}
+
+
+def test_step_settings_are_restored(spark):
+    from arbora.operators.kmeans import step_settings
+
+    before = (spark.conf.get("spark.sql.adaptive.enabled"), spark.conf.get("spark.sql.shuffle.partitions"))
+    try:
+        with step_settings(spark):
+            assert spark.conf.get("spark.sql.shuffle.partitions") == "1"
+            raise RuntimeError("stop inside a step")
+    except RuntimeError:
+        pass
+    assert (spark.conf.get("spark.sql.adaptive.enabled"), spark.conf.get("spark.sql.shuffle.partitions")) == before
