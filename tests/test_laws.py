@@ -242,3 +242,14 @@ def test_level_wise_tree_is_consistent(spark, small):
         if kids:
             assert sum(c["size"] for c in kids) == n["size"] and len(kids) == 2
     assert Counter(r["leaf_id"] for r in labels) == {k: n["size"] for k, n in nodes.items() if n["is_leaf"]}
+
+
+def test_pair_count_pairs_bag_counts_not_rows(spark, small):
+    """The ordered pairs are formed from one count per bag: every input to the
+    pairing join is an aggregate, never a scan of the bag rows."""
+    plan = _plan(dataflow.cross_product_count(spark, small))
+    join_at = plan.index("BroadcastNestedLoopJoin")
+    below = plan[join_at:]
+    first_agg = below.find("HashAggregate")
+    first_scan = below.find("FileScan")
+    assert first_agg != -1 and (first_scan == -1 or first_agg < first_scan)

@@ -78,3 +78,12 @@ def test_flagship_totals_at_sf001(spark, sf_dir):
     profile = profiling.activity_profile(spark, sf_dir)
     total = profile.agg({"n": "sum"}).first()[0]
     assert total == profiling.lookup_region(spark, sf_dir).count()
+
+
+def test_run_failures_on_the_scale_with_failed_runs(spark, data_root):
+    """Failed runs exist only at the largest scale; compare there too."""
+    tables = os.path.join(data_root, "sf0.1")
+    df = series.run_failures(spark, tables)
+    rows = df.collect()
+    assert rows
+    assert_same_rows(rows, duck_rows(tables, series.RUN_FAILURES_SQL), df.columns)
