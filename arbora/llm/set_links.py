@@ -21,7 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from arbora.llm.components import components
@@ -80,7 +80,7 @@ def _sets(batch: pa.RecordBatch, width: int) -> Iterator[np.ndarray]:
 
 
 def document_sets(docs: DataFrame, width: int) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and the set's id, null for texts without words."""
+    """Add ``n_shingles`` and ``set_id``, null for texts without words."""
 
     @F.arrow_udf("struct<n_shingles:long,set_id:long>")
     def describe(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -88,28 +88,34 @@ def document_sets(docs: DataFrame, width: int) -> DataFrame:
             found = [(len(s), set_id(s) if len(s) else None) for b in slices([pa.record_batch([texts], ["text"])], "text") for s in _sets(b, width)]
             yield pa.StructArray.from_arrays([pa.array([n for n, _ in found], pa.int64()), pa.array([i for _, i in found], pa.int64())], ["n_shingles", "set_id"])
 
-    return docs.withColumn("_set", describe("text")).select(*docs.drop("text").columns, "_set.*")
+    return docs.withColumn("_set", describe("text")).select(*docs.columns, "_set.*")
+
+
+def merged_keys(keys: list[np.ndarray], ids: list[np.ndarray]) -> pa.RecordBatch:
+    """Each key once, with the least of the ids that share it; the others get a key of their own with that id."""
+    key, owner = np.concatenate(keys), np.concatenate(ids)
+    order = np.lexsort((owner, key))
+    key, owner = key[order], owner[order]
+    first = np.concatenate([[True], key[1:] != key[:-1]])[: len(key)]
+    hub = owner[np.flatnonzero(first)][np.cumsum(first) - 1]
+    pairs = np.unique(np.stack([owner[~first], hub[~first]], 1), axis=0)
+    pairs = pairs[pairs[:, 0] != pairs[:, 1]]
+    link = mix(mix(pairs[:, 0].copy().view(np.uint64), 23) ^ pairs[:, 1].copy().view(np.uint64), 29)
+    key, owner = np.concatenate([key[first], link, link]), np.concatenate([owner[first], pairs[:, 0], pairs[:, 1]])
+    return pa.RecordBatch.from_arrays([pa.array(signed(key)), pa.array(owner)], ["key", "id"])
+
+
+def sharing_a_key(found: DataFrame) -> DataFrame:
+    """Pairs ``(a, b)`` that link every id of a key to the key's least id."""
+    return found.repartition("key").selectExpr("id as a", "min(id) over (partition by key) as b").where("a != b").distinct()
 
 
 def shared_parts(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """Pairs ``(a, b)`` of set ids that share a part, each set linked to the least id of the part.
+    """Pairs ``(a, b)`` of set ids that share a part of their sets.
 
-    A task sends each part hash once, however many of its sets share it.
+    A task sends each part hash once for many sets that share it.
     """
 
-    def merged(parts: list[np.ndarray], ids: list[int]) -> pa.RecordBatch:
-        part = np.concatenate(parts)
-        owner = np.repeat(np.array(ids, np.int64), [len(p) for p in parts])
-        order = np.lexsort((owner, part))
-        part, owner = part[order], owner[order]
-        first = np.concatenate([[True], part[1:] != part[:-1]])
-        hub = owner[np.flatnonzero(first)][np.cumsum(first) - 1]
-        pairs = np.unique(np.stack([owner[~first], hub[~first]], 1), axis=0)
-        pairs = pairs[pairs[:, 0] != pairs[:, 1]]
-        link = mix(mix(pairs[:, 0].view(np.uint64).copy(), 23) ^ pairs[:, 1].view(np.uint64), 29)  # a part of just these two
-        part, owner = np.concatenate([part[first], link, link]), np.concatenate([owner[first], pairs[:, 0], pairs[:, 1]])
-        return pa.RecordBatch.from_arrays([pa.array(signed(part)), pa.array(owner)], ["part", "id"])
-
     def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         held, ids, n = [], [], 0
@@ -120,16 +126,15 @@ def shared_parts(docs: DataFrame, width: int, percent: int) -> DataFrame:
                 seen.add(key)
                 for x in part_hashes(found, percent):
                     held.append(x)
-                    ids.append(key)
+                    ids.append(np.full(len(x), key))
                     n += len(x)
             if n > _FLUSH:
-                yield merged(held, ids)
+                yield merged_keys(held, ids)
                 held, ids, n = [], [], 0
         if held:
-            yield merged(held, ids)
+            yield merged_keys(held, ids)
 
-    found = docs.select("text").mapInArrow(parts, "part long, id long").repartition("part")
-    return found.selectExpr("id as a", "min(id) over (partition by part) as b").where("a != b").distinct()
+    return sharing_a_key(docs.select("text").mapInArrow(parts, "key long, id long"))
 
 
 def membership_filter(ids: DataFrame, column: str) -> np.ndarray:
@@ -185,13 +190,13 @@ class InvertedLists:
         return left[100 * shared >= percent * (len(found) + self.sizes[left] - shared)]
 
 
-def links_in_cell(cell: pd.DataFrame, percent: int) -> pd.DataFrame:
+def links_in_cell(cell: pd.DataFrame, percent: int, index: type = InvertedLists) -> pd.DataFrame:
     """Links that connect the searching sets of a cell with its sets; enough of them to span each component."""
     cell = cell.sort_values("searches").drop_duplicates(["id", "searches"])
     members, searching = cell[~cell.searches], cell[cell.searches]
     if members.empty or searching.empty:
         return pd.DataFrame({"a": [], "b": []}, dtype="int64")
-    lists = InvertedLists([np.frombuffer(x, np.uint64) for x in members.found])
+    lists = index([np.frombuffer(x, np.uint64) for x in members.found])
     ids, root, out = members.id.to_numpy(), {}, []
 
     def top(x: int) -> int:
@@ -212,31 +217,13 @@ def links_in_cell(cell: pd.DataFrame, percent: int) -> pd.DataFrame:
     return pd.DataFrame(out, columns=["a", "b"], dtype="int64")
 
 
-def linked_documents(docs: DataFrame, width: int = 4, percent: int = 85, cell_shingles: int = 4_000_000) -> DataFrame:
-    """One row per document: its columns but ``text``, ``n_shingles``, ``set_id`` and ``component``.
+def links_within_blocks(found: DataFrame, percent: int, cell_shingles: int = 4_000_000, index: type = InvertedLists) -> DataFrame:
+    """Links ``(a, b)`` that span the components of each block's sets.
 
-    A document's set holds its distinct runs of ``width`` words, or its whole sequence if
-    that is shorter. Documents are in one component when links of similarity ``percent`` or
-    more connect them; ``component`` is then the same set id. Null and wordless texts have
-    no set, and null in both. Repeated rows stay and share a component; columns with the
-    names of the results are replaced. ``cell_shingles`` bounds what one search holds in memory.
+    ``found`` holds ``id``, ``block``, ``n`` (size) and ``found`` (the sorted hashes as
+    bytes); a block is named by one of its ids. ``index`` is the search that finds the
+    partners of the sets that do not link to that first one.
     """
-    docs = docs.drop("n_shingles", "set_id", "component")
-    sets = document_sets(docs, width)
-    blocks = components(shared_parts(docs, width, percent)).withColumnRenamed("component", "block")
-    bits = docs.sparkSession.sparkContext.broadcast(membership_filter(blocks, "id"))
-
-    def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: set[int] = set()
-        for batch in slices(batches, "text"):
-            rows = []
-            for found in _sets(batch, width):
-                if len(found) and (key := set_id(found)) not in seen and in_filter(bits.value, np.array([key]))[0]:
-                    seen.add(key)
-                    rows.append((key, len(found), found.tobytes()))
-            yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], t) for k, t in enumerate((pa.int64(), pa.int64(), pa.binary()))], ["id", "n", "found"])
-
-    found = reliable_checkpoint(docs.select("text").mapInArrow(kept, "id long, n long, found binary").join(blocks, "id"))
     firsts = found.where("id = block").groupBy("block").agg(F.first("found").alias("first"))
 
     @F.arrow_udf("boolean")
@@ -262,11 +249,51 @@ def linked_documents(docs: DataFrame, width: int = 4, percent: int = 85, cell_sh
     each = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
     held = members.select("block", row.alias("row"), each("columns").alias("column"), "id", "hub", F.lit(False).alias("searches"), "found")
     open_sets = members.where("not linked").select("block", each("rows").alias("row"), column.alias("column"), "id", "hub", F.lit(True).alias("searches"), "found")
-    searched = held.unionByName(open_sets).groupBy("block", "row", "column").applyInPandas(lambda cell: links_in_cell(cell, percent), "a long, b long")
-    links = first_links.where("linked and id != block").select(F.col("id").alias("a"), F.col("block").alias("b")).union(searched)
+    searched = held.unionByName(open_sets).groupBy("block", "row", "column").applyInPandas(lambda cell: links_in_cell(cell, percent, index), "a long, b long")
+    return first_links.where("linked and id != block").select(F.col("id").alias("a"), F.col("block").alias("b")).union(searched)
+
+
+def linked_documents(docs: DataFrame, width: int = 4, percent: int = 85, cell_shingles: int = 4_000_000) -> DataFrame:
+    """Add ``n_shingles``, ``set_id`` and ``component`` to every document.
+
+    A document's set holds its distinct runs of ``width`` words, or its whole sequence if
+    that is shorter. Documents are in one component when links of similarity ``percent`` or
+    more connect them; ``component`` is then the same set id. Null and wordless texts have
+    no set, and null in both. Repeated rows stay and share a component; columns with the
+    names of the results are replaced. ``cell_shingles`` bounds what one search holds in memory.
+    """
+    docs = docs.drop("n_shingles", "set_id", "component")
+    sets = document_sets(docs, width)
+    blocks = components(shared_parts(docs, width, percent)).withColumnRenamed("component", "block")
+    bits = docs.sparkSession.sparkContext.broadcast(membership_filter(blocks, "id"))
+
+    def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
+        for batch in slices(batches, "text"):
+            rows = []
+            for found in _sets(batch, width):
+                if len(found) and (key := set_id(found)) not in seen and in_filter(bits.value, np.array([key]))[0]:
+                    seen.add(key)
+                    rows.append((key, len(found), found.tobytes()))
+            yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], t) for k, t in enumerate((pa.int64(), pa.int64(), pa.binary()))], ["id", "n", "found"])
+
+    found = reliable_checkpoint(docs.select("text").mapInArrow(kept, "id long, n long, found binary").join(blocks, "id"))
+    links = links_within_blocks(found, percent, cell_shingles)
     return sets.join(components(links).withColumnRenamed("id", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
 
 
+def one_per_group(docs: DataFrame, width: int = 4, percent: int = 85) -> DataFrame:
+    """One document of each linked group, that with the smallest id; the others go.
+
+    Columns stay as they are. Every document without words stays. Of documents with a null
+    id, one stays only if its group has no other.
+    """
+    linked = linked_documents(docs.where(F.col("text").rlike(r"[^\x20\x09-\x0D]")), width, percent)
+    first = Window.partitionBy("component").orderBy(F.col("doc_id").asc_nulls_last())
+    kept = linked.withColumn("_place", F.row_number().over(first)).where("_place = 1").select(*docs.columns)
+    return kept.union(docs.where(~F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))))
+
+
 def document_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents with the smallest id among those that near-equal texts link them to."""
     found = linked_documents(read_table(spark, tables_dir, "documents").select("doc_id", "text"))

@@ -139,6 +139,12 @@ def train_on_labels(docs: DataFrame, labels: DataFrame, max_positives: int = 400
     return fit_toxicity(drawn(toxic, max_positives), drawn(docs.where("doc_id is not null"), max_unlabelled), prior or 0.01)
 
 
+def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The documents that a model learnt from ``labels`` does not score as toxic; null and empty texts stay."""
+    scored = with_toxicity(docs, train_on_labels(docs, labels), "_toxicity")
+    return scored.where((F.col("_toxicity") < 0.5) | (F.coalesce(F.col("text"), F.lit("")) == "")).drop("_toxicity")
+
+
 def training_fold(doc_id: str = "doc_id") -> Column:
     """True for the four fifths of ids whose labels may be learnt from."""
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 != 0
