@@ -288,7 +288,7 @@ def one_per_group(docs: DataFrame, width: int = 4, percent: int = 85) -> DataFra
     Columns stay as they are. Every document without words stays. Of documents with a null
     id, one stays only if its group has no other.
     """
-    linked = linked_documents(docs.where(F.col("text").rlike(r"[^\x20\x09-\x0D]")), width, percent)
+    linked = linked_documents(docs, width, percent).where("component is not null")
     first = Window.partitionBy("component").orderBy(F.col("doc_id").asc_nulls_last())
     kept = linked.withColumn("_place", F.row_number().over(first)).where("_place = 1").select(*docs.columns)
     return kept.union(docs.where(~F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))))
