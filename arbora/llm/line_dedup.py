@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arbora.llm.components import components
-from arbora.llm.set_links import in_filter, links_within_blocks, membership_filter, merged_keys, sharing_a_key
-from arbora.llm.shingles import mix, shingles, signed, slices, words
+from arbora.llm.set_links import in_filter, links_within_blocks, membership_filter, merged_keys, sharing_a_key, sized_ids
+from arbora.llm.shingles import mix, shingles, slices, words
 from arbora.session import read_table, reliable_checkpoint
 
 #: Counters that token frequencies are estimated with; their number does not depend on the data.
@@ -49,7 +49,7 @@ class LineSets:
         self.ids = np.zeros(len(self.text), np.int64)
         full = np.flatnonzero(self.sizes)
         if len(full):
-            self.ids[full] = signed(mix(np.add.reduceat(mix(self.tokens, 3), self.starts[full]) ^ self.sizes[full].astype(np.uint64), 5))
+            self.ids[full] = sized_ids(np.add.reduceat(mix(self.tokens, 3), self.starts[full]), self.sizes[full])
 
 
 def token_order(docs: DataFrame, width: int) -> np.ndarray:
@@ -141,15 +141,15 @@ def repeated_lines(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
                 sets.append(found.tokens[found.starts[k] : found.starts[k] + found.sizes[k]].tobytes() if new else None)
             text = pa.array(found.text[rows])
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(text), batch.column("document").take(text), pa.array(found.number[rows].astype(np.int32)), pa.array(found.ids[rows]), pa.array(found.sizes[rows]), pa.array(sets, pa.binary())],
-                ["doc_id", "document", "line_no", "id", "n", "found"],
+                [batch.column("doc_id").take(text), batch.column("document").take(text), pa.array(found.number[rows].astype(np.int32)), pa.array(found.ids[rows]), pa.array(sets, pa.binary())],
+                ["doc_id", "document", "line_no", "id", "found"],
             )
 
     keyed = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("document"), "text")
-    every = reliable_checkpoint(keyed.mapInArrow(lines, "doc_id long, document long, line_no int, id long, n long, found binary"))
-    links = links_within_blocks(every.where("found is not null").select("id", "n", "found").join(blocks, "id"), percent, index=PrefixLists)
+    every = reliable_checkpoint(keyed.mapInArrow(lines, "doc_id long, document long, line_no int, id long, found binary"))
+    links = links_within_blocks(every.where("found is not null").select("id", "found"), blocks, percent, PrefixLists)
     groups = components(links)
-    placed = every.drop("found", "n").join(groups, "id", "left").withColumn("group", F.coalesce("component", "id"))
+    placed = every.drop("found").join(groups, "id", "left").withColumn("group", F.coalesce("component", "id"))
     place = F.struct(F.col("doc_id").isNull(), "doc_id", "document", "line_no")
     first = placed.groupBy("group").agg(F.min(place).alias("first"), F.count("*").alias("lines")).where("lines > 1").select("group", "first")
     later = placed.join(first, "group").where((F.col("document") != F.col("first.document")) | (F.col("line_no") != F.col("first.line_no")))

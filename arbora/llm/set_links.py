@@ -7,7 +7,7 @@ The join finds every link's documents without forming pairs within a group of co
 2. A linked pair differs in so few shingles that, when the hash range is cut into a few
    more parts than that, one part holds the same shingles in both sets. Sets that share
    such a part form a block; every link lies within a block.
-3. Members that link to the first member of their block need no further search.
+3. Sets that link to the first set of their block need no further search.
 4. The others search their block by T-occurrence: a linked set must stand in at least T of
    the inverted lists of the searching set's shingles. Short lists are merged and counted,
    long ones are only probed for the sets that can still reach T.
@@ -42,10 +42,16 @@ def size_class(n: int, growth: float = 1.5) -> tuple[int, int]:
     return number, top
 
 
+def sized_ids(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Ids of sets from the hashes of their content; the lowest five bits hold the size as a power of two."""
+    bits = np.ceil(np.log2(np.maximum(sizes, 1))).astype(np.uint64)
+    mixed = mix(hashes ^ sizes.astype(np.uint64), 5)
+    return signed((mixed & np.uint64(2**64 - 32)) | bits)
+
+
 def set_id(found: np.ndarray) -> int:
     """Id of a sorted set of shingle hashes: equal sets have equal ids."""
-    total = mix(np.array([mix(found, 3).sum() ^ np.uint64(len(found))], np.uint64), 5)
-    return int(signed(total)[0])
+    return int(sized_ids(np.array([mix(found, 3).sum()], np.uint64), np.array([len(found)]))[0])
 
 
 def part_hashes(found: np.ndarray, percent: int) -> list[np.ndarray]:
@@ -139,7 +145,7 @@ def shared_parts(docs: DataFrame, width: int, percent: int) -> DataFrame:
 
 def membership_filter(ids: DataFrame, column: str) -> np.ndarray:
     """Bits set at the hashes of all ids; its size is fixed."""
-    at = F.col(column).bitwiseAND(F.lit((1 << FILTER_BITS) - 1))
+    at = F.shiftrightunsigned(column, 5).bitwiseAND(F.lit((1 << FILTER_BITS) - 1))
     rows = ids.select(F.shiftright(at, 15).alias("page"), at.bitwiseAND(F.lit(32767)).alias("bit")).groupBy("page").agg(F.bitmap_construct_agg("bit").alias("bits"))
     out = np.zeros(1 << (FILTER_BITS - 3), np.uint8)
     for page, bits in rows.toLocalIterator():
@@ -148,7 +154,7 @@ def membership_filter(ids: DataFrame, column: str) -> np.ndarray:
 
 
 def in_filter(bits: np.ndarray, ids: np.ndarray) -> np.ndarray:
-    at = ids.view(np.uint64) & np.uint64((1 << FILTER_BITS) - 1)
+    at = (ids.view(np.uint64) >> np.uint64(5)) & np.uint64((1 << FILTER_BITS) - 1)
     return (bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 > 0
 
 
@@ -167,9 +173,8 @@ class InvertedLists:
     def search(self, found: np.ndarray, percent: int) -> np.ndarray:
         """Numbers of the sets whose similarity with ``found`` is ``percent`` or more."""
         least = -(-len(found) * percent // 100)  # any linked set shares so many
-        at = np.searchsorted(self.keys, found)
-        at = at[at < len(self.keys)]
-        at = at[np.isin(self.keys[at], found, assume_unique=True)] if len(at) else at
+        at = np.minimum(np.searchsorted(self.keys, found), len(self.keys) - 1)
+        at = at[self.keys[at] == found]
         if len(at) < least:
             return np.zeros(0, np.int64)
         lengths = self.ends[at + 1] - self.ends[at]
@@ -217,40 +222,55 @@ def links_in_cell(cell: pd.DataFrame, percent: int, index: type = InvertedLists)
     return pd.DataFrame(out, columns=["a", "b"], dtype="int64")
 
 
-def links_within_blocks(found: DataFrame, percent: int, cell_shingles: int = 4_000_000, index: type = InvertedLists) -> DataFrame:
+def links_near_first(cell: pd.DataFrame, percent: int, index: type = InvertedLists) -> pd.DataFrame:
+    """Links of a cell's sets with their block's first set, and of the others among themselves.
+
+    Sets without a link to the first are also listed as open, with a link to themselves.
+    """
+    cell = cell.drop_duplicates("id")
+    ids, hub = cell.id.to_numpy(), int(cell.block.iloc[0])
+    sets = [np.frombuffer(x, np.uint64) for x in cell.found]
+    first = sets[int(np.flatnonzero(ids == hub)[0])]
+    shared = np.array([len(np.intersect1d(first, x, assume_unique=True)) for x in sets])
+    linked = 100 * shared >= percent * (len(first) + np.array([len(x) for x in sets]) - shared)
+    out = [(int(x), hub) for x in ids[linked] if x != hub]
+    if not linked.all():
+        held = cell.assign(hub=np.where(linked, hub, ids), searches=False)
+        found = links_in_cell(pd.concat([held, held[~linked].assign(searches=True)]), percent, index)
+        out += [*zip(found.a.tolist(), found.b.tolist()), *((int(x), int(x)) for x in ids[~linked])]
+    return pd.DataFrame(out, columns=["a", "b"], dtype="int64")
+
+
+def links_within_blocks(sets: DataFrame, blocks: DataFrame, percent: int, index: type = InvertedLists, cell_shingles: int = 4_000_000) -> DataFrame:
     """Links ``(a, b)`` that span the components of each block's sets.
 
-    ``found`` holds ``id``, ``block``, ``n`` (size) and ``found`` (the sorted hashes as
-    bytes); a block is named by one of its ids. ``index`` is the search that finds the
-    partners of the sets that do not link to that first one.
+    ``sets`` holds ``id`` and ``found`` (the sorted hashes as bytes), ``blocks`` the
+    ``block`` of each id, named by its first. Blocks are cut into cells of about
+    ``cell_shingles``; sets that do not link to the first are also searched for in the
+    block's other cells. ``index`` is the search to use.
     """
-    firsts = found.where("id = block").groupBy("block").agg(F.first("found").alias("first"))
-
-    @F.arrow_udf("boolean")
-    def linked(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for left, right in batches:
-            out = []
-            for a, b in zip(left, right):
-                a, b = (np.frombuffer(x.as_buffer(), np.uint64) for x in (a, b))
-                shared = len(np.intersect1d(a, b, assume_unique=True))
-                out.append(100 * shared >= percent * (len(a) + len(b) - shared))
-            yield pa.array(out, pa.bool_())
-
-    first_links = reliable_checkpoint(found.join(firsts, "block").select("id", "block", "n", linked("found", "first").alias("linked")).distinct())
-    # Cells of a block: one share of its members against one share of its searching members.
-    cells = (
-        first_links.groupBy("block")
-        .agg(F.sum("n").alias("all"), F.sum(F.when(~F.col("linked"), F.col("n"))).alias("open"))
-        .where("open is not null")
-        .select("block", F.ceil(F.col("all") / cell_shingles).cast("int").alias("rows"), F.ceil(F.col("open") / cell_shingles).cast("int").alias("columns"))
-    )
-    members = found.join(first_links.select("id", "linked"), "id").join(cells, "block").withColumn("hub", F.when(F.col("linked"), F.col("block")).otherwise(F.col("id")))
-    row, column = F.pmod(F.xxhash64("id"), F.col("rows")), F.pmod(F.xxhash64("id"), F.col("columns"))
+    weights = blocks.groupBy("block").agg(F.ceil(F.sum(F.pow(F.lit(2.0), F.col("id").bitwiseAND(F.lit(31)))) / cell_shingles).cast("int").alias("rows"))
+    blocks = reliable_checkpoint(blocks.join(weights, "block"))
+    found = sets.join(blocks, "id")
     each = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    row = F.pmod(F.xxhash64("id"), F.col("rows")).cast("int")
+    own = F.when(F.col("id") == F.col("block"), F.sequence(F.lit(0), F.col("rows") - 1)).otherwise(F.array(row))
+    cells = found.select("block", F.explode(own).alias("row"), "id", "found")
+    near = reliable_checkpoint(cells.groupBy("block", "row").applyInPandas(lambda cell: links_near_first(cell, percent, index), "a long, b long"))
+    links = near.where("a != b")
+    large = blocks.where("rows > 1")
+    if large.isEmpty():
+        return links
+    # Every cell's sets against every share of the open sets of its block.
+    state = large.join(near.where("a = b").select(F.col("a").alias("id"), F.lit(True).alias("open")).distinct(), "id", "left").fillna(False, ["open"])
+    size = F.pow(F.lit(2.0), F.col("id").bitwiseAND(F.lit(31)))
+    shares = state.where("open").groupBy("block").agg(F.ceil(F.sum(size) / cell_shingles).cast("int").alias("columns"))
+    members = sets.join(state.join(shares, "block"), "id").withColumn("hub", F.when(F.col("open"), F.col("id")).otherwise(F.col("block")))
+    column = F.pmod(F.xxhash64("id"), F.col("columns")).cast("int")
     held = members.select("block", row.alias("row"), each("columns").alias("column"), "id", "hub", F.lit(False).alias("searches"), "found")
-    open_sets = members.where("not linked").select("block", each("rows").alias("row"), column.alias("column"), "id", "hub", F.lit(True).alias("searches"), "found")
+    open_sets = members.where("open").select("block", each("rows").alias("row"), column.alias("column"), "id", "hub", F.lit(True).alias("searches"), "found")
     searched = held.unionByName(open_sets).groupBy("block", "row", "column").applyInPandas(lambda cell: links_in_cell(cell, percent, index), "a long, b long")
-    return first_links.where("linked and id != block").select(F.col("id").alias("a"), F.col("block").alias("b")).union(searched)
+    return links.union(searched)
 
 
 def linked_documents(docs: DataFrame, width: int = 4, percent: int = 85, cell_shingles: int = 4_000_000) -> DataFrame:
@@ -274,11 +294,11 @@ def linked_documents(docs: DataFrame, width: int = 4, percent: int = 85, cell_sh
             for found in _sets(batch, width):
                 if len(found) and (key := set_id(found)) not in seen and in_filter(bits.value, np.array([key]))[0]:
                     seen.add(key)
-                    rows.append((key, len(found), found.tobytes()))
-            yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], t) for k, t in enumerate((pa.int64(), pa.int64(), pa.binary()))], ["id", "n", "found"])
+                    rows.append((key, found.tobytes()))
+            yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], t) for k, t in enumerate((pa.int64(), pa.binary()))], ["id", "found"])
 
-    found = reliable_checkpoint(docs.select("text").mapInArrow(kept, "id long, n long, found binary").join(blocks, "id"))
-    links = links_within_blocks(found, percent, cell_shingles)
+    found = docs.select("text").mapInArrow(kept, "id long, found binary")
+    links = links_within_blocks(found, blocks, percent, cell_shingles=cell_shingles)
     return sets.join(components(links).withColumnRenamed("id", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
 
 
