@@ -58,22 +58,24 @@ def part_hashes(found: np.ndarray, percent: int) -> list[np.ndarray]:
     """Hashes of the parts of a sorted set, by size class.
 
     With at most ``most`` shingles in one set but not the other, one of ``most + 1``
-    parts agrees. Empty parts say nothing, so a set with too few filled parts is cut
-    again with another seed and more parts, until more than ``most`` are filled. The set
-    with fewer cuts and its partner then agree in a filled part of that cut.
+    parts agrees. Parts of fewer than three shingles say little, as a common phrase fills
+    them; so only larger ones count, and a set with too few of them is cut again with
+    another seed, more parts and a lower bar. The set with fewer cuts then agrees with its
+    partner in a part that counts.
     """
     n, out = len(found), []
     classes = {size_class(n), size_class(n * 100 // percent)}
     for number, top in sorted(classes):
         most = 2 * top * (100 - percent) // (100 + percent)
         for again in range(64):
-            cut = most + 1 + (1 + most // 16) * (again + 1)
+            cut = most + 1 + (1 + most // 8) * (again + 1)
             values = found if not again else np.sort(mix(found, 11 + again))
             part = ((values >> np.uint64(32)) * np.uint64(cut)) >> np.uint64(32)
             first = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]]))
             sums = np.add.reduceat(mix(values, 17), first)
-            out.append(mix(sums ^ mix(part[first], 1000 * number + again), 19))
-            if len(first) > most:
+            counts = np.diff(np.append(first, n)) >= max(1, 3 - again)
+            out.append(mix(sums ^ mix(part[first], 1000 * number + again), 19)[counts])
+            if counts.sum() > most:
                 break
     return out
 
@@ -241,7 +243,7 @@ def links_near_first(cell: pd.DataFrame, percent: int, index: type = InvertedLis
     return pd.DataFrame(out, columns=["a", "b"], dtype="int64")
 
 
-def links_within_blocks(sets: DataFrame, blocks: DataFrame, percent: int, index: type = InvertedLists, cell_shingles: int = 4_000_000) -> DataFrame:
+def links_within_blocks(sets: DataFrame, blocks: DataFrame, percent: int, index: type = InvertedLists, cell_shingles: int = 8_000_000) -> DataFrame:
     """Links ``(a, b)`` that span the components of each block's sets.
 
     ``sets`` holds ``id`` and ``found`` (the sorted hashes as bytes), ``blocks`` the
@@ -273,7 +275,7 @@ def links_within_blocks(sets: DataFrame, blocks: DataFrame, percent: int, index:
     return links.union(searched)
 
 
-def linked_documents(docs: DataFrame, width: int = 4, percent: int = 85, cell_shingles: int = 4_000_000) -> DataFrame:
+def linked_documents(docs: DataFrame, width: int = 4, percent: int = 85, cell_shingles: int = 8_000_000) -> DataFrame:
     """Add ``n_shingles``, ``set_id`` and ``component`` to every document.
 
     A document's set holds its distinct runs of ``width`` words, or its whole sequence if
