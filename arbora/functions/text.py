@@ -29,7 +29,7 @@ def space_tokens(line: Column) -> Column:
     an empty line gives one empty token and a line of only spaces gives none.
     Tabs and other white space stay inside tokens.
     """
-    stripped = F.regexp_replace(line, r" +\z", "")
+    stripped = F.rtrim(line)
     return (
         F.when(line == "", F.array(F.lit("")))
         .when(stripped == "", F.array().cast("array<string>"))

@@ -94,15 +94,15 @@ def word_count(lines: DataFrame) -> DataFrame:
     return tokens.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
 
 
-def top_tokens(lines: DataFrame, k: int = 100) -> DataFrame:
-    """The ``k`` most frequent tokens with their counts.
+def top_tokens(lines: DataFrame, k: int = 100, tracked: int = 20_000) -> DataFrame:
+    """The ``k`` most frequent tokens with their estimated counts, from one pass.
 
-    Counts are exact: tokens are combined map-side, so the shuffle carries one
-    row per distinct token and task, and the final top-k is taken per partition
-    and merged (no global sort).
+    Each task keeps a frequent-items sketch of at most ``tracked`` tokens, and only the
+    sketches are merged. Counts are exact while there are fewer distinct tokens.
     """
-    counts = word_count(lines)
-    return counts.orderBy(F.desc("n"), "word").limit(k).select("word", F.col("n").cast("double").alias("n_est"))
+    tokens = lines.select(F.explode(space_tokens(F.col("line"))).alias("word"))
+    found = tokens.selectExpr(f"inline(approx_top_k(word, {int(k)}, {int(tracked)}))")
+    return found.select(F.col("item").alias("word"), F.col("count").cast("double").alias("n_est"))
 
 
 def group_positions(df: DataFrame, group: str, order: str, out: str = "position") -> DataFrame:

@@ -60,7 +60,7 @@ def ingest_call_records(spark: SparkSession, calls_glob: str, records_dir: str,
     fresh.write.mode("append").partitionBy("call_date").parquet(records_dir)
     errors.write.mode("append").parquet(quarantine_dir)
     records.unpersist()
-    table = spark.read.parquet(records_dir)
+    table = spark.read.schema(fresh.schema).parquet(records_dir)
     return table.select(*calls.RECORD_COLUMNS, F.col("call_date").cast(DateType()))
 
 

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from arbora.operators import dataflow as flow
-from arbora.sources.text import read_text_files
 
 
 def run_word_count(spark: SparkSession, text_glob: str, out_path: str) -> DataFrame:
     """Count tokens of a folder or glob of text files and write ``word, n`` as parquet."""
-    counts = flow.word_count(read_text_files(spark, text_glob))
+    lines = spark.read.option("lineSep", "\n").text(text_glob).withColumnRenamed("value", "line")
+    counts = flow.word_count(lines)
     counts.write.mode("overwrite").parquet(out_path)
     return spark.read.parquet(out_path)

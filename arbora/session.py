@@ -34,6 +34,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         current = spark.sparkContext.getCheckpointDir()
         if current:
             return current
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="arbora-checkpoints-")
         spark.conf.set("spark.checkpoint.dir", root)
         log.warning("spark.checkpoint.dir is unset; using local folder %s", root)

@@ -42,7 +42,7 @@ TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:
 LINE_PATTERN = (
     r"^-?[0-9]+;[^;]*;[^;]*;"
     r"[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
-    r";-?[0-9]+(;[^;]*){6,}\z"
+    r";-?[0-9]+(;[^;]*){6}(;|\z)"
 )
 
 KEY = ["source_file", "line_no"]
@@ -138,7 +138,7 @@ def classify_cell_lines(lines: DataFrame) -> DataFrame:
         "line_no",
         "line",
         F.get(f, 0).alias("cell"),
-        F.when(F.size(f) >= 2, parse_int(strip_space(F.get(f, 1)))).alias("region"),
+        F.when(F.size(f) >= 2, parse_int(strip_space(F.translate(F.get(f, 1), "\r\n", "")))).alias("region"),
     )
 
 

@@ -1,9 +1,9 @@
 """Streaming activity profile over call export files arriving in a folder.
 
-Each arriving export file is parsed with an explicit schema; its copies of a
-delivery ``(source_file, line_no)`` sit in that same file, which a micro-batch
-always reads whole, so de-duplicating inside the batch is exact and needs no
-state. Malformed lines go to a quarantine table. Every micro-batch writes its
+Each arriving export file is parsed with an explicit schema. A delivery
+``(source_file, line_no)`` counts once, however often it arrives: copies within a
+micro-batch are merged, and the keys of earlier batches are stored beside the table
+and left out. Malformed lines go to a quarantine table. Every micro-batch writes its
 profile counts to the partition ``batch_id=<id>`` (overwritten when a batch is
 replayed after a restart), and the profile is the sum over batches. Late
 records simply count in the week slot of their own call time; nothing is
@@ -39,12 +39,19 @@ def start_profile_stream(
         .parquet(source_dir)
     )
     lookup = cells.persist()
+    keys_dir = f"{table_dir.rstrip('/')}_keys"
+    spark.createDataFrame([], "source_file string, line_no long").write.mode("overwrite").parquet(f"{keys_dir}/batch_id=-1")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        regional = prof.lookup_region(calls.call_records(batch), lookup)
+        stored = spark.read.schema("source_file string, line_no long, batch_id long").parquet(keys_dir)
+        earlier = stored.where(F.col("batch_id") < batch_id).join(batch.select("source_file").distinct(), "source_file", "left_semi")
+        records = calls.call_records(batch).join(earlier.select(*calls.KEY), calls.KEY, "left_anti").persist()
+        regional = prof.lookup_region(records, lookup)
         prof.activity_profile(regional, weeks).write.mode("overwrite").parquet(f"{table_dir}/batch_id={batch_id}")
         calls.call_line_errors(batch).write.mode("overwrite").parquet(f"{quarantine_dir}/batch_id={batch_id}")
+        records.select(*calls.KEY).write.mode("overwrite").parquet(f"{keys_dir}/batch_id={batch_id}")
+        records.unpersist()
         batch.unpersist()
 
     writer = lines.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
