@@ -8,8 +8,6 @@ ones among them. The risk of a linear classifier is estimated with the class pri
 from __future__ import annotations
 
 import re
-import sys
-from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -44,7 +42,7 @@ def features(words: set[str]) -> set[str]:
 
 
 def _found(text: str | None) -> set[str]:
-    return {sys.intern(x) for x in features(set(_WORD.findall((text or "").lower())))}
+    return features(set(_WORD.findall((text or "").lower())))
 
 
 def fit_toxicity(
@@ -66,23 +64,21 @@ def fit_toxicity(
     """
     prior = float(np.clip(prior, 1e-6, 1 - 1e-6))
     base = float(np.log(prior / (1 - prior)))
-    pos = [_found(t) for t in positives]
-    counts = Counter(x for found in pos for x in found)
-    unl = [_found(t) & counts.keys() for t in unlabelled]
+    numbers: dict[str, int] = {}
+    pos = [np.array([numbers.setdefault(x, len(numbers)) for x in _found(t)], np.int32) for t in positives]
+    unl = [np.array([numbers[x] for x in _found(t) & numbers.keys()], np.int32) for t in unlabelled]
     if not pos or not unl:
         return ToxicityModel({}, base)
-    others = Counter(x for found in unl for x in found)
     n_pos, n_unl = len(pos), len(unl)
-
-    def excess(x: str) -> float:
-        both = (counts[x] + others[x] + 1) / (n_pos + n_unl + 2)
-        return (counts[x] / n_pos - others[x] / n_unl) / float(np.sqrt(both * (1 - both) * (1 / n_pos + 1 / n_unl)))
-
-    names = sorted(x for x, n in counts.items() if n >= 3 and excess(x) >= least_excess)
-    index = {x: k for k, x in enumerate(names)}
-
-    def rows(texts: list[set[str]]) -> tuple[np.ndarray, np.ndarray]:
-        found = [np.fromiter((index[x] for x in t & index.keys()), np.int64) for t in texts]
+    counts, others = (np.bincount(np.concatenate(x), minlength=len(numbers)) for x in (pos, unl))
+    both = (counts + others + 1) / (n_pos + n_unl + 2)
+    excess = (counts / n_pos - others / n_unl) / np.sqrt(both * (1 - both) * (1 / n_pos + 1 / n_unl))
+    chosen = (counts >= 3) & (excess >= least_excess)
+    names = [x for x, k in numbers.items() if chosen[k]]
+    index = np.cumsum(chosen) - 1
+
+    def rows(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        found = [index[t[chosen[t]]] for t in texts]
         return np.repeat(np.arange(len(found)), [len(x) for x in found]), np.concatenate(found)
 
     (pr, pc), (ur, uc) = rows(pos), rows(unl)
