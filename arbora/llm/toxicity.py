@@ -52,7 +52,7 @@ def fit_toxicity(
     steps: int = 300,
     rate: float = 0.05,
     penalty: float = 1e-2,
-    least_excess: float = 7.0,
+    least_excess: float = 8.0,
 ) -> ToxicityModel:
     """Fit the weights by gradient steps on the non-negative risk.
 
