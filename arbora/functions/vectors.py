@@ -6,9 +6,11 @@ higher-order functions are interpreted).
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 Centre = Column | Sequence[float]
@@ -29,32 +31,45 @@ def squared_distance(v: Column, c: Centre, dim: int) -> Column:
     return total
 
 
-def nearer_second(v: Column, c0: Centre, c1: Centre, dim: int) -> Column:
-    """0 when ``v`` is strictly nearer ``c0``, else 1 (a tie goes to the second centre)."""
-    return F.when(squared_distance(v, c0, dim) < squared_distance(v, c1, dim), F.lit(0)).otherwise(F.lit(1))
+@dataclass(frozen=True)
+class SumGrid:
+    """Sums of doubles that do not depend on the order in which partial sums arrive.
 
+    Each value is split into two parts, rounded to multiples of two powers of two. Both
+    are coarse enough for ``rows`` values of at most ``largest`` to add up without
+    rounding, so only the final total is rounded.
+    """
 
-# Exact sums: each value is rounded once to 12 decimals, after which addition is
-# exact, so a total does not depend on the order in which partial sums arrive
-# (double sums do, in their last bits). Values beyond 1e26 fail loudly.
-EXACT = "decimal(38,12)"
+    largest: float
+    rows: int
 
+    @classmethod
+    def of(cls, points: DataFrame, column: str = "vector") -> SumGrid:
+        """The grid for the elements of an array column."""
+        row = points.agg(F.expr(f"max(array_max(transform({column}, x -> abs(x))))"), F.count(F.lit(1))).first()
+        return cls(row[0] or 0.0, row[1])
 
-def exact_sum(c: Column) -> Column:
-    return F.sum(c.cast(EXACT))
+    def squared(self, dim: int) -> SumGrid:
+        """The grid for squared distances between vectors of such elements."""
+        return SumGrid(4.0 * dim * self.largest * self.largest, self.rows)
 
+    def parts(self, value: str) -> tuple[str, str]:
+        """SQL of a value's two parts; their separate sums, added, are its sum."""
+        bits = max(self.rows, 2).bit_length()
+        top = max(math.frexp(self.largest)[1], -800) + bits
+        # Adding and taking away a large number rounds to the spacing of doubles near it.
+        high = f"(({value} + {1.5 * 2.0**top}D) - {1.5 * 2.0**top}D)"
+        low = 1.5 * 2.0 ** (top - 53 + bits)
+        return high, f"((({value} - {high}) + {low}D) - {low}D)"
 
-def element_sums(v: Column, dim: int, where: Column | None = None, exact: bool = False) -> list[Column]:
-    """``sum(v[i])`` per element, optionally only over rows matching ``where``;
-    ``exact`` sums in decimal so the result does not depend on partitioning."""
-    total = exact_sum if exact else F.sum
-    if where is None:
-        return [total(v[i]) for i in range(dim)]
-    return [total(F.when(where, v[i])) for i in range(dim)]
+    def sum(self, value: str) -> Column:
+        high, low = self.parts(value)
+        return F.expr(f"sum({high}) + sum({low})")
 
 
-def element_means(v: Column, dim: int) -> Column:
-    return F.array(*[F.avg(v[i]) for i in range(dim)])
+def element_sums(v: Column, dim: int, where: Column) -> list[Column]:
+    """``sum(v[i])`` per element over the rows matching ``where``."""
+    return [F.sum(F.when(where, v[i])) for i in range(dim)]
 
 
 def sq_dist_py(a: Sequence[float], b: Sequence[float]) -> float:
@@ -81,8 +96,3 @@ def squared_distance_sql(v: str, c: str | Sequence[float], dim: int) -> str:
 def nearer_second_expr(v: str, c0: str | Sequence[float], c1: str | Sequence[float], dim: int) -> Column:
     """0 when ``v`` is strictly nearer ``c0``, else 1, as one SQL expression."""
     return F.expr(f"CASE WHEN ({squared_distance_sql(v, c0, dim)}) < ({squared_distance_sql(v, c1, dim)}) THEN 0 ELSE 1 END")
-
-
-def exact_element_sums_expr(v: str, dim: int) -> list[Column]:
-    """Exact ``sum(v[i])`` per element as parsed SQL aggregates."""
-    return [F.expr(f"sum(CAST({v}[{i}] AS {EXACT}))") for i in range(dim)]

@@ -8,8 +8,9 @@ expressions or small broadcast tables of centres.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
@@ -24,7 +25,7 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from arbora.functions.vectors import element_sums, nearer_second_expr, squared_distance
+from arbora.functions.vectors import SumGrid, element_sums, nearer_second_expr, sq_dist_py, squared_distance, squared_distance_sql
 from arbora.operators import kmeans
 from arbora.session import checkpoint_and_cache
 
@@ -103,20 +104,10 @@ def sample_seeds(points: DataFrame, seed: int, id_col: str = "line_no") -> DataF
 @dataclass
 class TwoMeansResult:
     centres: tuple[list[float], list[float]] | None
-    sides: dict[int, kmeans.SideStats] = field(default_factory=dict)
+    sides: tuple[kmeans.SideStats, ...] = ()
     restart: int = -1
 
 
-def _restarted(points: DataFrame, restarts: int, node_col: str | None = None) -> DataFrame:
-    """Points repeated once per restart. The seed is the restart number; the group
-    key is the restart number, or ``node * restarts + restart`` with ``node_col``."""
-    r = F.explode(F.array(*[F.lit(i).cast("long") for i in range(restarts)])).alias("_seed")
-    if node_col is None:
-        return points.select("_id", "vector", r).withColumn("_g", F.col("_seed"))
-    rep = points.select("_id", "vector", F.col(node_col).cast("long").alias("_node"), r)
-    return rep.withColumn("_g", F.col("_node") * restarts + F.col("_seed")).drop("_node")
-
-
 def two_means_fit_many(
     points: DataFrame,
     nodes: Sequence[int],
@@ -125,27 +116,24 @@ def two_means_fit_many(
     tol: float = DEFAULT_TOL,
     max_steps: int = MAX_STEPS,
     node_col: str = "_node",
+    grid: SumGrid | None = None,
 ) -> dict[int, TwoMeansResult]:
     """Restarted 2-means of several nodes at once, each on its own points.
 
-    Every (node, restart) pair is one group of the grouped Lloyd steps, so all
-    nodes and restarts advance in the same jobs. Per node the restart with the
+    All nodes and restarts advance in the same jobs. Per node the restart with the
     lowest SSE wins, the earliest on a tie; a node with fewer than two distinct
-    vectors gets a result without centres.
+    vectors gets a result without centres. ``grid`` fits the vectors' elements; it is
+    taken from the points when left out.
     """
+    grid = grid or SumGrid.of(points)
     wanted = [int(n) for n in nodes]
-    members = points.filter(F.col(node_col).isin(wanted))
-    runs = _restarted(members, restarts, node_col)
-    seeds = kmeans.seed_pairs(runs)
-    start = {g: (c0, c1) for g, (c0, c1) in seeds.items() if c1 is not None}
-    final = kmeans.lloyd(runs.drop("_seed"), start, dim, max_steps, tol) if start else {}
-    stats = kmeans.side_stats(runs.drop("_seed"), final, dim)
+    members = points.filter(F.col(node_col).isin(wanted)).select(F.col(node_col).cast("long").alias("_g"), "_id", "vector")
+    final = kmeans.lloyd(members, kmeans.seed_pairs(members, range(restarts)), dim, grid, max_steps, tol)
+    stats = kmeans.side_stats(members, final, dim, grid, errors=True)
     out: dict[int, TwoMeansResult] = {n: TwoMeansResult(None) for n in wanted}
-    for node in wanted:
-        groups = [g for g in final if g // restarts == node]
-        if groups:
-            best = min(groups, key=lambda g: (stats[g][0].sse + stats[g][1].sse, g))
-            out[node] = TwoMeansResult(final[best], stats[best], best % restarts)
+    for node, runs in stats.items():
+        best = min(range(restarts), key=lambda k: (runs[k][0].sse + runs[k][1].sse, k))
+        out[node] = TwoMeansResult(final[node][best], runs[best], best)
     return out
 
 
@@ -202,6 +190,7 @@ class Node:
     depth: int
     size: int
     center: list[float] | None
+    sse: float
     is_leaf: bool = True
 
 
@@ -224,6 +213,30 @@ class Tree:
         """Input rows with the id of their leaf."""
         return self.labelled.select(*keep, F.col("_node").alias(out))
 
+    def members(self, node_id: int | None = None) -> DataFrame:
+        """Input rows of one node, by default the largest leaf (ties to the highest id).
+
+        An inner node holds the rows of all leaves below it; an unknown one holds none.
+        """
+        if node_id is None:
+            node_id = max((n for n in self.nodes.values() if n.is_leaf), key=lambda n: (n.size, n.node_id)).node_id
+        below = {node_id}
+        for n in sorted(self.nodes):  # parents come before their children
+            if self.nodes[n].parent_id in below:
+                below.add(n)
+        return self.labelled.where(F.col("_node").isin(sorted(below))).withColumn("node_id", F.lit(node_id).cast("long"))
+
+    def error_curve(self) -> list[tuple[int, float, float, int]]:
+        """After each split: leaves, squared distances to the leaf means, the share they explain, largest leaf."""
+        leaves, out = {0}, []
+        for split in [None, *self.splits]:
+            if split:
+                leaves = leaves - {split.node_id} | {split.child0, split.child1}
+            sse = math.fsum(self.nodes[n].sse for n in leaves)
+            explained = 1 - sse / self.nodes[0].sse if split else 0.0
+            out.append((len(leaves), sse, explained, max(self.nodes[n].size for n in leaves)))
+        return out
+
     def node_frame(self, spark) -> DataFrame:
         rows = [(n.node_id, n.parent_id, n.depth, n.size, n.center, n.is_leaf) for n in sorted(self.nodes.values(), key=lambda n: n.node_id)]
         return spark.createDataFrame(rows, NODE_SCHEMA)
@@ -253,10 +266,10 @@ def bisect_largest_first(
     """
     labelled = points.withColumn("_id", F.col(id_col).cast("long")).withColumn("_node", F.lit(0).cast("long"))
     labelled = checkpoint_and_cache(labelled)
-    v = F.col("vector")
-    root = labelled.agg(F.count(F.lit(1)).alias("n"), *[s.alias(f"s{i}") for i, s in enumerate(element_sums(v, dim, exact=True))]).first()
-    n_root = int(root["n"])
-    nodes = {0: Node(0, None, 0, n_root, [float(root[f"s{i}"]) / n_root for i in range(dim)] if n_root else None)}
+    grid = SumGrid.of(labelled)
+    center = [x / grid.rows for x in labelled.agg(*[grid.sum(f"vector[{i}]") for i in range(dim)]).first()] if grid.rows else None
+    error = labelled.agg(grid.squared(dim).sum(squared_distance_sql("vector", center, dim))).first()[0] if center else 0.0
+    nodes = {0: Node(0, None, 0, grid.rows, center, error)}
     splits: list[Split] = []
     pending: list[Split] = []
     fits: dict[int, TwoMeansResult] = {}
@@ -274,7 +287,7 @@ def bisect_largest_first(
             pending = []
             remaining = n_leaves - sum(1 for n in nodes.values() if n.is_leaf)
             to_fit = [n.node_id for n in candidates if n.node_id not in fits][: max(1, remaining)]
-            fits.update(two_means_fit_many(labelled, to_fit, dim, restarts, tol, max_steps))
+            fits.update(two_means_fit_many(labelled, to_fit, dim, restarts, tol, max_steps, grid=grid))
             continue
         fit = fits.pop(target.node_id)
         if fit.centres is None:
@@ -288,7 +301,9 @@ def bisect_largest_first(
         target.is_leaf = False
         for child, side in ((a, 0), (b, 1)):
             st = fit.sides[side]
-            nodes[child] = Node(child, target.node_id, target.depth + 1, st.n, st.mean)
+            # The fit measures distances to its centres; the members' mean is nearer by this much.
+            error = max(0.0, st.sse - st.n * sq_dist_py(st.mean, fit.centres[side])) if st.n else 0.0
+            nodes[child] = Node(child, target.node_id, target.depth + 1, st.n, st.mean, error)
     labelled = _relabel(labelled, pending, dim, generation + 1)
     return Tree(nodes, splits, labelled)
 
@@ -348,11 +363,9 @@ class TwoMeansSplitter(Splitter):
 
     def fit(self, labelled: DataFrame, level: int) -> DataFrame:
         pts = labelled.select(F.col("node_id").alias("_g"), "_id", "vector")
-        seeds = kmeans.seed_pairs(pts.withColumn("_seed", F.lit(self.seed)))
-        start = {g: (c0, c1) for g, (c0, c1) in seeds.items() if c1 is not None}
-        final = kmeans.lloyd(pts, start, self.dim, self.max_steps, self.tol) if start else {}
-        spark = labelled.sparkSession
-        return kmeans.centres_frame(spark, final).withColumnRenamed("_g", "node_id")
+        grid = SumGrid.of(pts)
+        final = kmeans.lloyd(pts, kmeans.seed_pairs(pts, [self.seed]), self.dim, grid, self.max_steps, self.tol)
+        return kmeans.centres_frame(labelled.sparkSession, {g: runs[0] for g, runs in final.items()}).withColumnRenamed("_g", "node_id")
 
     def route(self) -> Column:
         return kmeans.routed_side("vector", self.dim)
@@ -416,16 +429,6 @@ def hierarchical_split(points: DataFrame, splitter: Splitter, levels: int, id_co
     return labelled.select(*keep, "node_id", "depth")
 
 
-def cluster_members(labelled: DataFrame, node_id: int, leaf_col: str = "node_id") -> DataFrame:
-    """The rows of one cluster of a labelled frame."""
-    return labelled.filter(F.col(leaf_col) == node_id)
-
-
-def largest_leaf(nodes: DataFrame) -> DataFrame:
-    """The leaf with the most rows of a node table; a tie goes to the highest node id."""
-    return nodes.filter("is_leaf").orderBy(F.desc("size"), F.desc("node_id")).limit(1)
-
-
 def heap_node_table(labelled: DataFrame, dim: int, leaf_col: str = "node_id", depth_col: str = "depth") -> DataFrame:
     """Node table of a tree numbered like a heap (children of ``k`` are ``2k+1``
     and ``2k+2``), from the leaf and depth of every point alone.
@@ -437,11 +440,11 @@ def heap_node_table(labelled: DataFrame, dim: int, leaf_col: str = "node_id", de
     """
     path = F.expr(f"transform(sequence(0, {depth_col}), j -> shiftright({leaf_col} + 1, {depth_col} - j) - 1)")
     on_path = labelled.select("vector", F.col(leaf_col).alias("_leaf"), F.explode(path).alias("node_id"))
-    v = F.col("vector")
+    grid = SumGrid.of(labelled)
     nodes = on_path.groupBy("node_id").agg(
         F.count(F.lit(1)).alias("size"),
         F.max(F.col("node_id") == F.col("_leaf")).alias("is_leaf"),
-        *[s.alias(f"_s{i}") for i, s in enumerate(element_sums(v, dim, exact=True))],
+        *[grid.sum(f"vector[{i}]").alias(f"_s{i}") for i in range(dim)],
     )
     depth = F.floor(F.log2(F.col("node_id") + 1)).cast("int")
     centre = F.array(*[(F.col(f"_s{i}") / F.col("size")).cast("double") for i in range(dim)])

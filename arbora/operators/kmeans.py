@@ -2,168 +2,128 @@
 
 Every routine works on a points frame with columns ``_g`` (group key, long),
 ``_id`` (row id used for seeded draws) and ``vector`` (``array<double>`` of a
-known length). All groups advance together: one aggregation job per step,
-whatever the number of groups. Only centres and counts (two rows per group)
-travel to the driver; the per-step centre table is broadcast, its size bounded
-by the number of groups.
+known length). All groups, and all restarts of a group, advance together: one
+aggregation per step that reads each point once. Only centres and counts (one row
+per group) travel to the driver; the centre table of a step holds the groups still
+moving.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
 
-from arbora.functions.vectors import exact_element_sums_expr, exact_sum, nearer_second_expr, sq_dist_py, squared_distance_sql
+from arbora.functions.vectors import SumGrid, nearer_second_expr, sq_dist_py, squared_distance_sql
 
-CENTRES_SCHEMA = StructType(
-    [
-        StructField("_g", LongType(), False),
-        StructField("_c0", ArrayType(DoubleType()), False),
-        StructField("_c1", ArrayType(DoubleType()), False),
-    ]
-)
+#: Two centres.
+Pair = tuple[list[float], list[float]]
 
 
 @dataclass
 class SideStats:
     n: int
-    sse: float
     mean: list[float] | None
+    sse: float | None = None
 
 
-def seed_pairs(points: DataFrame, seed_col: str = "_seed") -> dict[int, tuple[list[float], list[float] | None]]:
-    """Two distinct vectors per group, drawn without replacement.
+def _arrays_frame(spark: SparkSession, rows: dict[int, list[list[float]]], names: Sequence[str]) -> DataFrame:
+    """One row per group: ``_g`` and named arrays of doubles."""
+    columns = [pa.array([r[k] for r in rows.values()], pa.list_(pa.float64())) for k in range(len(names))]
+    return spark.createDataFrame(pa.table([pa.array(rows, pa.int64()), *columns], ["_g", *names]))
 
-    Each row gets the key ``hash(seed, id)``; the first centre is the row with
+
+def centres_frame(spark: SparkSession, centres: dict[int, Pair]) -> DataFrame:
+    return _arrays_frame(spark, {g: list(pair) for g, pair in centres.items()}, ["_c0", "_c1"])
+
+
+def seed_pairs(points: DataFrame, seeds: Sequence[int]) -> dict[int, list[Pair]]:
+    """Per group and seed, two distinct vectors drawn without replacement.
+
+    Each row has the key ``hash(seed, id)``; the first centre is the row with
     the smallest key, the second the smallest-key row whose vector differs. The
-    draw depends only on seeds and ids, not on partitioning. The second centre is
-    None when a group holds fewer than two distinct vectors.
+    draw depends only on seeds and ids, not on partitioning. Groups with fewer than
+    two distinct vectors are left out.
     """
-    keyed = points.withColumn("_h", F.struct(F.xxhash64(F.col(seed_col), F.col("_id")), F.col("_id")))
-    firsts = keyed.groupBy("_g").agg(F.min_by("vector", "_h").alias("_c0"))
-    seconds = (
-        keyed.join(F.broadcast(firsts), "_g")
-        .filter(F.col("vector") != F.col("_c0"))
-        .groupBy("_g")
-        .agg(F.min_by("vector", "_h").alias("_c1"))
-    )
-    with step_settings(points.sparkSession):
-        rows = firsts.join(seconds, "_g", "left").collect()
-    return {r["_g"]: (list(r["_c0"]), list(r["_c1"]) if r["_c1"] is not None else None) for r in rows}
-
-
-def centres_frame(spark: SparkSession, centres: dict[int, tuple[list[float], list[float]]]) -> DataFrame:
-    data = [(int(g), [float(x) for x in c0], [float(x) for x in c1]) for g, (c0, c1) in centres.items()]
-    return spark.createDataFrame(data, CENTRES_SCHEMA)
-
-
-def side_stats(
-    points: DataFrame, centres: dict[int, tuple[list[float], list[float]]], dim: int
-) -> dict[int, dict[int, SideStats]]:
-    """Assign every point of each group to its nearer centre; count, SSE and mean per side.
-
-    Sums are exact (decimal), so centres, and with them every later assignment
-    and split, do not depend on partitioning or on the order of partial sums.
+    draw = "min_by(vector, struct(xxhash64({}L, _id), _id))"
+    firsts = {r[0]: [list(x) for x in r[1:]] for r in points.groupBy("_g").agg(*[F.expr(draw.format(s)) for s in seeds]).collect()}
+    if not firsts:
+        return {}
+    names = [f"_first{k}" for k in range(len(seeds))]
+    others = [F.expr(f"{draw.format(s)} FILTER (WHERE vector != {name})") for s, name in zip(seeds, names)]
+    rows = points.join(F.broadcast(_arrays_frame(points.sparkSession, firsts, names)), "_g").groupBy("_g").agg(*others).collect()
+    return {r[0]: [(a, list(b)) for a, b in zip(firsts[r[0]], r[1:])] for r in rows if r[1] is not None}
+
+
+def side_stats(points: DataFrame, runs: dict[int, list[Pair]], dim: int, grid: SumGrid, errors: bool = False) -> dict[int, list[tuple[SideStats, SideStats]]]:
+    """Assign every point to the nearer centre of each run of its group; count and mean per side.
+
+    ``errors`` adds the sum of squared distances to the centres. Sums are exact on
+    ``grid``, so centres, and with them every later assignment, do not depend on
+    partitioning; the second side is the group's total less the first.
     """
-    if not centres:
+    if not runs:
         return {}
-    table = F.broadcast(centres_frame(points.sparkSession, centres))
-    distances = points.join(table, "_g").select(
-        "_g",
-        "vector",
-        F.expr(squared_distance_sql("vector", "_c0", dim)).alias("_d0"),
-        F.expr(squared_distance_sql("vector", "_c1", dim)).alias("_d1"),
-    )
-    assigned = distances.select(
-        "_g", "vector", F.when(F.col("_d0") < F.col("_d1"), F.lit(0)).otherwise(F.lit(1)).alias("_side"), F.least("_d0", "_d1").alias("_d")
-    )
-    with step_settings(points.sparkSession):
-        rows = (
-            assigned.groupBy("_g", "_side")
-            .agg(
-                F.count(F.lit(1)).alias("_n"),
-                exact_sum(F.col("_d")).alias("_sse"),
-                *[s.alias(f"_s{i}") for i, s in enumerate(exact_element_sums_expr("vector", dim))],
-            )
-            .collect()
-        )
-    out: dict[int, dict[int, SideStats]] = {g: {0: SideStats(0, 0.0, None), 1: SideStats(0, 0.0, None)} for g in centres}
-    for r in rows:
-        n = int(r["_n"])
-        out[r["_g"]][r["_side"]] = SideStats(n, float(r["_sse"]), [float(r[f"_s{i}"]) / n for i in range(dim)])
+    n_runs = len(next(iter(runs.values())))
+    names = [f"_c{k}_{side}" for k in range(n_runs) for side in (0, 1)]
+    table = _arrays_frame(points.sparkSession, {g: [c for pair in pairs for c in pair] for g, pairs in runs.items()}, names)
+    values = [part for i in range(dim) for part in grid.parts(f"vector[{i}]")]
+    sides, found = [], []
+    for k in range(n_runs):
+        d0, d1 = (squared_distance_sql("vector", f"_c{k}_{side}", dim) for side in (0, 1))
+        sides.append(f"({d0}) < ({d1}) AS _first{k}")
+        if errors:
+            found.append(f"least({d0}, {d1}) AS _d{k}")
+    placed = points.join(F.broadcast(table), "_g").selectExpr("_g", *[f"{v} AS _v{i}" for i, v in enumerate(values)], *sides, *found)
+    sums = ["count(1)", *[f"sum(_v{i})" for i in range(len(values))]]
+    for k in range(n_runs):
+        sums += [f"count_if(_first{k})", *[f"sum(if(_first{k}, _v{i}, 0D))" for i in range(len(values))]]
+    if errors:
+        for k in range(n_runs):
+            for part in grid.squared(dim).parts(f"_d{k}"):
+                sums += [f"sum({part})", f"sum(if(_first{k}, {part}, 0D))"]
+    width, out = 1 + len(values), {}
+    for group, *row in placed.groupBy("_g").agg(*[F.expr(s) for s in sums]).collect():
+        total, out[group] = row[:width], []
+        for k in range(n_runs):
+            first = row[width * (k + 1) : width * (k + 2)]
+            pair = tuple(_side(s) for s in (first, [a - b for a, b in zip(total, first)]))
+            if errors:
+                high, high0, low, low0 = row[width * (n_runs + 1) + 4 * k :][:4]
+                pair[0].sse, pair[1].sse = high0 + low0, (high - high0) + (low - low0)
+            out[group].append(pair)
     return out
 
 
-@contextmanager
-def step_settings(spark: SparkSession) -> Iterator[None]:
-    """Session settings for the Lloyd steps, restored afterwards.
+def _side(sums: list[float]) -> SideStats:
+    n = int(sums[0])
+    return SideStats(n, [(a + b) / n for a, b in zip(sums[1::2], sums[2::2])] if n else None)
 
-    A step's shuffle carries only partial sums, at most two rows per group and
-    task, so one reduce partition is right at any data size and adaptive
-    re-planning has nothing to adapt; turning both off removes most of a step's
-    fixed cost. Other queries running in the same session at the same moment
-    would see these settings too.
-    """
-    keys = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "1"}
-    saved = {k: spark.conf.get(k) for k in keys}
-    try:
-        for k, v in keys.items():
-            spark.conf.set(k, v)
-        yield
-    finally:
-        for k, v in saved.items():
-            spark.conf.set(k, v)
-
-
-def lloyd(
-    points: DataFrame,
-    centres: dict[int, tuple[list[float], list[float]]],
-    dim: int,
-    max_steps: int,
-    tol: float | None = None,
-) -> dict[int, tuple[list[float], list[float]]]:
-    """Run assignment and mean-update steps for all groups together.
-
-    A group stops once the summed squared movement of its two centres is at most
+
+def lloyd(points: DataFrame, runs: dict[int, list[Pair]], dim: int, grid: SumGrid, max_steps: int, tol: float | None = None) -> dict[int, list[Pair]]:
+    """Run assignment and mean-update steps for all runs of all groups together.
+
+    A run stops once the summed squared movement of its two centres is at most
     ``tol`` (when given) or after ``max_steps`` steps; an empty side keeps its
-    centre. Converged groups leave the broadcast centre table, so later steps
+    centre. Groups whose runs have all stopped leave the centre table, so later steps
     skip their points in the join.
     """
-    with step_settings(points.sparkSession):
-        return _lloyd(points, centres, dim, max_steps, tol)
-
-
-def _lloyd(
-    points: DataFrame,
-    centres: dict[int, tuple[list[float], list[float]]],
-    dim: int,
-    max_steps: int,
-    tol: float | None,
-) -> dict[int, tuple[list[float], list[float]]]:
-    active = {g: (list(c0), list(c1)) for g, (c0, c1) in centres.items()}
-    done: dict[int, tuple[list[float], list[float]]] = {}
+    centres = {g: list(pairs) for g, pairs in runs.items()}
+    moving = {(g, k) for g, pairs in runs.items() for k in range(len(pairs))}
     for _ in range(max_steps):
-        if not active:
+        if not moving:
             break
-        stats = side_stats(points, active, dim)
-        nxt = {}
-        for g, (c0, c1) in active.items():
-            s = stats[g]
-            n0 = s[0].mean if s[0].n else c0
-            n1 = s[1].mean if s[1].n else c1
-            moved = sq_dist_py(c0, n0) + sq_dist_py(c1, n1)
-            if tol is not None and moved <= tol:
-                done[g] = (n0, n1)
-            else:
-                nxt[g] = (n0, n1)
-        active = nxt
-    done.update(active)
-    return done
+        stats = side_stats(points, {g: centres[g] for g in sorted({g for g, _ in moving})}, dim, grid)
+        for g, k in sorted(moving):
+            old = centres[g][k]
+            new = tuple(side.mean if side.n else c for side, c in zip(stats[g][k], old))
+            centres[g][k] = new
+            if tol is not None and sq_dist_py(old[0], new[0]) + sq_dist_py(old[1], new[1]) <= tol:
+                moving.discard((g, k))
+    return centres
 
 
 def routed_side(vector_col: str, dim: int) -> F.Column:

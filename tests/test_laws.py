@@ -67,6 +67,8 @@ def test_largest_first_tree_is_consistent(spark, small):
         assert split.node_id == best
         alive -= {best}
         alive |= {2 * s - 1, 2 * s}
+        sides = {r["line_no"]: k for k, child in enumerate((split.child0, split.child1)) for r in tree.members(child).collect()}
+        _nearer_own_side(sides, (split.c0, split.c1), vecs)
 
 
 def test_level_wise_and_hierarchical_cover_every_row(spark, small):

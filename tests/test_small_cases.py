@@ -207,14 +207,27 @@ def test_quadrants_and_box_edges(spark):
     assert q == {1: "NE", 2: "NW", 3: "SE"}
 
 
-def test_step_settings_are_restored(spark):
-    from arbora.operators.kmeans import step_settings
-
-    before = (spark.conf.get("spark.sql.adaptive.enabled"), spark.conf.get("spark.sql.shuffle.partitions"))
-    try:
-        with step_settings(spark):
-            assert spark.conf.get("spark.sql.shuffle.partitions") == "1"
-            raise RuntimeError("stop inside a step")
-    except RuntimeError:
-        pass
-    assert (spark.conf.get("spark.sql.adaptive.enabled"), spark.conf.get("spark.sql.shuffle.partitions")) == before
+@pytest.mark.parametrize("scale", [1e-7, 1.0, 1e14])
+def test_two_means_of_very_small_and_large_values(spark, scale):
+    points = spark.createDataFrame([(k, [scale * x, -scale]) for k, x in enumerate((1.0, 2.0, 11.0, 12.0))], "line_no long, vector array<double>")
+    before = {k: spark.conf.get(k) for k in ("spark.sql.adaptive.enabled", "spark.sql.shuffle.partitions")}
+    sides = cl.two_means(points, 2, tol=0.0).collect()
+    assert sorted(r["center"][0] / scale for r in sides) == pytest.approx([1.5, 11.5])
+    assert [r["sse"] / scale**2 for r in sides] == pytest.approx([0.5, 0.5])
+    assert {k: spark.conf.get(k) for k in before} == before
+
+
+def test_members_and_error_curve_of_a_tree(spark):
+    values = [1.0, 2.0, 11.0, 12.0, 12.0, 50.0]
+    points = spark.createDataFrame([(k, [x]) for k, x in enumerate(values)], "line_no long, vector array<double>")
+    tree = cl.bisect_largest_first(points, 1, n_leaves=3)
+    assert tree.members(0).count() == 6 and tree.members(99).count() == 0
+    assert {n: tree.members(n).count() for n in tree.nodes} == {n.node_id: n.size for n in tree.nodes.values()}
+    largest = tree.members().select("node_id").distinct().collect()
+    assert len(largest) == 1 and tree.nodes[largest[0][0]].size == max(n.size for n in tree.nodes.values() if n.is_leaf)
+    curve = tree.error_curve()
+    leaves = [[r["vector"][0] for r in tree.members(n.node_id).collect()] for n in tree.nodes.values() if n.is_leaf]
+    spread = lambda xs: sum((x - sum(xs) / len(xs)) ** 2 for x in xs)
+    assert [k for k, *_ in curve] == [1, 2, 3]
+    assert curve[0][1:] == (pytest.approx(spread(values)), 0.0, 6)
+    assert curve[-1][1] == pytest.approx(sum(map(spread, leaves))) and curve[-1][3] == max(map(len, leaves))
