@@ -92,6 +92,19 @@ def length_sum(outer: DataFrame, inner: DataFrame, outer_cols: list[str], outer_
     return outer.join(F.broadcast(stats), how="cross").select(*outer_cols, total.cast("long").alias("total"))
 
 
+def aggregate_pairs(outer: DataFrame, inner: DataFrame, key: list[str], value: Column, condition: Column, reductions: dict[str, Column]) -> DataFrame:
+    """Reduce ``value`` over the inner rows that meet ``condition``, for each outer row.
+
+    ``value`` and ``condition`` may mix columns of both sides, whose names must differ;
+    ``reductions`` are named aggregates of the column ``value``. ``key`` tells outer rows
+    apart. An outer row without such inner rows stays and reduces a single null. Pairs are
+    reduced in the task that forms them, so only one row per outer row is shuffled.
+    """
+    pairs = outer.join(inner.withColumn("_met", F.lit(True)), condition, "left")
+    values = pairs.select(*key, F.when(F.col("_met"), value).alias("value"))
+    return values.groupBy(*key).agg(*[r.alias(name) for name, r in reductions.items()])
+
+
 def flat_product(outer: DataFrame, inner: DataFrame, order: list[str]) -> DataFrame:
     """Every (outer row, inner row) pair as one flat row, for results that are the product.
 

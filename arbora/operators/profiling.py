@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from arbora.functions import calendar as cal
@@ -144,6 +144,42 @@ def profile_vector(rates: DataFrame, n_weeks: int = len(DEFAULT_WEEKS), keys: Se
     return part.groupBy(*keys).agg(F.array(*cells).alias("vector"))
 
 
+def commuting_matrix(regional: DataFrame) -> DataFrame:
+    """Users by the region they spend nights in and the region of their weekday daytime.
+
+    Each is the region with most of a user's records of that kind, the lowest on a tie;
+    users without records of both kinds are left out.
+    """
+    day = (F.col("time_slot") == 1) & ~cal.is_weekend(F.col("ts"))
+    counts = regional.groupBy("user_id", "region").agg(F.count_if(F.col("time_slot") == 0).alias("night"), F.count_if(day).alias("day"))
+    most = "max_by(region, struct({0}, -region)) FILTER (WHERE {0} > 0)"
+    users = counts.groupBy("user_id").agg(F.expr(most.format("night")).alias("home_region"), F.expr(most.format("day")).alias("day_region"))
+    return users.dropna().groupBy("home_region", "day_region").agg(F.count("*").alias("n_users"))
+
+
+def region_moves(regional: DataFrame) -> DataFrame:
+    """Moves between regions from one record of a user to the next, by time.
+
+    Neighbours are found within each user's hours first, then between the last record
+    of an hour and the first of the user's next one, so that a user with a large part of
+    all records is spread over many tasks.
+    """
+    order = ["ts", "source_file", "line_no"]
+    records = regional.select("user_id", F.date_trunc("hour", "ts").alias("hour"), "region", *order)
+    within = Window.partitionBy("user_id", "hour").orderBy(*order)
+    near = records.select("user_id", F.lag("region").over(within).alias("from_region"), F.lag("ts").over(within).alias("left"), "region", "ts")
+    record, place = F.struct("region", "ts"), F.struct(*order)
+    ends = records.groupBy("user_id", "hour").agg(F.min_by(record, place).alias("first"), F.max_by(record, place).alias("last"))
+    before = F.lag("last").over(Window.partitionBy("user_id").orderBy("hour"))
+    across = ends.withColumn("before", before).select("user_id", "before.region", "before.ts", "first.region", "first.ts").toDF(*near.columns)
+    moves = near.union(across).where("from_region != region")
+    gap = F.expr("CAST(CAST(ts - left AS INTERVAL SECOND) AS BIGINT)")
+    users = moves.groupBy("from_region", F.col("region").alias("to_region"), "user_id").agg(F.count("*").alias("n"), F.sum(gap).alias("gap"))
+    return users.groupBy("from_region", "to_region").agg(
+        F.sum("n").alias("n_moves"), F.count("*").alias("n_users"), (F.sum("gap") / F.sum("n")).alias("mean_gap_s")
+    )
+
+
 def profile_preview(profile: DataFrame, n: int = 10) -> DataFrame:
     """The first ``n`` profile rows in key order (a top-k, not a full sort)."""
     return profile.orderBy(*PROFILE_KEY).limit(n)

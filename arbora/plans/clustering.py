@@ -91,6 +91,18 @@ def cluster_tree(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/nodes")
 
 
+def cluster_members(spark: SparkSession, tables_dir: str, node_id: int | None = None) -> DataFrame:
+    """Vectors of one node of the largest-first clustering, by default its largest leaf."""
+    tree = cl.bisect_largest_first(_vectors(spark, tables_dir), DIM)
+    return tree.members(node_id).select("line_no", "node_id", "vector")
+
+
+def cluster_count_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Remaining error for each number of clusters, to help choose one."""
+    curve = cl.bisect_largest_first(_vectors(spark, tables_dir), DIM).error_curve()
+    return spark.createDataFrame(curve, "k int, sse double, explained double, largest long")
+
+
 def _report_leaves(labelled: DataFrame, expected: int | None = None) -> dict[int, int]:
     sizes = {r["node_id"]: r["size"] for r in cl.leaf_sizes(labelled).collect()}
     log.info("leaf sizes: %s", sizes)
@@ -126,6 +138,13 @@ def hierarchical_kmeans(spark: SparkSession, tables_dir: str, maxdepth: int = 3)
     return labelled.select("line_no", F.col("node_id").alias("leaf_id"))
 
 
+def hierarchical_kmeans_tree(spark: SparkSession, tables_dir: str, maxdepth: int = 3) -> DataFrame:
+    """Node table of the clustering that ``hierarchical_kmeans`` makes."""
+    splitter = cl.TwoMeansSplitter(DIM, max_steps=3, tol=None, seed=0)
+    labelled = cl.hierarchical_split(_vectors(spark, tables_dir), splitter, max(1, maxdepth), keep=("line_no", "vector"))
+    return cl.heap_node_table(labelled, DIM)
+
+
 def hierarchical_split(spark: SparkSession, tables_dir: str, levels: int = 4) -> DataFrame:
     """Recursive partition with a data-fitted rule: cut each node's widest
     dimension at its median (a k-d tree of the vectors)."""

@@ -128,6 +128,14 @@ def nested_reduce(spark: SparkSession, tables_dir: str) -> DataFrame:
     return nested.length_sum(outer, inner, ["file", "line_no"], "line", "line")
 
 
+def nested_aggregate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Joint lengths of every text line with the short lines that make it longer than three characters."""
+    inner = read_table(spark, tables_dir, "short_lines").select(F.col("line").alias("inner_line"))
+    length = (F.length("line") + F.length("inner_line")).cast("long")
+    reductions = {"n": F.count("value"), "total": F.sum("value"), "smallest": F.min("value"), "largest": F.max("value")}
+    return nested.aggregate_pairs(_text(spark, tables_dir), inner, ["file", "line_no"], length, length > 3, reductions)
+
+
 # ---------------------------------------------------------------------------
 # SQL statements of the same results.
 
@@ -175,5 +183,8 @@ NESTED_FIRST_MATCH_SQL = """WITH o AS (SELECT line_no, line FROM short_lines WHE
 i AS (SELECT line_no, line FROM short_lines WHERE file = 'release')
 SELECT o.line_no, arg_min(o.line || i.line, i.line_no) FILTER (WHERE length(o.line || i.line) > 3) AS first_match
 FROM o CROSS JOIN i GROUP BY o.line_no"""
+NESTED_AGGREGATE_SQL = """SELECT t.file, t.line_no, count(s.line)::BIGINT AS n, sum(length(t.line) + length(s.line))::BIGINT AS total,
+       min(length(t.line) + length(s.line))::BIGINT AS smallest, max(length(t.line) + length(s.line))::BIGINT AS largest
+FROM text_lines t LEFT JOIN short_lines s ON length(t.line || s.line) > 3 GROUP BY t.file, t.line_no"""
 NESTED_REDUCE_SQL = """WITH s AS (SELECT count(*) AS n, sum(length(line)) AS len FROM short_lines)
 SELECT t.file, t.line_no, (s.n * length(t.line) + s.len)::BIGINT AS total FROM text_lines t CROSS JOIN s"""

@@ -171,6 +171,14 @@ def profile_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     return prof.profile_preview(activity_profile(spark, tables_dir))
 
 
+def commuting_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return prof.commuting_matrix(_regional(spark, tables_dir))
+
+
+def region_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return prof.region_moves(_regional(spark, tables_dir))
+
+
 def distinct_users_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     return prof.distinct_users_by_week(_regional(spark, tables_dir))
 
@@ -233,6 +241,23 @@ FROM records WHERE start_cell NOT IN (SELECT cell FROM cells) GROUP BY start_cel
 
 LOOKUP_REGION_SQL = f"WITH {CALL_RECORDS_CTE} SELECT * FROM regional"
 
+COMMUTING_MATRIX_SQL = f"""WITH {CALL_RECORDS_CTE}, counts AS (
+    SELECT user_id, region, count(*) FILTER (WHERE time_slot = 0) AS night,
+           count(*) FILTER (WHERE time_slot = 1 AND isodow(ts) < 6) AS day
+    FROM regional GROUP BY ALL),
+homes AS (SELECT user_id, region FROM counts WHERE night > 0
+          QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY night DESC, region) = 1),
+days AS (SELECT user_id, region FROM counts WHERE day > 0
+         QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY day DESC, region) = 1)
+SELECT h.region AS home_region, d.region AS day_region, count(*)::BIGINT AS n_users
+FROM homes h JOIN days d USING (user_id) GROUP BY ALL"""
+
+REGION_MOVES_SQL = f"""WITH {CALL_RECORDS_CTE}, steps AS (
+    SELECT user_id, region AS to_region, lag(region) OVER w AS from_region, epoch(ts) - epoch(lag(ts) OVER w) AS gap
+    FROM regional WINDOW w AS (PARTITION BY user_id ORDER BY ts, source_file, line_no))
+SELECT from_region, to_region, count(*)::BIGINT AS n_moves, count(DISTINCT user_id)::BIGINT AS n_users, avg(gap) AS mean_gap_s
+FROM steps WHERE from_region != to_region GROUP BY ALL"""
+
 CALENDAR_FEATURES_SQL = f"""WITH {CALL_RECORDS_CTE}
 SELECT source_file, line_no, user_id, ts, CAST(isodow(ts) AS INTEGER) AS iso_weekday,
        CAST(week(ts) AS INTEGER) AS iso_week, CAST(year(ts) AS INTEGER) AS year,

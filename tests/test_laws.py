@@ -246,6 +246,14 @@ def test_level_wise_tree_is_consistent(spark, small):
     assert Counter(r["leaf_id"] for r in labels) == {k: n["size"] for k, n in nodes.items() if n["is_leaf"]}
 
 
+def test_hierarchical_tree_matches_its_leaves(spark, small):
+    nodes = {r["node_id"]: r for r in clustering.hierarchical_kmeans_tree(spark, small).collect()}
+    sizes = Counter(r["leaf_id"] for r in clustering.hierarchical_kmeans(spark, small).collect())
+    assert sizes == {k: n["size"] for k, n in nodes.items() if n["is_leaf"]}
+    assert max(n["depth"] for n in nodes.values()) <= 3
+    assert nodes[0]["center"] == pytest.approx(clustering.vector_centroid(spark, small).first()["center"])
+
+
 def test_pair_count_pairs_bag_counts_not_rows(spark, small):
     """The ordered pairs are formed from one count per bag: every input to the
     pairing join is an aggregate, never a scan of the bag rows."""

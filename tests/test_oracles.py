@@ -16,6 +16,8 @@ CASES = [
     (profiling.known_cell_records, profiling.KNOWN_CELL_RECORDS_SQL),
     (profiling.unknown_cells, profiling.UNKNOWN_CELLS_SQL),
     (profiling.lookup_region, profiling.LOOKUP_REGION_SQL),
+    (profiling.commuting_matrix, profiling.COMMUTING_MATRIX_SQL),
+    (profiling.region_moves, profiling.REGION_MOVES_SQL),
     (profiling.calendar_features, profiling.CALENDAR_FEATURES_SQL),
     (profiling.week_window_slots, profiling.WEEK_WINDOW_SLOTS_SQL),
     (profiling.user_profiling, profiling.USER_PROFILING_SQL),
@@ -43,6 +45,7 @@ CASES = [
     (dataflow.cross_product_count, dataflow.CROSS_PRODUCT_COUNT_SQL),
     (dataflow.generate_sequence, dataflow.GENERATE_ONES_SQL),
     (dataflow.generate_sequence_positions, dataflow.GENERATE_SEQUENCE_SQL),
+    (dataflow.nested_aggregate, dataflow.NESTED_AGGREGATE_SQL),
     (dataflow.cross_product, dataflow.CROSS_PRODUCT_SQL),
     (dataflow.nested_map, dataflow.NESTED_MAP_SQL),
     (dataflow.nested_map_deep, dataflow.NESTED_MAP_DEEP_SQL),
