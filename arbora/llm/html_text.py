@@ -170,6 +170,10 @@ def main_text(page: str | None, template: frozenset[int] | set[int] = frozenset(
     return "\n\n".join(filter(None, (" ".join(html.unescape("".join(x)).split()) for x in blocks)))
 
 
+#: Parts that each host's pages are dealt to.
+HOST_SHARES = 32
+
+
 def host(url: Column | str) -> Column:
     """Lower-case host of a URL; empty where there is none."""
     return F.lower(F.regexp_extract(F.coalesce(url if isinstance(url, Column) else F.col(url), F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1))
@@ -210,9 +214,12 @@ def extract_text(pages: DataFrame, column: str = "text") -> DataFrame:
         for texts, templates in batches:
             yield pa.array([main_text(t, set(x or ())) for t, x in zip(texts.to_pylist(), templates.to_pylist())], pa.string())
 
-    templates = site_templates(pages).withColumnsRenamed({"host": "_host", "template": "_template"})
-    joined = pages.withColumn("_host", host("url")).join(templates, "_host", "left")
-    return joined.withColumn(column, text("html", "_template")).drop("_host", "_template")
+    # Each host's list goes to several tasks, so that one large host does not fill a single one.
+    share = F.explode(F.sequence(F.lit(0), F.lit(HOST_SHARES - 1))).alias("_share")
+    templates = site_templates(pages).select(F.col("host").alias("_host"), F.col("template").alias("_template"), share)
+    keyed = pages.withColumns({"_host": host("url"), "_share": F.pmod(F.xxhash64("url", "html"), F.lit(HOST_SHARES)).cast("int")})
+    joined = keyed.join(templates, ["_host", "_share"], "left")
+    return joined.withColumn(column, text("html", "_template")).drop("_host", "_share", "_template")
 
 
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
