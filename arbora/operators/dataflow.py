@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from arbora.functions.text import space_tokens
-from arbora.session import bounded_broadcast, reliable_checkpoint
+from arbora.session import reliable_checkpoint
 
 DEFAULT_DIVISOR = 33
 
@@ -74,7 +74,7 @@ def cross_product_count(bags: DataFrame) -> DataFrame:
     per bag, are paired.
     """
     sizes = bags.groupBy("dataset_id").agg(F.count(F.lit(1)).alias("n"))
-    right = bounded_broadcast(sizes.select(F.col("dataset_id").alias("right_dataset"), F.col("n").alias("n_right")))
+    right = sizes.select(F.col("dataset_id").alias("right_dataset"), F.col("n").alias("n_right"))
     left = sizes.select(F.col("dataset_id").alias("left_dataset"), F.col("n").alias("n_left"))
     return left.join(right, how="cross").select(
         "left_dataset", "right_dataset", (F.col("n_left") * F.col("n_right")).alias("n_pairs")
@@ -120,6 +120,6 @@ def group_positions(df: DataFrame, group: str, order: str, out: str = "position"
     blocks = indexed.groupBy("_task", group).agg(F.count(F.lit(1)).alias("_cnt"), F.min("_idx").alias("_first"))
     before = Window.partitionBy(group).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
     offsets = blocks.select("_task", group, "_first", F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_off"))
-    joined = indexed.join(bounded_broadcast(offsets), ["_task", group])
+    joined = indexed.join(offsets, ["_task", group])
     rank = F.col("_off") + F.col("_idx") - F.col("_first")
     return joined.withColumn(out, rank).drop("_task", "_idx", "_first", "_off")

@@ -1,11 +1,10 @@
 """Nested queries: for each outer row, a map, filter or reduce over a whole inner
 dataset.
 
-The inner side of these queries is a small table. After a size check it is
-folded into one row holding an ordered array, which every outer row reads
-through higher-order array functions: the outer side streams through without a
-shuffle, and no pair rows exist before the result. Beyond the bound the
-operators fall back to a join followed by a grouped aggregation.
+Where each result row holds values of all inner rows, the inner side is folded into one
+row with an ordered array, which every outer row reads through higher-order array
+functions: the outer side streams through without a shuffle, and no pair rows exist
+before the result. The inner side must therefore fit in a row, as the results must.
 """
 
 from __future__ import annotations
@@ -15,18 +14,11 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from arbora.session import reliable_checkpoint
-
-MAX_INNER_ROWS = 200_000
 MIN_LENGTH = 3
 
 Combine = Callable[[Column, Column], Column]
 
 
-def _fits(inner: DataFrame, max_rows: int) -> bool:
-    return inner.limit(max_rows + 1).count() <= max_rows
-
-
 def nested_map(
     outer: DataFrame,
     inner: DataFrame,
@@ -37,7 +29,6 @@ def nested_map(
     combine: Combine,
     keep: Callable[[Column], Column] | None = None,
     out: str = "joined",
-    max_inner: int = MAX_INNER_ROWS,
 ) -> DataFrame:
     """For each outer row, the array of ``combine(outer_value, inner_value)`` over all
     inner rows in ascending ``inner_order``, optionally filtered by ``keep``.
@@ -45,26 +36,13 @@ def nested_map(
     Equal outer rows stay separate rows; an outer row with no kept value gets an
     empty array, never null.
     """
-    if _fits(inner, max_inner):
-        packed = inner.agg(
-            F.sort_array(F.collect_list(F.struct(F.col(inner_order).alias("o"), F.col(inner_value).alias("v")))).alias("_inner")
-        )
-        mapped = F.transform(F.col("_inner"), lambda x: combine(F.col(outer_value), x["v"]))
-        if keep is not None:
-            mapped = F.filter(mapped, keep)
-        return outer.join(F.broadcast(packed), how="cross").select(*outer_cols, mapped.alias(out))
-    # Large inner side: form the pairs by a join and gather each outer row's values.
-    key = "_outer_id"
-    tagged = reliable_checkpoint(outer.withColumn(key, F.monotonically_increasing_id()))
-    renamed = inner.select(F.col(inner_order).alias("_io"), F.col(inner_value).alias("_iv"))
-    value = combine(F.col(outer_value), F.col("_iv"))
-    pairs = tagged.join(renamed, how="cross").select(key, F.struct(F.col("_io").alias("o"), value.alias("v")).alias("_p"))
+    packed = inner.agg(
+        F.sort_array(F.collect_list(F.struct(F.col(inner_order).alias("o"), F.col(inner_value).alias("v")))).alias("_inner")
+    )
+    mapped = F.transform(F.col("_inner"), lambda x: combine(F.col(outer_value), x["v"]))
     if keep is not None:
-        pairs = pairs.filter(keep(F.col("_p.v")))
-    gathered = pairs.groupBy(key).agg(F.sort_array(F.collect_list("_p")).alias("_ps"))
-    values = F.transform(F.col("_ps"), lambda p: p["v"])
-    empty = F.array().cast(inner.schema[inner_value].dataType.simpleString().join(["array<", ">"]))
-    return tagged.join(gathered, key, "left").select(*outer_cols, F.coalesce(values, empty).alias(out))
+        mapped = F.filter(mapped, keep)
+    return outer.join(packed, how="cross").select(*outer_cols, mapped.alias(out))
 
 
 def concat(o: Column, v: Column) -> Column:
@@ -103,18 +81,3 @@ def aggregate_pairs(outer: DataFrame, inner: DataFrame, key: list[str], value: C
     pairs = outer.join(inner.withColumn("_met", F.lit(True)), condition, "left")
     values = pairs.select(*key, F.when(F.col("_met"), value).alias("value"))
     return values.groupBy(*key).agg(*[r.alias(name) for name, r in reductions.items()])
-
-
-def flat_product(outer: DataFrame, inner: DataFrame, order: list[str]) -> DataFrame:
-    """Every (outer row, inner row) pair as one flat row, for results that are the product.
-
-    The size-checked inner side is folded into one sorted array and exploded next
-    to each outer row, so the outer side is never shuffled. Column names of the
-    two sides must differ.
-    """
-    if not _fits(inner, MAX_INNER_ROWS):
-        return outer.join(inner, how="cross")
-    inner_cols = [c for c in inner.columns]
-    packed = inner.agg(F.sort_array(F.collect_list(F.struct(*order, *[c for c in inner_cols if c not in order]))).alias("_inner"))
-    exploded = outer.join(F.broadcast(packed), how="cross").select(*outer.columns, F.explode("_inner").alias("_r"))
-    return exploded.select(*outer.columns, *[F.col(f"_r.{c}").alias(c) for c in inner_cols])

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from arbora.functions import calendar as cal
-from arbora.session import bounded_broadcast
 
 DEFAULT_WEEKS = (12, 13, 14, 15)
 PROFILE_KEY = ["user_id", "region", "week_slot", "is_weekend", "time_slot"]
@@ -25,13 +24,13 @@ TIME_SLOTS = 3
 
 def known_cell_records(records: DataFrame, cells: DataFrame) -> DataFrame:
     """Records whose start cell is in the lookup (exact, case-sensitive match; never an empty one)."""
-    keys = bounded_broadcast(cells.select("cell").where("cell != ''"))
+    keys = cells.select("cell").where("cell != ''")
     return records.join(keys, records["start_cell"] == keys["cell"], "left_semi")
 
 
 def unknown_cells(records: DataFrame, cells: DataFrame) -> DataFrame:
     """Start cells missing from the lookup, with record and distinct-user counts."""
-    keys = bounded_broadcast(cells.select("cell").where("cell != ''"))
+    keys = cells.select("cell").where("cell != ''")
     missing = records.join(keys, records["start_cell"] == keys["cell"], "left_anti")
     return missing.groupBy("start_cell").agg(
         F.count(F.lit(1)).alias("n_records"), F.count_distinct("user_id").alias("n_users")
@@ -40,7 +39,7 @@ def unknown_cells(records: DataFrame, cells: DataFrame) -> DataFrame:
 
 def lookup_region(records: DataFrame, cells: DataFrame) -> DataFrame:
     """Attach the region of the start cell; records with unknown cells drop out."""
-    lookup = bounded_broadcast(cells.where("cell != ''").select(F.col("cell").alias("start_cell"), "region"))
+    lookup = cells.where("cell != ''").select(F.col("cell").alias("start_cell"), "region")
     return records.join(lookup, "start_cell", "inner").select(*records.columns, "region")
 
 

@@ -3,14 +3,16 @@
 Cells are addressed by ``(level, ix, iy)``: at level L the box is cut into
 ``2^L x 2^L`` cells of side ``2^-L`` and a point lies in cell
 ``floor(x * 2^L)``, capped at ``2^L - 1`` so the upper box edges belong to the
-last cell. The tree is built in one aggregation over all levels, and queries
+last cell. The tree is summed from its deepest cells upwards, and queries
 walk it level by level as joins of a (point, cell) frontier with the next
 level's cells.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from arbora.session import reliable_checkpoint
@@ -48,32 +50,32 @@ def cell_index(coord: Column, level: Column) -> Column:
 def quadtree_cells(points: DataFrame, max_depth: int = DEFAULT_MAX_DEPTH) -> DataFrame:
     """Cells of the quadtree that subdivides until a cell holds one point.
 
-    Every point is counted in its cell at every level in one partially
-    aggregated pass; a cell is kept when it is the root or its parent holds more
-    than one point. ``cx, cy`` are geometric centres; ``mx, my`` (centre of
-    mass) are kept for the far-field walk.
+    Points are summed once in their cells of the deepest level, and those cells in all
+    cells above them. A cell is kept when it is the root or its parent holds more than
+    one point: each cell learns its parent's count in one window over the parent's
+    children. ``cx, cy`` are geometric centres; ``mx, my`` (centre of mass) are kept
+    for the far-field walk.
     """
-    level = F.explode(F.sequence(F.lit(0), F.lit(max_depth))).alias("level")
-    at = points.select("x", "y", "mass", level)
-    at = at.select("level", cell_index(F.col("x"), F.col("level")).alias("ix"), cell_index(F.col("y"), F.col("level")).alias("iy"), "x", "y", "mass")
-    all_cells = at.groupBy("level", "ix", "iy").agg(
+    bottom = F.lit(max_depth)
+    deepest = points.groupBy(cell_index(F.col("x"), bottom).alias("_bx"), cell_index(F.col("y"), bottom).alias("_by")).agg(
         F.count(F.lit(1)).alias("n"),
         F.sum("mass").alias("mass"),
         F.sum(F.col("mass") * F.col("x")).alias("_mx"),
         F.sum(F.col("mass") * F.col("y")).alias("_my"),
-        F.avg("x").alias("_ax"),
-        F.avg("y").alias("_ay"),
+        F.sum("x").alias("_sx"),
+        F.sum("y").alias("_sy"),
     )
-    parents = all_cells.filter(F.col("n") > 1).select(
-        (F.col("level") + 1).alias("level"), F.col("ix").alias("_pix"), F.col("iy").alias("_piy")
-    )
-    child = all_cells.withColumn("_pix", F.shiftright("ix", 1)).withColumn("_piy", F.shiftright("iy", 1))
-    kept = child.join(parents, ["level", "_pix", "_piy"], "left_semi").unionByName(child.filter(F.col("level") == 0))
+    sums = ["n", "mass", "_mx", "_my", "_sx", "_sy"]
+    at = deepest.select("*", F.explode(F.sequence(F.lit(0), bottom)).alias("level"))
+    above = lambda c: F.expr(f"shiftright({c}, {int(max_depth)} - level)")
+    all_cells = at.groupBy("level", above("_bx").alias("ix"), above("_by").alias("iy")).agg(*[F.sum(c).alias(c) for c in sums])
+    siblings = Window.partitionBy("level", F.shiftright("ix", 1), F.shiftright("iy", 1))
+    kept = all_cells.withColumn("_parent_n", F.sum("n").over(siblings)).where("level = 0 OR _parent_n > 1")
     side = F.lit(1.0) / F.pow(F.lit(2.0), F.col("level"))
     # Centre of mass; with zero total mass the plain mean of the positions.
     # A single point is its own centre (the weighted mean would carry rounding).
-    mx = F.when((F.col("n") > 1) & (F.col("mass") != 0), F.col("_mx") / F.col("mass")).otherwise(F.col("_ax"))
-    my = F.when((F.col("n") > 1) & (F.col("mass") != 0), F.col("_my") / F.col("mass")).otherwise(F.col("_ay"))
+    mx = F.when((F.col("n") > 1) & (F.col("mass") != 0), F.col("_mx") / F.col("mass")).otherwise(F.col("_sx") / F.col("n"))
+    my = F.when((F.col("n") > 1) & (F.col("mass") != 0), F.col("_my") / F.col("mass")).otherwise(F.col("_sy") / F.col("n"))
     return kept.select(
         F.col("level").cast("int"),
         "ix",
@@ -121,14 +123,12 @@ def far_field_sum(
     theta: float = DEFAULT_THETA,
     max_depth: int = DEFAULT_MAX_DEPTH,
     constant: float = FORCE_CONSTANT,
-    broadcast_cells: int = 2_000_000,
 ) -> DataFrame:
     """Barnes-Hut potential ``sum_j constant * m_i * m_j / d_ij`` for every point.
 
     The walk starts at the root for every point. At each level the frontier of
-    (point, cell) pairs is joined with the next level's cells, which are
-    broadcast when that level has at most ``broadcast_cells`` cells (counted
-    once for all levels) and shuffled otherwise. A child cell is taken whole
+    (point, cell) pairs is joined with the next level's cells. Points at one position
+    walk once, with their masses added. A child cell is taken whole
     when its side is below ``theta`` times its distance from the point and it
     does not hold the point; it then counts as its total mass at its centre of
     mass. Single-point leaves count exactly; multi-point leaves (only at
@@ -136,10 +136,10 @@ def far_field_sum(
     checkpointed; the per-level contributions are summed in one final job.
     Points coincident with the probe add nothing.
     """
-    pts = points.select("line_no", "id", "x", "y", "mass")
+    pts = reliable_checkpoint(points.groupBy("x", "y").agg(F.sum("mass").alias("mass")))
     cells = reliable_checkpoint(quadtree_cells(pts, max_depth))
-    level_sizes = {r["level"]: r["count"] for r in cells.groupBy("level").count().collect()}
-    probes = pts.select(F.col("line_no").alias("p_line_no"), F.col("x").alias("px"), F.col("y").alias("py"), F.col("mass").alias("pm"))
+    deepest = cells.agg(F.max("level")).first()[0] or 0
+    probes = pts.select(F.col("x").alias("px"), F.col("y").alias("py"))
 
     def dist(x: Column, y: Column) -> Column:
         return F.hypot(x - F.col("px"), y - F.col("py"))
@@ -148,42 +148,33 @@ def far_field_sum(
     root_open = cells.filter((F.col("level") == 0) & ~F.col("is_leaf")).select(F.lit(0).cast("long").alias("ix"), F.lit(0).cast("long").alias("iy"))
     frontier = reliable_checkpoint(probes.join(F.broadcast(root_open), how="cross"))
     contributions: list[DataFrame] = []
-    for level in range(1, max_depth + 1):
-        if level not in level_sizes:
-            break
+    for level in range(1, deepest + 1):
         children = cells.filter(F.col("level") == level).select(
             F.shiftright("ix", 1).alias("_pix"), F.shiftright("iy", 1).alias("_piy"), "ix", "iy", "n", "mass", "cx", "cy", "side", "is_leaf", "mx", "my"
         )
-        if level_sizes[level] <= broadcast_cells:
-            children = F.broadcast(children)
-        pairs = frontier.select("p_line_no", "px", "py", "pm", F.col("ix").alias("_pix"), F.col("iy").alias("_piy")).join(children, ["_pix", "_piy"])
+        pairs = frontier.select("px", "py", F.col("ix").alias("_pix"), F.col("iy").alias("_piy")).join(children, ["_pix", "_piy"])
         holds = (cell_index(F.col("px"), F.lit(level)) == F.col("ix")) & (cell_index(F.col("py"), F.lit(level)) == F.col("iy"))
         d_com = dist(F.col("mx"), F.col("my"))
         far = ~holds & (F.col("side") < F.lit(theta) * dist(F.col("cx"), F.col("cy")))
         single = F.col("n") == 1
         crowded = F.col("is_leaf") & ~single
         # A single-point cell holding the probe is the probe itself.
-        term = F.when(~holds & (d_com > 0), F.lit(constant) * F.col("pm") * F.col("mass") / d_com).otherwise(F.lit(0.0))
-        contributions.append(pairs.filter(far | single).groupBy("p_line_no").agg(F.sum(term).alias("_v")))
+        term = F.when(~holds & (d_com > 0), F.col("mass") / d_com).otherwise(F.lit(0.0))
+        contributions.append(pairs.filter(far | single).groupBy("px", "py").agg(F.sum(term).alias("_v")))
         if level == max_depth:
             members = pts.select(
                 cell_index(F.col("x"), F.lit(level)).alias("ix"), cell_index(F.col("y"), F.lit(level)).alias("iy"), "x", "y", F.col("mass").alias("m")
             )
-            crowd = pairs.filter(~far & crowded).select("p_line_no", "px", "py", "pm", "ix", "iy")
+            crowd = pairs.filter(~far & crowded).select("px", "py", "ix", "iy")
             d = dist(F.col("x"), F.col("y"))
-            exact = crowd.join(members, ["ix", "iy"]).groupBy("p_line_no").agg(
-                F.sum(F.when(d > 0, F.lit(constant) * F.col("pm") * F.col("m") / d).otherwise(0.0)).alias("_v")
+            exact = crowd.join(members, ["ix", "iy"]).groupBy("px", "py").agg(
+                F.sum(F.when(d > 0, F.col("m") / d).otherwise(0.0)).alias("_v")
             )
             contributions.append(exact)
             break
-        frontier = reliable_checkpoint(pairs.filter(~far & ~single & ~crowded).select("p_line_no", "px", "py", "pm", "ix", "iy"))
-    summed = contributions[0] if contributions else None
-    for c in contributions[1:]:
-        summed = summed.unionByName(c)
-    totals = probes.select("p_line_no")
-    if summed is not None:
-        totals = totals.join(summed.groupBy("p_line_no").agg(F.sum("_v").alias("_v")), "p_line_no", "left")
-    else:
-        totals = totals.withColumn("_v", F.lit(None).cast("double"))
-    out = totals.join(pts.select(F.col("line_no").alias("p_line_no"), "id"), "p_line_no")
-    return out.select(F.col("p_line_no").alias("line_no"), "id", F.coalesce(F.col("_v"), F.lit(0.0)).alias("potential"))
+        frontier = reliable_checkpoint(pairs.filter(~far & ~single & ~crowded).select("px", "py", "ix", "iy"))
+    if not contributions:
+        return points.select("line_no", "id", F.lit(0.0).alias("potential"))
+    total = reduce(DataFrame.unionByName, contributions).groupBy(F.col("px").alias("x"), F.col("py").alias("y")).agg(F.sum("_v").alias("_v"))
+    potential = F.lit(constant) * F.col("mass") * F.coalesce(F.col("_v"), F.lit(0.0))
+    return points.join(total, ["x", "y"], "left").select("line_no", "id", potential.alias("potential"))

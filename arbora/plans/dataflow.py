@@ -92,7 +92,7 @@ def cross_product(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = read_table(spark, tables_dir, "short_lines").select("file", "line_no", "line")
     left = lines.select(F.col("file").alias("left_file"), F.col("line_no").alias("left_line_no"), F.col("line").alias("l"))
     right = lines.select(F.col("file").alias("right_file"), F.col("line_no").alias("right_line_no"), F.col("line").alias("r"))
-    pairs = nested.flat_product(left, right, ["right_file", "right_line_no"])
+    pairs = left.crossJoin(right)
     return pairs.select("left_file", "left_line_no", "right_file", "right_line_no", F.concat("l", "r").alias("value"))
 
 
@@ -105,8 +105,8 @@ def nested_map_deep(spark: SparkSession, tables_dir: str) -> DataFrame:
     a = _short(spark, tables_dir, "accounts").select(F.col("line_no").alias("a_line_no"), F.col("line").alias("a"))
     b = _short(spark, tables_dir, "release").select(F.col("line_no").alias("b_line_no"), F.col("line").alias("b"))
     c = _short(spark, tables_dir, "hostname").select(F.col("line_no").alias("c_line_no"), F.col("line").alias("c"))
-    bc = nested.flat_product(b, c, ["c_line_no"])
-    abc = nested.flat_product(a, bc, ["b_line_no", "c_line_no"])
+    bc = b.crossJoin(c)
+    abc = a.crossJoin(bc)
     return abc.select("a_line_no", "b_line_no", "c_line_no", F.concat("a", "b", "c").alias("value"))
 
 

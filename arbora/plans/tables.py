@@ -77,10 +77,12 @@ def _committed_versions(spark: SparkSession, table_dir: str) -> list[int]:
 
 
 def stored_profile(spark: SparkSession, table_dir: str) -> DataFrame | None:
+    """The counts of all merged batches, summed by key; null before the first."""
     versions = _committed_versions(spark, table_dir)
     if not versions:
         return None
-    return spark.read.parquet(f"{table_dir}/profile/v={versions[-1]:09d}")
+    parts = spark.read.parquet(*[f"{table_dir}/profile/v={v:09d}" for v in versions])
+    return parts.groupBy(*prof.PROFILE_KEY).agg(F.sum("n").alias("n"))
 
 
 def merged_files(spark: SparkSession, table_dir: str) -> DataFrame | None:
@@ -103,10 +105,10 @@ def upsert_profile(
     """Merge the profile counts of export files into a stored profile, batch by batch.
 
     Export files are taken in ascending name order, ``batch_files`` per batch,
-    skipping files the ledger records as merged. Each batch writes a new version
-    of the profile (previous version plus the batch's counts, summed by key) and
-    then its ledger entry; only versions with a complete ledger entry count, so a
-    stop between the two steps leaves the batch to be redone. ``max_batches``
+    skipping files the ledger records as merged. Each batch reads only its own files,
+    writes their counts as a new part of the profile and then its ledger entry; only
+    parts with a complete ledger entry count, so a stop between the two steps leaves
+    the batch to be redone. Reading the profile sums its parts by key. ``max_batches``
     stops early, as an interrupted run would.
     """
     lines = spark.read.schema(calls.CALL_LINE_SCHEMA).parquet(calls_glob)
@@ -122,17 +124,14 @@ def upsert_profile(
         if max_batches is not None and i // batch_files >= max_batches:
             break
         batch = todo[i : i + batch_files]
-        chosen = spark.createDataFrame([(f,) for f in batch], "source_file string")
-        batch_lines = lines.join(F.broadcast(chosen), "source_file", "left_semi")
+        batch_lines = lines.where(F.col("source_file").isin(batch))
         counts = prof.activity_profile(prof.lookup_region(calls.call_records(batch_lines), cells), weeks)
-        current = stored_profile(spark, table_dir)
-        merged = counts if current is None else prof.profile_merge(current, counts)
         version += 1
-        merged.write.mode("overwrite").parquet(f"{table_dir}/profile/v={version:09d}")
+        counts.write.mode("overwrite").parquet(f"{table_dir}/profile/v={version:09d}")
         spark.createDataFrame([(f, version) for f in batch], LEDGER_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
             f"{table_dir}/ledger/v={version:09d}"
         )
-        log.info("merged %d export files into profile version %d", len(batch), version)
+        log.info("merged %d export files as profile part %d", len(batch), version)
     result = stored_profile(spark, table_dir)
     if result is None:
         return spark.createDataFrame([], "user_id long, region int, week_slot int, is_weekend boolean, time_slot int, n long")

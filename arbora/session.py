@@ -1,4 +1,4 @@
-"""Session helpers: table paths, shared work folders and size-checked broadcasts."""
+"""Session helpers: table paths, shared work folders and checkpoints."""
 
 from __future__ import annotations
 
@@ -49,23 +49,6 @@ def shared_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/arbora/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
-    """Mark ``df`` for broadcast only when it provably holds at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows of a cached copy, so a small
-    side is computed once for both the check and the join. Beyond the bound the
-    cache is dropped and the frame is returned unchanged: Spark then plans a
-    shuffle join, with AQE's skew handling.
-    """
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    n = cached.limit(max_rows + 1).count()
-    if n <= max_rows:
-        return F.broadcast(cached)
-    cached.unpersist()
-    log.info("side has more than %d rows; leaving the join to a shuffle", max_rows)
-    return df
-
-
 def reliable_checkpoint(df: DataFrame) -> DataFrame:
     """Materialize ``df`` into the shared checkpoint folder and cut its lineage.
 

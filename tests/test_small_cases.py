@@ -60,12 +60,13 @@ def test_nested_queries_small(spark):
     assert all(r["joined"] == [] for r in nested.nested_map(outer, empty, ["line_no"], "line", "line_no", "line", nested.concat).collect())
 
 
-def test_nested_map_large_inner_fallback_matches(spark):
-    outer = spark.createDataFrame([(1, "a"), (2, "b")], "line_no int, line string")
-    inner = spark.createDataFrame([(i, str(i)) for i in range(5)], "line_no int, line string")
-    small = nested.nested_map(outer, inner, ["line_no"], "line", "line_no", "line", nested.concat)
-    big = nested.nested_map(outer, inner, ["line_no"], "line", "line_no", "line", nested.concat, max_inner=2)
-    assert sorted(map(tuple, small.collect())) == sorted(map(tuple, big.collect()))
+def test_far_field_adds_masses_at_one_position(spark):
+    rows = [(1, 1, 0.25, 0.25, 2.0), (2, 2, 0.25, 0.25, 3.0), (3, 3, 0.25, 0.75, 4.0)]
+    points = spark.createDataFrame(rows, "line_no long, id long, x double, y double, mass double")
+    found = {r["line_no"]: r["potential"] for r in sp.far_field_sum(points).collect()}
+    assert found == pytest.approx({1: 9.4 * 2 * 4 / 0.5, 2: 9.4 * 3 * 4 / 0.5, 3: 9.4 * 4 * 5 / 0.5})
+    alone = sp.far_field_sum(points.where("line_no < 3")).collect()
+    assert sorted((r["line_no"], r["potential"]) for r in alone) == [(1, 0.0), (2, 0.0)]
 
 
 # Made-up call export lines and lookup lines for the test, including bad ones.
