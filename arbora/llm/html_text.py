@@ -24,7 +24,7 @@ _MARKUP = re.compile(
     r"|<(?P<close>/?)(?P<tag>[A-Za-z][^\s/>]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*+)(?:>|\Z)",
     re.S,
 )
-_NAMES = re.compile(r"""(?:^|\s)(class|id|role|aria-label|hidden|itemprop)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""", re.I)
+_ATTRIBUTE = re.compile(r"""([^\s/>][^\s/>=]*)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
 #: Elements whose content is not markup.
 RAW = frozenset("script style textarea title noscript template iframe svg math canvas object noframes xmp".split())
 #: Elements without content.
@@ -98,8 +98,9 @@ def parse(page: str) -> Element:
 def _is_chrome(tag: str, attributes: str) -> bool:
     if not attributes or tag in ("html", "body", "main", "article"):
         return False
-    for name, *values in _NAMES.findall(attributes):
-        if name.lower() == "hidden" or not MARKS.isdisjoint(re.split(r"[^a-z]+", "".join(values).lower())):
+    for name, *values in _ATTRIBUTE.findall(attributes):
+        name = name.lower()
+        if name == "hidden" or name in ("class", "id", "role", "aria-label") and not MARKS.isdisjoint(re.split(r"[^a-z]+", "".join(values).lower())):
             return True
     return False
 

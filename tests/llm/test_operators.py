@@ -39,6 +39,11 @@ def test_page_text():
     assert main_text(None) == main_text("<nav>x") == ""
 
 
+def test_attribute_values_are_not_attributes():
+    page = """<div style="overflow: hidden" data-x='a class="ad"'>one <a title="The hidden valley" href=x>two</a></div><p hidden>three<p class = ad>four"""
+    assert main_text(page) == "one two"
+
+
 def test_site_templates_go_and_articles_stay(spark):
     pages = [(k, f"https://a.example/{k}", f"<div>Our site</div><div><p>text {k}</p></div>") for k in range(8)] + [(8, None, None), (9, "https://b.example/", "<div>Our site</div>")]
     found = {r.page_id: r.text for r in extract_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
