@@ -38,12 +38,15 @@ BLOCKS = frozenset(
 )
 #: Elements that an opening tag of the same set closes.
 SIBLINGS = ({"li"}, {"dt", "dd"}, {"td", "th"}, {"tr"}, {"option"})
-#: Words in class, id or role that mark parts around the article.
+#: Names and words in class, id, role or label that mark parts around the article.
 MARKS = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies disqus"
     " footer gdpr menu modal nav navbar navigation newsletter notice notices popup promo promoted promotion related replies reply share sharing"
     " sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: How surely an element is marked: by one word of a name, a whole id or label, or a whole class name, role or tag.
+WORD, LABEL, WHOLE = 1, 2, 3
 
 
 @dataclass(slots=True)
@@ -52,11 +55,14 @@ class Element:
     chrome: bool = False
     children: list[Element | str] = field(default_factory=list)
     digest: int = 0
+    #: "main" or "article" if such an element stands inside.
+    holds: str = ""
 
 
 def parse(page: str) -> Element:
     """Tree of a page's elements; unclosed, stray and cut-off tags are tolerated."""
     root = Element("")
+    marked: list[tuple[Element, int, Element | None]] = []
     open_elements, at, end = [root], 0, len(page)
     while at < end:
         found = _MARKUP.search(page, at)
@@ -85,24 +91,84 @@ def parse(page: str) -> Element:
         for names in SIBLINGS:
             if tag in names and open_elements[-1].tag in names:
                 open_elements.pop()
-        element = Element(tag, tag in CHROME or _is_chrome(tag, found["attributes"]))
+        element = Element(tag, tag in RAW)
+        mark = WHOLE if tag in CHROME else _mark(tag, found["attributes"])
+        if mark and tag not in RAW:
+            around = next((x for x in reversed(open_elements) if x.tag in ("article", "main")), None)
+            marked.append((element, mark, around))
+        if tag in ("article", "main"):
+            for x in open_elements:
+                x.holds = "main" if "main" in (tag, x.holds) else tag
         open_elements[-1].children.append(element)
         if tag in RAW:
             close = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(page, at)
             at = close.end() if close else end
         elif tag not in VOID and len(open_elements) < 400:
             open_elements.append(element)
+    _drop_chrome(root, marked)
     return root
 
 
-def _is_chrome(tag: str, attributes: str) -> bool:
+def _mark(tag: str, attributes: str) -> int:
+    """How surely an element's attributes say that it is no main text; 0 if they don't."""
     if not attributes or tag in ("html", "body", "main", "article"):
-        return False
+        return 0
+    mark = 0
     for name, *values in _ATTRIBUTE.findall(attributes):
         name = name.lower()
-        if name == "hidden" or name in ("class", "id", "role", "aria-label") and not MARKS.isdisjoint(re.split(r"[^a-z]+", "".join(values).lower())):
-            return True
-    return False
+        if name == "hidden":
+            return WHOLE
+        if name in ("class", "id", "role", "aria-label"):
+            value = "".join(values).lower()
+            if not MARKS.isdisjoint(value.split()) and (name in ("class", "role") or value.strip() in MARKS):
+                mark = max(mark, WHOLE if name in ("class", "role") else LABEL)
+            elif tag not in HEADINGS and not MARKS.isdisjoint(re.split(r"[^a-z]+", value)):
+                mark = max(mark, WORD)
+    return mark
+
+
+def _drop_chrome(root: Element, marked: list[tuple[Element, int, Element | None]]) -> None:
+    """Set ``chrome`` on marked elements, given with their innermost article or main element.
+
+    Inside an article, or a main element without one, only tags and whole class names and
+    roles count. What holds the main element or the page's article stays, and so does an
+    element marked by a single word that holds most of the text.
+    """
+    unsure, around_articles = [], []
+    for element, mark, around in marked:
+        if mark < WHOLE and around and (around.tag == "article" or around.holds != "article"):
+            continue
+        if element.holds == "main" or element.holds and mark == WORD:
+            continue
+        if mark == WORD:
+            unsure.append(element)
+            continue
+        element.chrome = True
+        if element.holds:
+            around_articles.append(element)
+    if unsure:
+        half = _length(root) / 2
+        for element in unsure:
+            element.chrome = _length(element) <= half
+    # Articles in there are teasers beside the text, or the text itself.
+    longest = [(max(map(_length, _outermost(x, "article", True)), default=0), x) for x in around_articles]
+    for length, element in sorted(longest, key=lambda x: -x[0]):
+        element.chrome = length <= _length(root)
+
+
+def _length(element: Element) -> int:
+    """Characters of text outside chrome."""
+    return sum(len(x.strip()) if isinstance(x, str) else 0 if x.chrome else _length(x) for x in element.children)
+
+
+def _outermost(element: Element, tag: str, in_chrome: bool = False) -> Iterator[Element]:
+    """Outermost elements of a tag, those in chrome only if ``in_chrome``."""
+    for child in element.children:
+        if isinstance(child, Element) and (in_chrome or not child.chrome):
+            if child.tag == tag:
+                yield child
+            else:
+                yield from _outermost(child, tag, in_chrome)
 
 
 def digest(element: Element) -> int:

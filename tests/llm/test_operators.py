@@ -44,6 +44,21 @@ def test_attribute_values_are_not_attributes():
     assert main_text(page) == "one two"
 
 
+@pytest.mark.parametrize(
+    ("page", "text"),
+    [
+        ('<div class="content has-sidebar"><article>one</article></div><div class="site-footer">x', "one"),
+        ('<div class="content-sidebar-wrap"><p>one two three</p></div><div class="nav-links">x</div>', "one two three"),
+        ('<article><h2 id="social-impact">one</h2><section id="related-work">two</section><div class="share">x', "one\n\ntwo"),
+        ('<main><section id="related-work">one</section><ul role="menu"><li>x', "one"),
+        ('<form class="widget"><div class="sidebar"><article>one</article></div><aside><article>x</article></aside></form>', "one"),
+        ('<div>one two three</div><aside><article>teaser</article></aside><div id="comments">a long comment by a reader</div>', "one two three"),
+    ],
+)
+def test_only_parts_around_the_article_go(page, text):
+    assert main_text(page) == text
+
+
 def test_site_templates_go_and_articles_stay(spark):
     pages = [(k, f"https://a.example/{k}", f"<div>Our site</div><div><p>text {k}</p></div>") for k in range(8)] + [(8, None, None), (9, "https://b.example/", "<div>Our site</div>")]
     found = {r.page_id: r.text for r in extract_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
