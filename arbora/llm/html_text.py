@@ -172,10 +172,13 @@ def _outermost(element: Element, tag: str, in_chrome: bool = False) -> Iterator[
 
 
 def digest(element: Element) -> int:
-    """Hash each subtree by its tags and text, white space aside."""
+    """Hash each subtree by its tags and text, white space and chrome aside."""
     parts = [element.tag]
     for child in element.children:
-        parts.append(" ".join(child.split()) if isinstance(child, str) else str(digest(child)))
+        if isinstance(child, str):
+            parts.append(" ".join(child.split()))
+        elif not child.chrome:
+            parts.append(str(digest(child)))
     element.digest = xxhash.xxh3_64_intdigest("\x00".join(parts)) - (1 << 63)
     return element.digest
 
@@ -249,6 +252,7 @@ def host(url: Column | str) -> Column:
 def site_templates(pages: DataFrame, share: float = 0.5, min_pages: int = 5) -> DataFrame:
     """Hashes of subtrees found on at least ``share`` of a host's pages, and ``min_pages``: ``host``, ``template``.
 
+    Pages that are equal but for chrome count once, so an article with many copies is no template.
     At most an average page's subtrees divided by ``share`` can recur so often, which bounds the list of a host.
     """
 
@@ -257,12 +261,14 @@ def site_templates(pages: DataFrame, share: float = 0.5, min_pages: int = 5) ->
         for texts in batches:
             found = []
             for text in texts:
-                digest(root := parse(text.as_py() or ""))
-                found.append(list({x.digest for x in _inner(root)}))
+                page = digest(root := parse(text.as_py() or ""))
+                found.append([page, *{x.digest for x in _inner(root)}])
             yield pa.array(found, pa.list_(pa.int64()))
 
-    # A page counts under the hash 0 too, which gives the host's number of pages.
-    seen = pages.select(host("url").alias("host"), F.explode(F.array_append(subtrees("html"), F.lit(0))).alias("subtree"))
+    found = pages.select(host("url").alias("host"), subtrees("html").alias("subtrees"))
+    distinct = found.groupBy("host", F.col("subtrees")[0].alias("page")).agg(F.first("subtrees").alias("subtrees"))
+    # A page counts under the hash 0 in place of its own, which gives the host's number of pages.
+    seen = distinct.select("host", F.explode(F.concat(F.array(F.lit(0).cast("long")), F.slice("subtrees", 2, F.size("subtrees")))).alias("subtree"))
     counts = seen.groupBy("host", "subtree").count().where(F.col("count") >= min_pages)
     totals = counts.where("subtree = 0").select("host", F.col("count").alias("pages"))
     often = counts.where("subtree != 0").join(totals, "host").where(F.col("count") >= share * F.col("pages"))

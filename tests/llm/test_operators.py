@@ -65,6 +65,13 @@ def test_site_templates_go_and_articles_stay(spark):
     assert found == {k: f"text {k}" for k in range(8)} | {8: "", 9: "Our site"}
 
 
+def test_copies_of_an_article_are_no_template(spark):
+    page = "<div>Our site</div><nav>{0}</nav><article><div class='entry-content'><p>text {1}</p></div></article>"
+    pages = [(k, f"https://a.example/{k}", page.format(k, max(k, 20))) for k in range(30)]
+    found = {r.page_id: r.text for r in extract_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert found == {k: f"text {max(k, 20)}" for k in range(30)}
+
+
 def test_shards_are_even_and_complete(spark):
     rows = spark.range(0, 1003, 1, 7).selectExpr("if(id % 3 = 0, null, id % 5) as shard_", "id", "'x' as slot")
     found = shuffle_into_shards(rows, 10, block_rows=20).toPandas()
