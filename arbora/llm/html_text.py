@@ -151,7 +151,7 @@ def _drop_chrome(root: Element, marked: list[tuple[Element, int, Element | None]
         for element in unsure:
             element.chrome = _length(element) <= half
     # Articles in there are teasers beside the text, or the text itself.
-    longest = [(max(map(_length, _outermost(x, "article", True)), default=0), x) for x in around_articles]
+    longest = [(max(map(_length, _outermost(x, "article", in_chrome=True)), default=0), x) for x in around_articles]
     for length, element in sorted(longest, key=lambda x: -x[0]):
         element.chrome = length <= _length(root)
 
@@ -161,14 +161,14 @@ def _length(element: Element) -> int:
     return sum(len(x.strip()) if isinstance(x, str) else 0 if x.chrome else _length(x) for x in element.children)
 
 
-def _outermost(element: Element, tag: str, in_chrome: bool = False) -> Iterator[Element]:
-    """Outermost elements of a tag, those in chrome only if ``in_chrome``."""
+def _outermost(element: Element, *tags: str, in_chrome: bool = False) -> Iterator[Element]:
+    """Outermost elements of some tags, those in chrome only if ``in_chrome``."""
     for child in element.children:
         if isinstance(child, Element) and (in_chrome or not child.chrome):
-            if child.tag == tag:
+            if child.tag in tags:
                 yield child
             else:
-                yield from _outermost(child, tag, in_chrome)
+                yield from _outermost(child, *tags, in_chrome=in_chrome)
 
 
 def digest(element: Element) -> int:
@@ -192,27 +192,25 @@ def _inner(element: Element, prose: bool = False) -> Iterator[Element]:
             yield from _inner(child, prose or child.tag in ("main", "article"))
 
 
-def _articles(element: Element) -> list[Element]:
-    """The outermost article elements, or else the main element."""
-    found: dict[str, list[Element]] = {"article": [], "main": []}
+def _parts(root: Element) -> list[Element]:
+    """The elements that hold a page's main text, in page order.
 
-    def walk(x: Element) -> None:
-        for child in x.children:
-            if isinstance(child, Element) and not child.chrome:
-                if child.tag in found:
-                    found[child.tag].append(child)
-                if child.tag != "article":
-                    walk(child)
-
-    walk(element)
-    return found["article"] or found["main"][:1]
+    These are all main elements, or else the page. A page whose text stands mostly in
+    article elements is narrowed to them and to top headlines.
+    """
+    mains = list(_outermost(root, "main"))
+    if any(map(_length, mains)):
+        return mains
+    articles = list(_outermost(root, "article"))
+    if articles and 2 * sum(map(_length, articles)) > _length(root):
+        return list(_outermost(root, "article", "h1"))
+    return [root]
 
 
 def main_text(page: str | None, template: frozenset[int] | set[int] = frozenset()) -> str:
-    """Text blocks of the page's article, joined by blank lines, without chrome and ``template`` subtrees.
+    """Text blocks of the page's main part, joined by blank lines, without chrome and ``template`` subtrees.
 
-    Pages without an article or main element give all text that is left. Character
-    references are decoded and white space inside a block becomes one space.
+    Character references are decoded and white space inside a block becomes one space.
     """
     root = parse(page or "")
     if template:
@@ -234,7 +232,7 @@ def main_text(page: str | None, template: frozenset[int] | set[int] = frozenset(
                 if child.tag in BLOCKS:
                     blocks.append([])
 
-    for part in _articles(root) or [root]:
+    for part in _parts(root):
         blocks.append([])
         walk(part)
     return "\n\n".join(filter(None, (" ".join(html.unescape("".join(x)).split()) for x in blocks)))

@@ -59,6 +59,20 @@ def test_only_parts_around_the_article_go(page, text):
     assert main_text(page) == text
 
 
+@pytest.mark.parametrize(
+    ("page", "text"),
+    [
+        ("<main><h1>one</h1><p>two</p><article>three four five</article></main><div>x", "one\n\ntwo\n\nthree four five"),
+        ("<div>one two three</div><article>card</article>", "one two three\n\ncard"),
+        ("<main>one</main><p>x</p><main>two</main>", "one\n\ntwo"),
+        ("<main></main><p>one</p>", "one"),
+        ("<h1>one</h1><div>x</div><article>two three</article>", "one\n\ntwo three"),
+    ],
+)
+def test_text_outside_article_elements_stays(page, text):
+    assert main_text(page) == text
+
+
 def test_site_templates_go_and_articles_stay(spark):
     pages = [(k, f"https://a.example/{k}", f"<div>Our site</div><div><p>text {k}</p></div>") for k in range(8)] + [(8, None, None), (9, "https://b.example/", "<div>Our site</div>")]
     found = {r.page_id: r.text for r in extract_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
