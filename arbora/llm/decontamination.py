@@ -24,6 +24,10 @@ HASHES = 64
 _FACTORS = mix(np.arange(HASHES, dtype=np.uint64), 31) | np.uint64(1)
 
 
+#: Ways to look an item up: by minimum hashes, by some of its shingles, or by its whole word sequence.
+BY_HASHES, BY_SHINGLES, BY_WORDS = range(3)
+
+
 def size_partition(n: np.ndarray) -> np.ndarray:
     """Exponent of the smallest power of two that is ``n`` or more."""
     return np.ceil(np.log2(np.maximum(n, 1))).astype(np.int64)
@@ -34,31 +38,69 @@ def _keys(least: np.ndarray, size: int) -> np.ndarray:
     return np.stack([mix(row, 1000 * size + k) for k, row in enumerate(least)])
 
 
-def item_keys(items: DataFrame, width: int) -> DataFrame:
-    """``item``, ``size`` and ``key`` for each hash function of every item that has words."""
+def _shingle_keys(found: np.ndarray, size: int) -> np.ndarray:
+    return mix(found, 1000 * size + HASHES)
+
+
+def _word_keys(found: np.ndarray, length: int) -> np.ndarray:
+    return mix(found, 500 + length)
+
+
+def item_keys(items: DataFrame, width: int, containment: float) -> DataFrame:
+    """``item``, ``way``, ``size`` and ``key`` for everything that items with words are looked up by.
+
+    ``size`` is the size partition, or the number of words of an item of fewer than ``width``.
+    """
 
     def signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            hashes, offsets, _, _ = words(batch.column("text"))
-            found, offsets = shingles(hashes, offsets, width)
-            rows = np.flatnonzero(np.diff(offsets))
-            if not len(rows):
-                continue
-            least = np.stack([np.minimum.reduceat(found * f, offsets[rows]) for f in _FACTORS])
-            sizes = size_partition(np.array([len(np.unique(found[offsets[r] : offsets[r + 1]])) for r in rows]))
-            for size in np.unique(sizes):
-                at = sizes == size
-                keys = _keys(least[:, at], int(size))
-                ids = batch.column("item").take(pa.array(rows[at]))
+            hashes, word_offsets, _, _ = words(batch.column("text"))
+            found, offsets = shingles(hashes, word_offsets, width)
+            lengths = np.diff(word_offsets)
+            out: list[tuple[np.ndarray, int, int, np.ndarray]] = []
+            for length in range(1, width):
+                rows = np.flatnonzero(lengths == length)
+                if len(rows):
+                    runs, at = shingles(hashes, word_offsets, length)
+                    out.append((rows, BY_WORDS, length, _word_keys(runs[at[rows]], length)))
+            rows = np.flatnonzero(lengths >= width)
+            sizes = size_partition(np.diff(offsets)[rows])
+            plain = np.zeros(len(rows), bool)
+            for k, (row, size) in enumerate(zip(rows, sizes.tolist())):
+                distinct, counts = np.unique(found[offsets[row] : offsets[row + 1]], return_counts=True)
+                plain[k] = size_partition(np.array(len(distinct))) == size
+                if not plain[k]:  # the least repeated ones are the most telling
+                    enough = int((1 - containment) * len(distinct) + 1e-9) + 1
+                    chosen = distinct[np.argsort(counts, kind="stable")[:enough]]
+                    out.append((np.full(len(chosen), row), BY_SHINGLES, size, _shingle_keys(chosen, size)))
+            for size in np.unique(sizes[plain]).tolist():
+                at = rows[plain & (sizes == size)]
+                least = np.stack([[(found[offsets[r] : offsets[r + 1]] * f).min() for r in at] for f in _FACTORS])
+                out.append((np.tile(at, HASHES), BY_HASHES, size, _keys(least, size).ravel()))
+            for at, way, size, keys in out:
+                ids = batch.column("item").take(pa.array(at))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.concat_arrays([ids] * HASHES), pa.array(np.full(keys.size, size)), pa.array(signed(keys.ravel()))], ["item", "size", "key"]
+                    [ids, pa.array(np.full(len(at), way)), pa.array(np.full(len(at), size)), pa.array(signed(keys))], ["item", "way", "size", "key"]
                 )
 
-    return items.mapInArrow(signatures, "item long, size long, key long")
+    return items.mapInArrow(signatures, "item long, way long, size long, key long")
+
 
+def _runs_of_equals(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Order that sorts rows by ``columns``, and where in it each group of equal rows starts."""
+    order = np.lexsort(columns[::-1])
+    new = np.zeros(len(order), bool)
+    new[:1] = True
+    for column in columns:
+        new[1:] |= column[order][1:] != column[order][:-1]
+    return order, np.flatnonzero(new)
 
-def matching_windows(docs: DataFrame, sizes: list[int], bits: np.ndarray, width: int) -> DataFrame:
-    """Windows of the texts with a minimum hash that some item may have: ``doc``, ``passage``, ``keys``."""
+
+def matching_windows(docs: DataFrame, lookups: list[tuple[int, int]], bits: np.ndarray, width: int) -> DataFrame:
+    """Windows of the texts with a key that some item may have: ``doc``, ``passage``, ``keys``.
+
+    ``lookups`` has each ``way`` and ``size`` that occurs among the items' keys.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(bits)
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -71,8 +113,30 @@ def matching_windows(docs: DataFrame, sizes: list[int], bits: np.ndarray, width:
             texts = batch.column("text")
             first_byte = np.searchsorted(starts, starts[word_offsets[full]])  # number of the row's first word
             rows: list[tuple] = []
-            for size in sizes:
+            for way, size in lookups:
+                if way == BY_WORDS:
+                    runs, run_offsets = shingles(hashes, word_offsets, size)
+                    run_keys = _word_keys(runs, size)
+                    at = np.flatnonzero(in_filter(shared.value, run_keys))
+                    row = np.searchsorted(run_offsets, at, side="right") - 1
+                    order, firsts = _runs_of_equals(row, run_keys[at])
+                    for k in order[firsts]:
+                        begin = word_offsets[row[k]] + at[k] - run_offsets[row[k]]
+                        rows.append((row[k], begin, min(begin + size, word_offsets[row[k] + 1]), signed(run_keys[at[k : k + 1]])))
+                    continue
                 step = 1 << size
+                if way == BY_SHINGLES:
+                    found_keys = _shingle_keys(found, size)
+                    at = np.flatnonzero(in_filter(shared.value, found_keys))
+                    row = np.searchsorted(offsets, at, side="right") - 1
+                    block = (at - offsets[row]) // step
+                    later = block > 0  # a shingle stands in the window of its block and in the one before
+                    at, row, block = np.append(at, at[later]), np.append(row, row[later]), np.append(block, block[later] - 1)
+                    order, firsts = _runs_of_equals(row, block)
+                    for members in np.split(order, firsts[1:]) if len(order) else ():
+                        r, begin = row[members[0]], word_offsets[row[members[0]]] + block[members[0]] * step
+                        rows.append((r, begin, min(begin + 2 * step + width - 1, word_offsets[r + 1]), signed(np.unique(found_keys[at[members]]))))
+                    continue
                 blocks = -(-np.diff(offsets)[full] // step)
                 doc = np.repeat(np.arange(len(full)), blocks)
                 number = np.arange(len(doc)) - np.repeat(np.cumsum(blocks) - blocks, blocks)
@@ -114,15 +178,15 @@ def find_contained(docs: DataFrame, items: DataFrame, width: int = 5, containmen
 
     An item stands in a text when a stretch of it, about twice as long as the item at
     least, holds ``containment`` or more of the item's distinct runs of ``width`` words. An
-    item of fewer words is found only as a whole text. ``text_key`` is ``xxhash64`` of the
+    item of fewer words stands wherever its words follow each other. ``text_key`` is ``xxhash64`` of the
     text, so copies of a text have one result. Null and wordless items and texts match
     nothing; repeated items with one id count by their best match.
     """
     items = items.select("item_id", "text").distinct().withColumn("item", F.xxhash64("item_id", "text"))
-    keys = reliable_checkpoint(item_keys(items.select("item", "text"), width))
-    sizes = sorted(r[0] for r in keys.select("size").distinct().collect())
+    keys = reliable_checkpoint(item_keys(items.select("item", "text"), width, containment))
+    lookups = sorted(map(tuple, keys.select("way", "size").distinct().collect()))
     texts = docs.select(F.xxhash64("text").alias("doc"), "text")
-    found = reliable_checkpoint(matching_windows(texts, sizes, membership_filter(keys, "key"), width).withColumn("window", F.xxhash64("doc", "passage")))
+    found = reliable_checkpoint(matching_windows(texts, lookups, membership_filter(keys, "key"), width).withColumn("window", F.xxhash64("doc", "passage")))
     pairs = found.select("window", F.explode("keys").alias("key")).join(keys, "key").select("window", "item").distinct()
     runs = items.select("item", "item_id", exact_shingles(F.col("text"), width).alias("_item"))
     checked = (

@@ -119,6 +119,16 @@ def test_contained_items(spark):
     assert sorted(r.doc_id for r in decontaminate(docs, items).collect()) == [2, 3, 4]
 
 
+def test_repetitive_and_short_items_inside_longer_texts(spark):
+    far = " ".join(f"v{k}" for k in range(3000))
+    grid = " ".join(f"start{k} " + "0 " * 60 for k in range(10))
+    rows = [(1, f"{far} {grid} {far}", "a"), (2, far, "a"), (3, f"{far} Two\nwords {far} two words", "a"), (4, "two other words", "a"), (5, "words", "a")]
+    items = spark.createDataFrame([(1, grid), (2, "two words"), (3, "two words here")], "item_id long, text string")
+    docs = spark.createDataFrame(rows, DOCS)
+    found = docs.join(find_contained(docs, items), F.xxhash64("text") == F.col("text_key"))
+    assert {(r.doc_id, r.item_id, r.containment) for r in found.collect()} == {(1, 1, 1.0), (3, 2, 1.0)}
+
+
 def test_nearest_vectors_reach_the_exact_ones(spark):
     rng = np.random.default_rng(1)
     points = np.vstack([rng.normal(size=(1500, 16)) * rng.uniform(0.5, 2, (1500, 1)), np.tile(rng.normal(size=16), (300, 1))])
