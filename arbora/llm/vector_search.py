@@ -3,14 +3,15 @@
 A graph has layers: each holds a random quarter of the layer below, and every vector
 keeps a few diverse neighbours in each of its layers. Graphs are stored as flat arrays,
 one row per shard. Searches descend through the layers of every shard, and the shards'
-results are merged.
+results are merged. Vectors of a shard have similar lengths, since a much longer one
+would leave no digits for the distances between the others.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from arbora.session import read_table, reliable_checkpoint
@@ -123,6 +124,12 @@ def valid_vectors(rows: DataFrame) -> DataFrame:
     return vectors.where("vec_id is not null and embedding is not null").where(F.coalesce(finite, F.lit(False)) & F.exists("embedding", lambda x: x != 0))
 
 
+def norm_band(embedding: str = "embedding") -> Column:
+    """Number of the band of vector norms, each four times as wide as the one below; norm 1 lies in the middle of band 0."""
+    square = F.aggregate(embedding, F.lit(0.0), lambda total, x: total + x * x)
+    return F.round(F.log2(F.greatest(F.least(square, F.lit(1e308)), F.lit(1e-307))) / 4).cast("int")
+
+
 def nearest_vectors(rows: DataFrame, queries: DataFrame, k: int = 20, shard_vectors: int = 8192, width: int = 160, query_block: int = 512) -> DataFrame:
     """The ``k`` largest inner products found for each query: ``query_id``, ``rank`` (from 1), ``vec_id``, ``score``.
 
@@ -137,31 +144,32 @@ def nearest_vectors(rows: DataFrame, queries: DataFrame, k: int = 20, shard_vect
     copies = Window.partitionBy("embedding").orderBy("vec_id")
     distinct = vectors.withColumn("_n", F.row_number().over(copies)).where(F.col("_n") <= k + 1)
     distinct = reliable_checkpoint(distinct.groupBy("embedding").agg(F.sort_array(F.collect_list("vec_id")).alias("ids")))
-    sizes = distinct.groupBy(F.size("embedding").alias("length")).agg(F.ceil(F.count("*") / shard_vectors).cast("int").alias("shards"))
+    distinct = distinct.withColumns({"length": F.size("embedding"), "band": norm_band()})
+    sizes = distinct.groupBy("length", "band").agg(F.ceil(F.count("*") / shard_vectors).cast("int").alias("shards"))
     shard = F.pmod(F.xxhash64("embedding"), F.col("shards")).cast("int")
-    sharded = distinct.withColumn("length", F.size("embedding")).join(sizes, "length").withColumn("shard", shard)
+    sharded = distinct.join(sizes, ["length", "band"]).withColumn("shard", shard)
 
     def build(part: pd.DataFrame) -> pd.DataFrame:
         part = part.sort_values("embedding", key=lambda c: c.map(tuple))
         points = np.stack(part.embedding.to_numpy())
         norms = (points**2).sum(axis=1)
-        wide = np.hstack([points, np.sqrt(np.maximum(norms.max() - norms, 0))[:, None]]).astype(np.float32)
+        wide = np.hstack([points / np.sqrt(norms.max()), np.sqrt(1 - norms / norms.max())[:, None]]).astype(np.float32)
         graph, levels = build_graph(wide)
         ids = np.concatenate(part.ids.to_numpy())
         return pd.DataFrame(
-            [[int(part.length.iloc[0]), int(part.shard.iloc[0]), points.tobytes(), wide.tobytes(), graph.tobytes(), levels.tobytes(), ids.tobytes(), np.cumsum([0, *map(len, part.ids)]).tobytes()]],
-            columns=["length", "shard", "points", "wide", "graph", "levels", "ids", "ends"],
+            [[*(int(part[c].iloc[0]) for c in ("length", "band", "shard")), points.tobytes(), wide.tobytes(), graph.tobytes(), levels.tobytes(), ids.tobytes(), np.cumsum([0, *map(len, part.ids)]).tobytes()]],
+            columns=["length", "band", "shard", "points", "wide", "graph", "levels", "ids", "ends"],
         )
 
     binary = ", ".join(f"{c} binary" for c in ("points", "wide", "graph", "levels", "ids", "ends"))
-    index = reliable_checkpoint(sharded.groupBy("length", "shard").applyInPandas(build, f"length int, shard int, {binary}"))
+    index = reliable_checkpoint(sharded.groupBy("length", "band", "shard").applyInPandas(build, f"length int, band int, shard int, {binary}"))
     blocks = asked.withColumn("length", F.size("embedding")).groupBy("length").agg(F.ceil(F.count("*") / query_block).cast("int").alias("blocks"))
     each = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
     stored = index.join(blocks.toDF("length", "every_block"), "length").withColumn("block", each("every_block")).drop("every_block")
     wanted = (
         asked.withColumn("length", F.size("embedding")).join(blocks, "length").withColumn("block", F.pmod(F.xxhash64("vec_id", "embedding"), F.col("blocks")).cast("int"))
         .join(sizes, "length").withColumn("shard", each("shards"))
-        .select("length", "shard", "block", "vec_id", "embedding")
+        .select("length", "band", "shard", "block", "vec_id", "embedding")
     )
 
     def search(graph: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
@@ -172,7 +180,8 @@ def nearest_vectors(rows: DataFrame, queries: DataFrame, k: int = 20, shard_vect
         wide, levels = np.frombuffer(g.wide, np.float32).reshape(len(points), -1), np.frombuffer(g.levels, np.int64)
         ids, ends = np.frombuffer(g.ids, np.int64), np.frombuffer(g.ends, np.int64)
         exact = np.stack(block.embedding.to_numpy())
-        asked = np.hstack([exact, np.zeros((len(exact), 1))]).astype(np.float32)
+        unit = exact / np.linalg.norm(exact, axis=1, keepdims=True)
+        asked = np.hstack([unit, np.zeros((len(exact), 1))]).astype(np.float32)
         near, _ = search_graph(wide, np.frombuffer(g.graph, np.int32).reshape(levels.max(), len(points), -1), levels, asked, width)
         out = []
         for query, point, found in zip(block.vec_id, exact, near):
@@ -186,7 +195,7 @@ def nearest_vectors(rows: DataFrame, queries: DataFrame, k: int = 20, shard_vect
             out.append(pd.DataFrame({"query_id": query, "vec_id": members[order], "score": scores[order]}))
         return pd.concat(out)
 
-    found = stored.groupBy("length", "shard", "block").cogroup(wanted.groupBy("length", "shard", "block")).applyInPandas(search, "query_id long, vec_id long, score double")
+    found = stored.groupBy("length", "band", "shard", "block").cogroup(wanted.groupBy("length", "band", "shard", "block")).applyInPandas(search, "query_id long, vec_id long, score double")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     merged = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score")).withColumn("rank", F.row_number().over(best))
     return merged.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

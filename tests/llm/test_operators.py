@@ -145,6 +145,21 @@ def test_nearest_vectors_reach_the_exact_ones(spark):
     assert found.query_id.nunique() == 36 and hits >= 0.9 * 360
 
 
+def test_very_long_vectors_leave_the_others_their_neighbours(spark):
+    rng = np.random.default_rng(2)
+    points = rng.normal(size=(1500, 16))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    points[:3] *= [[1e4], [-1e4], [1e7]]
+    table = spark.createDataFrame([(k, p.tolist()) for k, p in enumerate(points)], "vec_id long, embedding array<double>")
+    found = nearest_vectors(table, table.where("vec_id % 50 = 7"), k=10).toPandas()
+    hits = 0
+    for query, group in found.groupby("query_id"):
+        scores = points @ points[query]
+        scores[query] = -np.inf
+        hits += len(set(np.argsort(-scores)[:10]) & set(group.vec_id))
+    assert found.query_id.nunique() == 30 and hits >= 0.95 * 300, hits
+
+
 def test_toxicity_of_texts_unseen_in_training(spark):
     clean = [f"plain words about topic{k % 7} and others" for k in range(400)]
     rude = [f"you are a made{k % 3} insultword about topic{k % 7}" for k in range(60)]
