@@ -25,7 +25,7 @@ _TERM_BYTES = bytes(b if b > 127 or chr(b).isalpha() else 32 for b in range(256)
 #: Different terms that a task counts before it passes them on.
 _FLUSH = 200_000
 #: Index entries that one task compares.
-BLOCK_ENTRIES = 500_000
+BLOCK_ENTRIES = 100_000
 
 
 def term_counts(docs: DataFrame) -> DataFrame:
@@ -115,11 +115,10 @@ def source_divergence(docs: DataFrame, least_documents: int = 10, top_terms: int
     an empty one.
     """
     docs = docs.select(*(F.coalesce(F.col(c), F.lit("")).alias(c) for c in ("lang", "source", "text")))
-    counts = reliable_checkpoint(term_counts(docs))
-    in_language = counts.groupBy("lang", "term").agg(F.sum("documents").alias("documents"), F.sum("occurrences").alias("overall")).where(F.col("documents") >= least_documents)
-    kept = reliable_checkpoint(counts.drop("documents").join(in_language.drop("documents"), ["lang", "term"]))
-
-    languages = in_language.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("overall").alias("all_total"))
+    in_language = "*, sum(documents) over (partition by lang, term) as holders, sum(occurrences) over (partition by lang, term) as overall"
+    kept = term_counts(docs).selectExpr(in_language).where(F.col("holders") >= least_documents).select("lang", "source", "term", "occurrences", "overall")
+    kept = reliable_checkpoint(kept)
+    languages = kept.groupBy("lang", "term").agg(F.first("overall").alias("overall")).groupBy("lang").agg(F.count("*").alias("terms"), F.sum("overall").alias("all_total"))
     totals = kept.groupBy("lang", "source").agg(F.sum("occurrences").alias("total"))
     groups = docs.select("lang", "source").distinct().join(totals, ["lang", "source"], "left").join(languages, "lang", "left").fillna(0, ["total", "terms", "all_total"])
     groups = reliable_checkpoint(groups.withColumn("unused", F.when(F.col("terms") > 0, billionths("0", "total", "terms"))))

@@ -41,7 +41,7 @@ def test_equals_all_pairs_over_all_terms(spark):
     rows = [(" ".join(rng.choices(words, [1 / (k + 1) for k in range(len(words))], k=rng.choice([0, 3, 40, 400]))), rng.choice(["en", "en", "de", None]), rng.choice(["s1", "s2", "s3", None])) for _ in range(120)]
     rows += [("lonely", "fr", "s1"), (None, "fr", "s2"), ("many " * 30_000, "en", "s4"), ("", "", ""), ("1 2 3", "de", "s5"), rows[0], rows[0]]
     docs = spark.createDataFrame([(k, *r, "extra") for k, r in enumerate(rows)], "doc_id long, text string, lang string, source string, term string")
-    for entries in (20, 500_000):  # many blocks, then one for each language
+    for entries in (20, 100_000):  # many blocks, then one for each language
         found = source_divergence(docs, least_documents=4, block_entries=entries)
         assert sorted(map(tuple, found.collect())) == plain_divergence(rows, 4, 10)
     assert source_divergence(docs.where("false")).count() == 0
