@@ -115,8 +115,8 @@ def source_divergence(docs: DataFrame, least_documents: int = 10, top_terms: int
     an empty one.
     """
     docs = docs.select(*(F.coalesce(F.col(c), F.lit("")).alias(c) for c in ("lang", "source", "text")))
-    in_language = "*, sum(documents) over (partition by lang, term) as holders, sum(occurrences) over (partition by lang, term) as overall"
-    kept = term_counts(docs).selectExpr(in_language).where(F.col("holders") >= least_documents).select("lang", "source", "term", "occurrences", "overall")
+    in_language = [f"sum({n}) over (partition by lang, term) as {name}" for n, name in (("documents", "holders"), ("occurrences", "overall"))]
+    kept = term_counts(docs).selectExpr("*", *in_language).where(F.col("holders") >= least_documents).select("lang", "source", "term", "occurrences", "overall")
     kept = reliable_checkpoint(kept)
     languages = kept.groupBy("lang", "term").agg(F.first("overall").alias("overall")).groupBy("lang").agg(F.count("*").alias("terms"), F.sum("overall").alias("all_total"))
     totals = kept.groupBy("lang", "source").agg(F.sum("occurrences").alias("total"))
