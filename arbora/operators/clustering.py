@@ -183,6 +183,9 @@ NODE_SCHEMA = StructType(
 )
 
 
+SPLIT_SCHEMA = "node_id long, c0 array<double>, c1 array<double>, child0 long, child1 long"
+
+
 @dataclass
 class Node:
     node_id: int
@@ -237,6 +240,10 @@ class Tree:
             out.append((len(leaves), sse, explained, max(self.nodes[n].size for n in leaves)))
         return out
 
+    def split_frame(self, spark) -> DataFrame:
+        """The splits as a table that :func:`place_in_tree` applies to any rows."""
+        return spark.createDataFrame([(s.node_id, s.c0, s.c1, s.child0, s.child1) for s in self.splits], SPLIT_SCHEMA)
+
     def node_frame(self, spark) -> DataFrame:
         rows = [(n.node_id, n.parent_id, n.depth, n.size, n.center, n.is_leaf) for n in sorted(self.nodes.values(), key=lambda n: n.node_id)]
         return spark.createDataFrame(rows, NODE_SCHEMA)
@@ -308,6 +315,24 @@ def bisect_largest_first(
     return Tree(nodes, splits, labelled)
 
 
+def place_in_tree(points: DataFrame, splits: DataFrame, dim: int, out: str = "leaf_id") -> DataFrame:
+    """Add the leaf that each ``vector`` reaches in a fitted tree, stored by ``Tree.split_frame``.
+
+    At every split a vector goes to the nearer centre, a tie to the second. The rows need
+    not be those that the tree was fitted on; without splits all are in node 0. The table
+    has one row less than the tree has leaves, so all splits become one expression.
+    """
+    split = {r.node_id: r for r in splits.collect()}
+
+    def reached(node: int) -> Column:
+        if node not in split:
+            return F.lit(node).cast("long")
+        r = split[node]
+        return F.when(nearer_second_expr("vector", r.c0, r.c1, dim) == 0, reached(r.child0)).otherwise(reached(r.child1))
+
+    return points.withColumn(out, reached(0))
+
+
 CHECKPOINT_EVERY = 8
 
 

@@ -30,7 +30,7 @@ def known_cell_records(records: DataFrame, cells: DataFrame) -> DataFrame:
 
 def unknown_cells(records: DataFrame, cells: DataFrame) -> DataFrame:
     """Start cells missing from the lookup, with record and distinct-user counts."""
-    keys = cells.select("cell").where("cell != ''")
+    keys = cells.select("cell")
     missing = records.join(keys, records["start_cell"] == keys["cell"], "left_anti")
     return missing.groupBy("start_cell").agg(
         F.count(F.lit(1)).alias("n_records"), F.count_distinct("user_id").alias("n_users")
@@ -93,6 +93,13 @@ def activity_profile(
     return keyed.groupBy(*PROFILE_KEY).agg(F.count(F.lit(1)).alias("n"))
 
 
+def shifted_window(profile: DataFrame, weeks: Sequence[int], window: Sequence[int]) -> DataFrame:
+    """The part of a profile over ``weeks`` that lies in ``window``, with slots counted from its first week."""
+    slots = F.array(*(F.lit(list(weeks).index(w)) for w in window))
+    slot = F.array_position(slots, F.col("week_slot")).cast("int") - 1
+    return profile.withColumn("week_slot", slot).where("week_slot >= 0")
+
+
 def profile_by_window(regional: DataFrame, window_weeks: int = 4) -> DataFrame:
     """Profile over every window of ``window_weeks`` ISO weeks; windows start at
     weeks divisible by ``window_weeks`` and every record falls in its own window."""

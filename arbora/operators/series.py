@@ -3,7 +3,7 @@ removal, pooled comparisons of two variants and approximate quantiles."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_WARMUP = 5
@@ -54,3 +54,50 @@ def approx_quantiles(values: DataFrame, group: list[str], accuracy: int = 10000)
     return values.groupBy(*group).agg(F.count(F.lit(1)).alias("n"), q.alias("_q")).select(
         *group, "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p95")
     )
+
+
+def warmup_lengths(series: DataFrame, key: str = "run_id") -> DataFrame:
+    """How many first values of each series are warm-up, and the mean and deviation after them.
+
+    Leaving out the first ``d`` values (at most half of them) costs the squared deviations
+    of the rest from their mean, over the square of their number. The cheapest ``d`` is the
+    warm-up if it costs less than half of leaving out none; else there is no warm-up. Sums
+    run from the end of the series and from its last value, so that large first values
+    take no digits from the steady ones; costs that differ by rounding are equal.
+    """
+    rest = Window.partitionBy(key).orderBy(F.desc("seq")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    off = series.withColumn("last", F.first("value").over(rest)).withColumn("off", F.col("value") - F.col("last"))
+    off = off.select(key, "seq", "value", "last", F.count("*").over(rest).alias("m"), F.sum("off").over(rest).alias("s"), F.sum(F.col("off") * F.col("off")).over(rest).alias("q"))
+    spread = F.greatest(F.col("q") - F.col("s") * F.col("s") / F.col("m"), F.lit(0.0))
+    cut = F.struct((F.col("seq") - 1).alias("warmup"), (spread / F.col("m") / F.col("m")).alias("cost"), (F.col("last") + F.col("s") / F.col("m")).alias("mean"), F.sqrt(spread / F.col("m")).alias("std"))
+    runs = off.groupBy(key).agg(F.count("*").alias("n"), F.max(F.abs("value")).alias("largest"), F.sort_array(F.collect_list(cut)).alias("cuts"))
+    runs = runs.withColumn("cuts", F.expr("slice(cuts, 1, int(n div 2) + 1)"))
+    least = runs.withColumn("bar", F.expr("array_min(transform(cuts, c -> c.cost)) * (1 + 1e-9D) + pow(largest * 1e-15D, 2)"))
+    best = least.withColumn("best", F.expr("filter(cuts, c -> c.cost <= bar)[0]"))
+    chosen = F.when(F.col("best.cost") < F.col("cuts")[0]["cost"] / 2, F.col("best")).otherwise(F.col("cuts")[0])
+    return best.withColumn("cut", chosen).select(key, "n", F.col("cut.warmup").cast("int").alias("warmup"), "cut.mean", "cut.std")
+
+
+def ratio_interval(values: DataFrame, group: list[str], is_baseline: Column, percent: float = 95.0, redraws: int = 2000, seed: int = 1) -> DataFrame:
+    """Ratio of the baseline's mean ``value`` to the other side's, with a bootstrap interval.
+
+    Each redraw takes from either side as many values as it has, with replacement, and
+    ``low`` and ``high`` enclose the middle ``percent`` of the ratios. Draws are hashed from
+    the group, the redraw and the draw's number, so a run can be repeated. Groups need
+    values above 0 on both sides. Every redraw of a side is one pass over its values within
+    a row; no row holds more than one side's values.
+    """
+    sides = values.groupBy(*group, is_baseline.alias("baseline")).agg(F.sort_array(F.collect_list("value")).alias("held"))
+    sides = sides.where("baseline is not null and size(held) > 0 and held[0] > 0")
+    # Means are taken from the smallest value, so that equal values give exactly their own mean.
+    whole = "held[0] + aggregate(held, 0D, (t, x) -> t + (x - held[0])) / size(held)"
+    key = ", ".join(group)
+    drawn = f"held[int(pmod(xxhash64({key}, baseline, redraw, draw, {int(seed)}L), size(held)))] - held[0]"
+    mean = F.expr(f"held[0] + aggregate(sequence(1, size(held)), 0D, (total, draw) -> total + ({drawn})) / size(held)")
+    means = sides.withColumn("redraw", F.explode(F.sequence(F.lit(1), F.lit(redraws)))).select(*group, "redraw", "baseline", mean.alias("mean"))
+    both = lambda frame, *by: frame.groupBy(*group, *by).agg(F.max(F.when(F.col("baseline"), F.col("mean"))).alias("a"), F.max(F.when(~F.col("baseline"), F.col("mean"))).alias("b"))
+    ratios = both(means, "redraw").where("a is not null and b is not null").withColumn("ratio", F.col("a") / F.col("b"))
+    tail = (100 - percent) / 200
+    ends = ratios.groupBy(*group).agg(F.percentile_approx("ratio", [tail, 1 - tail], 100_000).alias("ends"))
+    found = both(sides.withColumn("mean", F.expr(whole))).join(ends, group)
+    return found.select(*group, (F.col("a") / F.col("b")).alias("speedup"), F.col("ends")[0].alias("low"), F.col("ends")[1].alias("high"))

@@ -54,7 +54,8 @@ def quadtree_cells(points: DataFrame, max_depth: int = DEFAULT_MAX_DEPTH) -> Dat
     cells above them. A cell is kept when it is the root or its parent holds more than
     one point: each cell learns its parent's count in one window over the parent's
     children. ``cx, cy`` are geometric centres; ``mx, my`` (centre of mass) are kept
-    for the far-field walk.
+    for the far-field walk, ``bx, by`` name a cell of the deepest level inside it, the
+    only filled one if the cell is a leaf.
     """
     bottom = F.lit(max_depth)
     deepest = points.groupBy(cell_index(F.col("x"), bottom).alias("_bx"), cell_index(F.col("y"), bottom).alias("_by")).agg(
@@ -66,9 +67,10 @@ def quadtree_cells(points: DataFrame, max_depth: int = DEFAULT_MAX_DEPTH) -> Dat
         F.sum("y").alias("_sy"),
     )
     sums = ["n", "mass", "_mx", "_my", "_sx", "_sy"]
+    within = [F.min(c).alias(c[1:]) for c in ("_bx", "_by")]
     at = deepest.select("*", F.explode(F.sequence(F.lit(0), bottom)).alias("level"))
     above = lambda c: F.expr(f"shiftright({c}, {int(max_depth)} - level)")
-    all_cells = at.groupBy("level", above("_bx").alias("ix"), above("_by").alias("iy")).agg(*[F.sum(c).alias(c) for c in sums])
+    all_cells = at.groupBy("level", above("_bx").alias("ix"), above("_by").alias("iy")).agg(*[F.sum(c).alias(c) for c in sums], *within)
     siblings = Window.partitionBy("level", F.shiftright("ix", 1), F.shiftright("iy", 1))
     kept = all_cells.withColumn("_parent_n", F.sum("n").over(siblings)).where("level = 0 OR _parent_n > 1")
     side = F.lit(1.0) / F.pow(F.lit(2.0), F.col("level"))
@@ -88,27 +90,69 @@ def quadtree_cells(points: DataFrame, max_depth: int = DEFAULT_MAX_DEPTH) -> Dat
         ((F.col("n") == 1) | (F.col("level") == max_depth)).alias("is_leaf"),
         mx.alias("mx"),
         my.alias("my"),
+        "bx",
+        "by",
     )
 
 
 CELL_COLUMNS = ["level", "ix", "iy", "n", "mass", "cx", "cy", "side", "is_leaf"]
 
 
+def _with_leaf(points: DataFrame, leaves: DataFrame, max_depth: int) -> DataFrame:
+    """Join points with their leaf: a leaf fills one cell of the deepest level only, so that cell finds it."""
+    deepest = {b: cell_index(F.col(c), F.lit(max_depth)) for b, c in (("bx", "x"), ("by", "y"))}
+    return points.withColumns(deepest).join(leaves, ["bx", "by"]).drop("bx", "by")
+
+
 def leaf_depths(points: DataFrame, max_depth: int = DEFAULT_MAX_DEPTH) -> DataFrame:
     """The quadtree leaf of every point: its level, cell and the points it shares it with.
 
     Every point lies in exactly one leaf. Shallow leaves mean sparse regions,
     leaves at ``max_depth`` with ``n > 1`` hold coincident or nearly coincident
-    points. The leaf cells are joined back on ``(level, ix, iy)`` after each point
-    is placed in its cell at every level.
+    points.
+    """
+    leaves = quadtree_cells(points, max_depth).where("is_leaf").select("bx", "by", "level", "ix", "iy", F.col("n").alias("leaf_n"))
+    return _with_leaf(points.select("line_no", "id", "x", "y"), leaves, max_depth).select("line_no", "id", "level", "ix", "iy", "leaf_n")
+
+
+def nearest_points(points: DataFrame, max_depth: int = 20) -> DataFrame:
+    """The closest other point of every point of the unit box: ``neighbour_line_no`` and ``distance``.
+
+    Points at one position are neighbours at distance 0. A position that is alone in its
+    leaf has another one in the cell above, so no nearest one is farther than that cell's
+    diagonal: it is looked for in the cells of that size that the circle touches. Few
+    positions can be alone in leaves of one size near a cell, so a crowded cell is read by
+    few searches, and the work grows with the number of points, however they clump.
+    Different positions within one cell of ``max_depth`` are compared with each other.
+
+    ``neighbour_line_no`` and ``distance`` are null for a single point; ``line_no`` names
+    a point, and an empty table gives an empty one.
     """
-    leaves = quadtree_cells(points, max_depth).filter("is_leaf").select("level", "ix", "iy", F.col("n").alias("leaf_n"))
-    level = F.explode(F.sequence(F.lit(0), F.lit(max_depth))).alias("level")
-    placed = points.select("line_no", "id", "x", "y", level).select(
-        "line_no", "id", F.col("level").cast("int").alias("level"),
-        cell_index(F.col("x"), F.col("level")).alias("ix"), cell_index(F.col("y"), F.col("level")).alias("iy"),
+    places = points.groupBy("x", "y").agg(F.min("line_no").alias("first"), F.max("line_no").alias("last"), F.count("*").alias("together"))
+    places = reliable_checkpoint(places)
+    leaves = quadtree_cells(places.withColumn("mass", F.lit(1.0)), max_depth).where("is_leaf").select("bx", "by", (F.col("level") - (F.col("n") == 1).cast("int")).alias("level"))
+    alone = reliable_checkpoint(_with_leaf(places.where("together = 1"), leaves, max_depth).where("level >= 0").selectExpr("x as px", "y as py", "level"))
+    levels = [r.level for r in alone.select("level").distinct().collect()]  # max_depth + 1 at most
+
+    # Cells of the level, counted in cell sides from the point, that a circle of the cell's diagonal touches.
+    side = "shiftleft(1L, level)"
+    reach = lambda c: f"sequence(greatest(floor({c} * {side}) - 2, 0L), least(floor({c} * {side}) + 2, {side} - 1))"
+    gap = lambda c, k: f"greatest({k} - {c} * {side}, {c} * {side} - {k} - 1, 0D)"
+    touched = f"pow({gap('px', 'ix')}, 2) + pow({gap('py', 'iy')}, 2) <= 2.000001D"
+    cells = alone.select("*", F.expr(f"explode({reach('px')})").alias("ix")).select("*", F.expr(f"explode({reach('py')})").alias("iy")).where(touched)
+
+    level = F.explode(F.array(*map(F.lit, levels)).cast("array<int>")).alias("level")
+    others = places.select("x", "y", "first", level)
+    others = others.select("*", *(cell_index(F.col(c), F.col("level")).alias(f"i{c}") for c in ("x", "y")))
+    met = cells.join(others, ["level", "ix", "iy"]).where("x != px or y != py").withColumn("distance", F.hypot(F.col("x") - F.col("px"), F.col("y") - F.col("py")))
+    nearest = met.groupBy("px", "py").agg(F.min_by("first", "distance").alias("near"), F.min("distance").alias("apart"))
+
+    found = places.join(nearest.withColumnsRenamed({"px": "x", "py": "y"}), ["x", "y"], "left")
+    twin = F.when(F.col("line_no") == F.col("first"), F.col("last")).otherwise(F.col("first"))
+    shared = F.col("together") > 1
+    return points.select("line_no", "id", "x", "y").join(found, ["x", "y"]).select(
+        "line_no", "id", F.when(shared, twin).otherwise(F.col("near")).alias("neighbour_line_no"), F.when(shared, 0.0).otherwise(F.col("apart")).alias("distance")
     )
-    return placed.join(leaves, ["level", "ix", "iy"]).select("line_no", "id", "level", "ix", "iy", "leaf_n")
 
 
 def probe_distances(points: DataFrame, probe: DataFrame) -> DataFrame:

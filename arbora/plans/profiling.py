@@ -16,8 +16,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from arbora.operators import clustering
 from arbora.operators import profiling as prof
-from arbora.session import shared_dir, table_path
+from arbora.session import reliable_checkpoint, shared_dir, table_path
 from arbora.sources import calls
 
 log = logging.getLogger("arbora.profiling")
@@ -318,13 +319,36 @@ FROM keyed GROUP BY ALL ORDER BY user_id, region, week_slot, is_weekend, time_sl
 def profile_clusters(spark: SparkSession, tables_dir: str, n_leaves: int = 8) -> DataFrame:
     """Users grouped by activity pattern: largest-first divisive clustering of the
     24-entry profile vectors of every (user, region)."""
-    from arbora.operators.clustering import bisect_largest_first
+    return _pattern_tree(profile_vector(spark, tables_dir), len(prof.DEFAULT_WEEKS), n_leaves).labels(["user_id", "region"])
 
-    vectors = prof.profile_vector(prof.profile_normalize(activity_profile(spark, tables_dir)))
+
+def _pattern_tree(vectors: DataFrame, n_weeks: int, n_leaves: int) -> clustering.Tree:
     points = vectors.withColumn("_pid", F.xxhash64("user_id", "region"))
-    size = prof.SLOTS_PER_WEEK * len(prof.DEFAULT_WEEKS)
-    tree = bisect_largest_first(points, size, id_col="_pid", n_leaves=n_leaves)
-    return tree.labels(["user_id", "region"])
+    return clustering.bisect_largest_first(points, prof.SLOTS_PER_WEEK * n_weeks, id_col="_pid", n_leaves=n_leaves)
+
+
+def run_profile_shift(
+    regional: DataFrame, splits_path: str, weeks_before: Sequence[int] = (10, 11, 12, 13), weeks_after: Sequence[int] = (14, 15, 16, 17), n_leaves: int = 8
+) -> DataFrame:
+    """Whose behaviour changed: the cluster of every (user, region) in two windows of equally many weeks.
+
+    The vectors of the first window are clustered, and the tree's splits are stored at
+    ``splits_path``. Vectors of both windows then go down the stored tree, so equal ones get
+    equal leaves. A leaf is null where the window has no activity of the user and region.
+    """
+    if len(weeks_before) != len(weeks_after):
+        raise ValueError("both windows need the same number of weeks")
+    spark, weeks = regional.sparkSession, sorted({*weeks_before, *weeks_after})
+    profile = reliable_checkpoint(prof.activity_profile(regional, weeks, drop_outside=True))
+    before, after = (prof.profile_vector(prof.profile_normalize(prof.shifted_window(profile, weeks, w)), len(w)) for w in (weeks_before, weeks_after))
+    _pattern_tree(before, len(weeks_before), n_leaves).split_frame(spark).write.parquet(splits_path)
+    splits, size = spark.read.parquet(splits_path), prof.SLOTS_PER_WEEK * len(weeks_before)
+    leaves = [clustering.place_in_tree(v, splits, size, leaf).drop("vector") for v, leaf in ((before, "leaf_before"), (after, "leaf_after"))]
+    return leaves[0].join(leaves[1], ["user_id", "region"], "full")
+
+
+def profile_shift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return run_profile_shift(_regional(spark, tables_dir), f"{shared_dir(spark, 'profile_shift')}/splits")
 
 
 def call_records_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:

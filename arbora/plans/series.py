@@ -7,6 +7,7 @@ state the same results in SQL over the raw table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from arbora.operators import series as ser
 from arbora.session import read_table
@@ -50,6 +51,16 @@ def scheduler_speedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ser.variant_comparison(values, ["algo", "nelems", "partitions"], "dsched", False, True)
 
 
+def warmup_length(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many repetitions each run needed to warm up, and its steady time after that."""
+    return ser.warmup_lengths(log_series(spark, tables_dir))
+
+
+def speedup_interval(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The speed-up of ``scheduler_speedup`` with the interval that holds 95 % of what chance could have given."""
+    return ser.ratio_interval(_steady_with_config(spark, tables_dir), ["algo", "nelems", "partitions"], ~F.col("dsched"))
+
+
 def series_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ser.approx_quantiles(_steady_with_config(spark, tables_dir), ["algo", "dsched", "partitions"])
 

@@ -94,6 +94,11 @@ def quadtree_leaf_depths(spark: SparkSession, tables_dir: str, max_depth: int =
     return sp.leaf_depths(_in_box(spark, tables_dir), max_depth)
 
 
+def nearest_particle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every particle in the box, the closest other one and its distance."""
+    return sp.nearest_points(_in_box(spark, tables_dir))
+
+
 def far_field_sum(spark: SparkSession, tables_dir: str, theta: float = sp.DEFAULT_THETA) -> DataFrame:
     return sp.far_field_sum(_in_box(spark, tables_dir), theta)
 

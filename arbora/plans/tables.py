@@ -51,12 +51,12 @@ def ingest_call_records(spark: SparkSession, calls_glob: str, records_dir: str,
     errors = calls.call_line_errors(lines)
     if _path_exists(spark, records_dir):
         dates = [r["call_date"] for r in records.select("call_date").distinct().collect()]
-        stored = spark.read.parquet(records_dir).filter(F.col("call_date").isin(dates)).select("call_date", *calls.KEY)
+        stored = spark.read.schema(records.schema).parquet(records_dir).filter(F.col("call_date").isin(dates)).select("call_date", *calls.KEY)
         fresh = records.join(stored, ["call_date", *calls.KEY], "left_anti")
     else:
         fresh = records
     if _path_exists(spark, quarantine_dir):
-        errors = errors.join(spark.read.parquet(quarantine_dir).select(*calls.KEY), calls.KEY, "left_anti")
+        errors = errors.join(spark.read.schema(errors.schema).parquet(quarantine_dir).select(*calls.KEY), calls.KEY, "left_anti")
     fresh.write.mode("append").partitionBy("call_date").parquet(records_dir)
     errors.write.mode("append").parquet(quarantine_dir)
     records.unpersist()
