@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arbora.llm.shingles import slices
-from arbora.session import read_table
+from arbora.session import read_table, shared_dir
 
 #: Texts of these characters, without special-token brackets, count the same in lower case.
 _NOT_PLAIN = re.compile(r"[^\x00-ž]|<\|")
@@ -36,7 +36,8 @@ def pretokens(text: str | None, lower: bool) -> Counter[str]:
 
 
 def _apart(word: str) -> tuple[str, ...]:
-    return (word[:-1], word[-1]) if word[-1] in ".," and word[:-1].isalpha() else (word,)
+    # Some capitals gain a mark in lower case, which joins the punctuation after it.
+    return (word[:-1], word[-1]) if word[-1] in ".," and word[:-1].lower().isalpha() else (word,)
 
 
 def _tokenizer(path: str):
@@ -73,8 +74,8 @@ def frequent_pretokens(docs: DataFrame, lower: bool, parts: int = 500_000, most:
         for batch in slices(batches, "text"):
             for text in batch.column("text").to_pylist():
                 found.update(pretokens(text, lower))
-            if len(found) > 4 * parts:
-                found = Counter({w: n for w, n in found.items() if n > 1})
+                if len(found) > 2 * most:
+                    found = Counter(dict(found.most_common(most)))
         least = max(2, sum(found.values()) // parts)
         rows = [(w, n) for w, n in found.items() if n >= least]
         yield pa.RecordBatch.from_pydict({"word": [w for w, _ in rows], "n": [n for _, n in rows]}, schema)
@@ -114,24 +115,26 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, lower: bool = True) -> Da
                             counted += n * k
                         else:
                             others[part] += n
-                words = list(others) or [str(key)]
-                size = len(words)
-                columns[0].extend([doc_id] * size)
-                columns[1].extend([key] * size)
-                columns[2].extend([len((text or "").encode()), *[None] * (size - 1)])
-                columns[3].extend([counted, *[None] * (size - 1)])
-                columns[4].extend(words)
-                columns[5].extend(others.values() if others else [0])
+                size = len(others)
+                columns[0].extend([doc_id] * (size + 1))
+                columns[1].extend([key] * (size + 1))
+                columns[2].extend([len((text or "").encode()), *[None] * size])
+                columns[3].extend([counted, *[None] * size])
+                columns[4].extend([None, *others])
+                columns[5].extend([None, *others.values()])
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
 
+    path = shared_dir(spark, "pretokens")
     keyed = docs.withColumn("text_hash", F.xxhash64("text"))
-    words = keyed.mapInArrow(rest, "doc_id long, text_hash long, n_bytes long, counted long, word string, n int").repartition("word")
+    keyed.mapInArrow(rest, "doc_id long, text_hash long, n_bytes long, counted long, word string, n int").write.parquet(path)
+    rows = spark.read.parquet(path)
+    words = rows.where("word is not null")
     distinct = words.select("word").distinct().select("word", _pieces(tokenizer_file)("word").alias("pieces"))
-    sums = words.join(distinct, "word").groupBy("doc_id", "text_hash").agg(
-        F.count("n_bytes").alias("copies"), F.max("n_bytes").alias("n_bytes"), F.sum("counted").alias("counted"), F.sum(F.col("n") * F.col("pieces")).alias("others")
-    )
-    total = ((F.col("counted") + F.col("others")) / F.col("copies")).cast("long")
-    return sums.withColumn("n_tokens", total).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("doc_id", "n_bytes", "n_tokens")
+    rare = words.join(distinct, "word").select("doc_id", "text_hash", "n_bytes", (F.col("n") * F.col("pieces")).cast("long").alias("counted"))
+    every = rows.where("word is null").select(rare.columns).union(rare)
+    sums = every.groupBy("doc_id", "text_hash").agg(F.count("n_bytes").alias("copies"), F.max("n_bytes").alias("n_bytes"), F.sum("counted").alias("counted"))
+    total = F.expr("counted div copies").alias("n_tokens")
+    return sums.select("doc_id", "n_bytes", total, F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("_copy")).drop("_copy")
 
 
 def token_counts(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None, limit: int = 2048) -> DataFrame:

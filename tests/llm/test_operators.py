@@ -32,6 +32,20 @@ def test_token_counts_equal_the_tokenizer(spark):
     assert sorted(map(str, map(tuple, count_tokens(docs, path).collect()))) == sorted(map(str, expected))
 
 
+def test_random_strings_count_as_the_tokenizer_counts(spark):
+    """Made-up strings of letters, marks and punctuation that tokenizers treat in different ways."""
+    from tokenizers import Tokenizer
+
+    rng = np.random.default_rng(6)
+    parts = [*"aZéİıßŁžſǅ“”’'.,,..-_;:!?()<>|09\u0307\u00a0漢🙂", " ", " ", " ", "\n", "the", "BELEDİYESİ,", "kent", "İ.", "É,", "ΑΣ,"]
+    texts = ["BELEDİYESİ, “kent”", *("".join(rng.choice(parts, rng.integers(1, 30))) for _ in range(4000))]
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    tokenizer = Tokenizer.from_file(path)
+    found = count_tokens(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), path).collect()
+    expected = {k: len(tokenizer.encode(t, add_special_tokens=False).ids) for k, t in enumerate(texts)}
+    assert {(r.doc_id, texts[r.doc_id]): r.n_tokens for r in found} == {(k, texts[k]): n for k, n in expected.items()}
+
+
 def test_page_text():
     page = """<title>t</title><nav><ul><li>menu</ul></nav><article><h1>A &amp; B</h1><script>var t="</p>";</script>
         <p><b>one<br>two<p>three <i>four</i> &lt;p&gt;<div class="comments">reader</div></article><footer>end"""
