@@ -27,7 +27,7 @@ from pyspark.sql.types import (
 
 from arbora.functions.vectors import SumGrid, element_sums, nearer_second_expr, sq_dist_py, squared_distance, squared_distance_sql
 from arbora.operators import kmeans
-from arbora.session import checkpoint_and_cache
+from arbora.session import checkpoint_and_cache, reliable_checkpoint
 
 DEFAULT_C0 = (250.0, 250.0, 250.0, 250.0, 250.0)
 DEFAULT_C1 = (750.0, 750.0, 750.0, 750.0, 750.0)
@@ -416,7 +416,8 @@ class MedianSplitter(Splitter):
             F.percentile_approx("_x", 0.5, self.accuracy).alias("_med"), F.min("_x").alias("_lo"), F.max("_x").alias("_hi")
         )
         cut = F.when(F.col("_med") > F.col("_lo"), F.col("_med")).otherwise((F.col("_lo") + F.col("_hi")) / 2)
-        return cuts.select("node_id", "_axis", cut.alias("_cut"))
+        # One row per node, read once to count the splits and once to apply them.
+        return reliable_checkpoint(cuts.select("node_id", "_axis", cut.alias("_cut")))
 
     def route(self) -> Column:
         return F.when(F.get(F.col("vector"), F.col("_axis")) < F.col("_cut"), F.lit(0)).otherwise(F.lit(1))

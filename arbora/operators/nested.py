@@ -11,9 +11,11 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from arbora.session import reliable_checkpoint
+
 MIN_LENGTH = 3
 
 Combine = Callable[[Column, Column], Column]
@@ -75,9 +77,49 @@ def aggregate_pairs(outer: DataFrame, inner: DataFrame, key: list[str], value: C
 
     ``value`` and ``condition`` may mix columns of both sides, whose names must differ;
     ``reductions`` are named aggregates of the column ``value``. ``key`` tells outer rows
-    apart. An outer row without such inner rows stays and reduces a single null. Pairs are
-    reduced in the task that forms them, so only one row per outer row is shuffled.
+    apart. An outer row without such inner rows stays and reduces a single null. Spark sends
+    the whole inner side to every task, so it must be small; for thresholds on a large one
+    use :func:`aggregate_above`. Pairs are reduced in the task that forms them, so only one row per outer row is shuffled.
     """
     pairs = outer.join(inner.withColumn("_met", F.lit(True)), condition, "left")
     values = pairs.select(*key, F.when(F.col("_met"), value).alias("value"))
     return values.groupBy(*key).agg(*[r.alias(name) for name, r in reductions.items()])
+
+
+def aggregate_above(outer: DataFrame, inner: DataFrame, bound: str, at: str, value: str) -> DataFrame:
+    """Add ``n``, ``total``, ``smallest`` and ``largest`` of ``value`` over the inner rows whose ``at`` exceeds each outer row's ``bound``.
+
+    The result of :func:`aggregate_pairs` for a condition of this form, without its pairs,
+    so both sides may be large. Inner rows and distinct bounds are sorted together from
+    high to low and dealt out in ranges. Each task keeps running results over its range,
+    and a table of one row per task adds those of the ranges before. ``n`` is 0 and the
+    others are null where no inner row is above, or the bound is null; inner rows with a
+    null ``at`` are above none. Columns of these four names are replaced.
+    """
+    results = ["n", "total", "smallest", "largest"]
+    outer, spark = outer.drop(*results), outer.sparkSession
+    points = inner.where(F.col(at).isNotNull()).select(F.col(at).alias("at"), F.lit(False).alias("asks"), F.col(value).alias("value"))
+    bounds = outer.select(F.col(bound).alias("at")).dropna().distinct().select("at", F.lit(True).alias("asks"), F.lit(None).cast(inner.schema[value].dataType).alias("value"))
+    # A bound stands before the inner rows that equal it.
+    order = [F.desc("at"), F.desc("asks")]
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    dealt = reliable_checkpoint(points.union(bounds).repartitionByRange(tasks, *order).withColumn("task", F.spark_partition_id()))
+
+    count = F.count(F.when(~F.col("asks"), F.lit(1)))
+    so_far = dict(zip(results, (count, F.sum("value"), F.min("value"), F.max("value"))))
+    within = Window.partitionBy("task").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = dealt.withColumns({c: r.over(within) for c, r in so_far.items()}).where("asks")
+    before = Window.orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    merge = dict(zip(results, (F.sum, F.sum, F.min, F.max)))
+    ranges = dealt.groupBy("task").agg(*(r.alias(c) for c, r in so_far.items()))
+    earlier = ranges.select("task", *(merge[c](c).over(before).alias(f"_{c}") for c in results))
+
+    joined = running.join(earlier, "task")
+    both = {
+        "n": F.col("n") + F.coalesce("_n", F.lit(0)),
+        "total": F.coalesce(F.col("total") + F.col("_total"), "total", "_total"),
+        "smallest": F.least("smallest", "_smallest"),
+        "largest": F.greatest("largest", "_largest"),
+    }
+    found = joined.select(F.col("at").alias("_bound"), *(c.alias(name) for name, c in both.items()))
+    return outer.join(found, outer[bound] == found["_bound"], "left").drop("_bound").fillna(0, ["n"])

@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arbora.operators import clustering
+from arbora.operators import clustering, nested
 from arbora.operators import profiling as prof
 from arbora.session import reliable_checkpoint, shared_dir, table_path
 from arbora.sources import calls
@@ -351,6 +351,23 @@ def profile_shift(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_profile_shift(_regional(spark, tables_dir), f"{shared_dir(spark, 'profile_shift')}/splits")
 
 
+def busier_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How concentrated traffic is: for every user, their records, and the number and share of all records of busier users."""
+    users = _records(spark, tables_dir).groupBy("user_id").agg(F.count("*").alias("n_records"))
+    users = reliable_checkpoint(users)
+    above = nested.aggregate_above(users, users, "n_records", "n_records", "n_records")
+    every = users.agg(F.sum("n_records").alias("every"))
+    share = F.coalesce("total", F.lit(0)) / F.col("every")
+    return above.crossJoin(F.broadcast(every)).select("user_id", "n_records", F.col("n").alias("n_busier"), share.alias("busier_share"))
+
+
+BUSIER_USERS_SQL = f"""WITH {CALL_RECORDS_CTE}, users AS (SELECT user_id, count(*)::BIGINT AS n_records FROM records GROUP BY user_id),
+levels AS (SELECT n_records, count(*) AS users, sum(n_records) AS total FROM users GROUP BY n_records),
+above AS (SELECT a.n_records, coalesce(sum(b.users), 0)::BIGINT AS n_busier, coalesce(sum(b.total), 0) / (SELECT sum(n_records) FROM users) AS busier_share
+          FROM levels a LEFT JOIN levels b ON b.n_records > a.n_records GROUP BY a.n_records)
+SELECT user_id, n_records, n_busier, busier_share::DOUBLE AS busier_share FROM users JOIN above USING (n_records)"""
+
+
 def call_records_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest the exports into a fresh record table, then ingest them again:
     the second run finds every key stored and adds nothing."""

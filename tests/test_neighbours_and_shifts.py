@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from arbora.operators import clustering as cl
+from arbora.operators import nested
 from arbora.operators import series as ser
 from arbora.operators import spatial as sp
 from arbora.plans import profiling, series, spatial
@@ -123,3 +124,15 @@ def test_users_with_equal_activity_share_a_cluster(spark, data_root):
     leaves = {(r.user_id, r.region): r.leaf_id for r in profiling.profile_clusters(spark, tables, n_leaves=2).collect()}
     assert set(leaves) == set(vectors) and set(leaves.values()) == {1, 2}
     assert len({(vectors[k], leaf) for k, leaf in leaves.items()}) == len(set(vectors.values()))
+
+
+def test_threshold_aggregates_equal_those_of_pairs(spark):
+    rng = random.Random(9)
+    numbers = lambda n: [rng.choice([None, *range(-5, 30)]) for _ in range(n)]
+    outer = spark.createDataFrame(list(enumerate(numbers(300))), "id long, bound long")
+    inner = spark.createDataFrame(list(zip(numbers(400), numbers(400))), "at long, value long")
+    reductions = {"n": F.count("value"), "total": F.sum("value.v"), "smallest": F.min("value.v"), "largest": F.max("value.v")}
+    for held in (inner, inner.where("false"), inner.where("at > 28")):
+        found = nested.aggregate_above(outer.withColumn("n", F.lit("x")), held, "bound", "at", "value").drop("bound")
+        pairs = nested.aggregate_pairs(outer, held.withColumnRenamed("value", "v"), ["id"], F.struct("v"), F.col("at") > F.col("bound"), reductions)
+        assert sorted(map(str, map(tuple, found.collect()))) == sorted(map(str, map(tuple, pairs.collect())))

@@ -15,6 +15,7 @@ CASES = [
     (profiling.scan_cell_regions, profiling.CELL_REGIONS_SQL),
     (profiling.known_cell_records, profiling.KNOWN_CELL_RECORDS_SQL),
     (profiling.unknown_cells, profiling.UNKNOWN_CELLS_SQL),
+    (profiling.busier_users, profiling.BUSIER_USERS_SQL),
     (profiling.lookup_region, profiling.LOOKUP_REGION_SQL),
     (profiling.commuting_matrix, profiling.COMMUTING_MATRIX_SQL),
     (profiling.region_moves, profiling.REGION_MOVES_SQL),
