@@ -44,9 +44,13 @@ MARKS = frozenset(
     " footer gdpr menu modal nav navbar navigation newsletter notice notices popup promo promoted promotion related replies reply share sharing"
     " sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Those of them that name comments, adverts and sign-ups even as part of a class name inside an article.
+INSERTED = frozenset("ad ads advert advertisement adverts comment comments disqus newsletter promo sponsor sponsored subscribe".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: How surely an element is marked: by one word of a name, a whole id or label, or a whole class name, role or tag.
 WORD, LABEL, WHOLE = 1, 2, 3
+#: Depths from which elements that are not surely marked, and then all, put their content into the element around them.
+DEEP, DEEPEST = 200, 400
 
 
 @dataclass(slots=True)
@@ -57,12 +61,13 @@ class Element:
     digest: int = 0
     #: "main" or "article" if such an element stands inside.
     holds: str = ""
+    depth: int = 0
 
 
 def parse(page: str) -> Element:
     """Tree of a page's elements; unclosed, stray and cut-off tags are tolerated."""
     root = Element("")
-    marked: list[tuple[Element, int, Element | None]] = []
+    marked: list[tuple[Element, int, int, Element | None]] = []
     open_elements, at, end = [root], 0, len(page)
     while at < end:
         found = _MARKUP.search(page, at)
@@ -81,6 +86,8 @@ def parse(page: str) -> Element:
             for k in range(len(open_elements) - 1, 0, -1):
                 if open_elements[k].tag == tag:
                     del open_elements[k:]
+                    if open_elements[-1].depth >= DEEP and tag in BLOCKS:
+                        open_elements[-1].children.append(Element("div"))
                     break
                 if tag not in BLOCKS and open_elements[k].tag in BLOCKS:
                     break
@@ -91,11 +98,17 @@ def parse(page: str) -> Element:
         for names in SIBLINGS:
             if tag in names and open_elements[-1].tag in names:
                 open_elements.pop()
-        element = Element(tag, tag in RAW)
-        mark = WHOLE if tag in CHROME else _mark(tag, found["attributes"])
+        above = open_elements[-1]
+        element = Element(tag, tag in RAW, depth=above.depth + 1)
+        mark, inside = (WHOLE, WHOLE) if tag in CHROME else _mark(tag, found["attributes"])
+        if above.depth >= (DEEPEST if mark > WORD or tag in ("article", "main") else DEEP) and tag not in RAW | VOID:
+            if tag in BLOCKS:
+                above.children.append(Element("div"))
+            open_elements.append(Element(tag, children=above.children, depth=above.depth))
+            continue
         if mark and tag not in RAW:
             around = next((x for x in reversed(open_elements) if x.tag in ("article", "main")), None)
-            marked.append((element, mark, around))
+            marked.append((element, mark, inside, around))
         if tag in ("article", "main"):
             for x in open_elements:
                 x.holds = "main" if "main" in (tag, x.holds) else tag
@@ -103,44 +116,49 @@ def parse(page: str) -> Element:
         if tag in RAW:
             close = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(page, at)
             at = close.end() if close else end
-        elif tag not in VOID and len(open_elements) < 400:
+        elif tag not in VOID:
             open_elements.append(element)
     _drop_chrome(root, marked)
     return root
 
 
-def _mark(tag: str, attributes: str) -> int:
-    """How surely an element's attributes say that it is no main text; 0 if they don't."""
+def _mark(tag: str, attributes: str) -> tuple[int, int]:
+    """How surely an element's attributes say that it is no main text, outside and inside an article; 0 if they don't."""
     if not attributes or tag in ("html", "body", "main", "article"):
-        return 0
-    mark = 0
+        return 0, 0
+    mark = inside = 0
     for name, *values in _ATTRIBUTE.findall(attributes):
         name = name.lower()
         if name == "hidden":
-            return WHOLE
+            return WHOLE, WHOLE
         if name in ("class", "id", "role", "aria-label"):
             value = "".join(values).lower()
             if not MARKS.isdisjoint(value.split()) and (name in ("class", "role") or value.strip() in MARKS):
                 mark = max(mark, WHOLE if name in ("class", "role") else LABEL)
-            elif tag not in HEADINGS and not MARKS.isdisjoint(re.split(r"[^a-z]+", value)):
+                if name in ("class", "role") or tag not in HEADINGS and value.strip() in INSERTED:
+                    inside = WHOLE
+            elif tag not in HEADINGS and not MARKS.isdisjoint(words := re.split(r"[^a-z]+", value)):
                 mark = max(mark, WORD)
-    return mark
+                if name == "class" and not INSERTED.isdisjoint(words):
+                    inside = max(inside, WORD)
+    return mark, inside
 
 
-def _drop_chrome(root: Element, marked: list[tuple[Element, int, Element | None]]) -> None:
+def _drop_chrome(root: Element, marked: list[tuple[Element, int, int, Element | None]]) -> None:
     """Set ``chrome`` on marked elements, given with their innermost article or main element.
 
-    Inside an article, or a main element without one, only tags and whole class names and
-    roles count. What holds the main element or the page's article stays, and so does an
-    element marked by a single word that holds most of the text.
+    Inside an article, or a main element without one, only tags, whole class names and
+    roles, and names of comments, adverts and sign-ups count. What holds the main element or
+    the page's article stays, and so does a form, or an element marked by a single word,
+    that holds most of the text.
     """
     unsure, around_articles = [], []
-    for element, mark, around in marked:
-        if mark < WHOLE and around and (around.tag == "article" or around.holds != "article"):
-            continue
-        if element.holds == "main" or element.holds and mark == WORD:
+    for element, mark, inside, around in marked:
+        if around and (around.tag == "article" or around.holds != "article"):
+            mark = inside
+        if not mark or element.holds == "main" or element.holds and mark == WORD:
             continue
-        if mark == WORD:
+        if mark == WORD or element.tag == "form" and not element.holds:
             unsure.append(element)
             continue
         element.chrome = True

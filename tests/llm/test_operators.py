@@ -73,6 +73,25 @@ def test_only_parts_around_the_article_go(page, text):
     assert main_text(page) == text
 
 
+@pytest.mark.parametrize("part", ['section id="comments"', 'ol class="comment-list"', 'div class="newsletter-signup"', 'div class="ad-slot"', "form"])
+@pytest.mark.parametrize("around", ["article", "main"])
+def test_inserted_parts_of_an_article_go(part, around):
+    page = f"<{around}><p>one two three four</p><{part}><p>x</p></{part.split()[0]}><section id='comments-on-law'><h2 id='comments'>five</h2></section></{around}>"
+    assert main_text(page) == "one two three four\n\nfive"
+
+
+def test_page_inside_a_form():
+    page = "<form id='aspnetForm'><div class='menu'>x</div><h1>one</h1><p>two three</p><form>search</form><div id='footer'>x</div></form>"
+    assert main_text(page).startswith("one\n\ntwo three")
+
+
+@pytest.mark.parametrize("wrapper", ["<font>", "<div>", "<b><i>", "<div class='ad-free'>"])
+def test_deep_pages_lose_no_structure(wrapper):
+    deep = wrapper * 1000
+    page = f"<p>start of the text{deep}<nav>menu <b>x</b></nav><p>one two</p><div class='menu'><div>x</div></div><ul><li>three<li>four</ul><footer><div>end</div></footer>"
+    assert main_text(page) == "start of the text\n\none two\n\nthree\n\nfour"
+
+
 @pytest.mark.parametrize(
     ("page", "text"),
     [
