@@ -88,8 +88,8 @@ def test_page_inside_a_form():
 @pytest.mark.parametrize("wrapper", ["<font>", "<div>", "<b><i>", "<div class='ad-free'>"])
 def test_deep_pages_lose_no_structure(wrapper):
     deep = wrapper * 1000
-    page = f"<p>start of the text{deep}<nav>menu <b>x</b></nav><p>one two</p><div class='menu'><div>x</div></div><ul><li>three<li>four</ul><footer><div>end</div></footer>"
-    assert main_text(page) == "start of the text\n\none two\n\nthree\n\nfour"
+    page = f"<p>start{deep}<nav>menu <b>x</b></nav><p>one two</p><div class='menu'><div>x</div></div><ul><li>three<li>four</ul><footer><div>end</div></footer>"
+    assert main_text(page) == "start\n\none two\n\nthree\n\nfour"
 
 
 @pytest.mark.parametrize(
