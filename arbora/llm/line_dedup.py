@@ -9,7 +9,7 @@ over, and the rest are verified.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -18,13 +18,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arbora.llm.components import components
-from arbora.llm.set_links import in_filter, links_within_blocks, membership_filter, merged_keys, sharing_a_key, sized_ids
+from arbora.llm.set_links import (
+    blocks_of,
+    by_rarity,
+    in_filter,
+    key_rows,
+    links_within_blocks,
+    membership_filter,
+    parity_sketch,
+    possible_blocks,
+    prefix_length,
+    shingle_order,
+    sized_ids,
+)
 from arbora.llm.shingles import mix, shingles, slices, words
 from arbora.session import read_table, reliable_checkpoint
 
-#: Counters that token frequencies are estimated with; their number does not depend on the data.
-_CELLS = 1 << 16
-
 
 class LineSets:
     """Token sets of all lines of a batch of texts, as flat arrays."""
@@ -52,56 +61,35 @@ class LineSets:
             self.ids[full] = sized_ids(np.add.reduceat(mix(self.tokens, 3), self.starts[full]), self.sizes[full])
 
 
-def token_order(docs: DataFrame, width: int) -> np.ndarray:
-    """Frequency levels of token cells: 0 for ordinary ones, more for each doubling above the spread of the counts."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cells = np.zeros(_CELLS, np.int64)
-        for batch in slices(batches, "text"):
-            hashes, offsets, _, _ = words(batch.column("text"))
-            tokens, _ = shingles(hashes, offsets, width)
-            cells += np.bincount((tokens >> np.uint64(48)).astype(np.int64), minlength=_CELLS)
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(_CELLS)), pa.array(cells)], ["cell", "n"])
-
-    counts = docs.select("text").mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n"))
-    cells = np.zeros(_CELLS)
-    for cell, n in counts.toLocalIterator():
-        cells[cell] = n
-    usual = np.median(cells)
-    return np.clip(np.ceil(np.log2(np.maximum(cells - usual, 1) / (6 * np.sqrt(usual + 1)) + 1e-9)), 0, 15).astype(np.uint64)
-
-
-def by_rarity(tokens: np.ndarray, order: np.ndarray) -> np.ndarray:
-    """Replace tokens by numbers that sort from rare to frequent."""
-    return (order[(tokens >> np.uint64(48)).astype(np.int64)] << np.uint64(60)) | (mix(tokens, 41) >> np.uint64(4))
-
-
 class PrefixLists:
     """Similarity search with prefix, length and positional filters over sets sorted from rare to frequent."""
 
-    def __init__(self, sets: list[np.ndarray]):
-        self.sets, self.lists = sets, {}
+    exact = True
+
+    def __init__(self, sets: list[np.ndarray], percent: int):
+        self.sets, self.percent = sets, percent
         self.sizes = np.array([len(s) for s in sets])
-        for k, found in enumerate(sets):
-            for place, token in enumerate(found.tolist()):
-                self.lists.setdefault(token, []).append((k, place))
-
-    def search(self, found: np.ndarray, percent: int) -> np.ndarray:
-        """Numbers of the sets whose similarity with ``found`` is ``percent`` or more."""
-        n, out, passed = len(found), [], set()
-        for place, token in enumerate(found[: n - -(-n * percent // 100) + 1].tolist()):
-            for k, other in self.lists.get(token, ()):
-                if k in passed:
-                    continue
-                passed.add(k)  # the first shared token decides: its places bound the overlap
-                size = int(self.sizes[k])
-                most = 1 + min(n - place - 1, size - other - 1)
-                if size * 100 < n * percent or n * 100 < size * percent or most * (100 + percent) < percent * (n + size):
-                    continue
-                shared = len(np.intersect1d(found, self.sets[k], assume_unique=True))
-                if 100 * shared >= percent * (n + size - shared):
-                    out.append(k)
-        return np.array(out, np.int64)
+        lengths = prefix_length(self.sizes, percent)
+        tokens = np.concatenate([s[:n] for s, n in zip(sets, lengths)])
+        owner = np.repeat(np.arange(len(sets)), lengths)
+        order = np.argsort(tokens, kind="stable")
+        self.tokens, self.owner = tokens[order], owner[order]
+        self.place = (np.arange(len(tokens)) - (np.cumsum(lengths) - lengths)[owner])[order]
+
+    def search(self, found: np.ndarray) -> np.ndarray:
+        """Numbers of the sets linked to ``found``."""
+        n, percent = len(found), self.percent
+        first = found[: prefix_length(n, percent)]
+        starts, ends = (np.searchsorted(self.tokens, first, side) for side in ("left", "right"))
+        at = np.concatenate([np.arange(a, b) for a, b in zip(starts, ends)] or [np.zeros(0, np.int64)])
+        place = np.repeat(np.arange(len(first)), ends - starts)
+        # The first shared token decides: its places bound the overlap.
+        others, once = np.unique(self.owner[at], return_index=True)
+        sizes = self.sizes[others]
+        most = 1 + np.minimum(n - place[once] - 1, sizes - self.place[at[once]] - 1)
+        fits = (sizes * 100 >= n * percent) & (n * 100 >= sizes * percent) & (most * (100 + percent) >= percent * (n + sizes))
+        shared = ((k, len(np.intersect1d(found, self.sets[k], assume_unique=True))) for k in others[fits].tolist())
+        return np.array([k for k, both in shared if 100 * both >= percent * (n + len(self.sets[k]) - both)], np.int64)
 
 
 def repeated_lines(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -111,20 +99,29 @@ def repeated_lines(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     group, of which the first line by document id, then place, stays. Lines without words
     are in no group. Wholly identical rows are one document.
     """
-    order = docs.sparkSession.sparkContext.broadcast(token_order(docs, width))
-
-    def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
-            found = LineSets(batch.column("text"), width, order.value)
-            _, first = np.unique(found.ids, return_index=True)
-            once = np.zeros(len(found.ids), bool)
-            once[first] = True
-            length = found.sizes - -(-found.sizes * percent // 100) + 1
-            taken = once[found.line] & (np.arange(len(found.line)) - found.starts[found.line] < length[found.line])
-            if taken.any():
-                yield merged_keys([found.tokens[taken]], [found.ids[found.line[taken]]])
-
-    blocks = components(sharing_a_key(docs.select("text").mapInArrow(prefixes, "key long, id long"))).withColumnRenamed("component", "block")
+    order = docs.sparkSession.sparkContext.broadcast(shingle_order(docs, width))
+
+    def keyed(test: Callable | None) -> DataFrame:
+        def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in slices(batches, "text"):
+                found = LineSets(batch.column("text"), width, order.value)
+                lengths = prefix_length(found.sizes, percent)
+                _, first = np.unique(found.ids, return_index=True)
+                once = np.zeros(len(found.ids), bool)
+                once[first] = True
+                taken = once[found.line] & (np.arange(len(found.line)) - found.starts[found.line] < lengths[found.line])
+                ids, sketches = [], []
+                if test:
+                    taken[taken] = test(found.tokens[taken])
+                    for k in np.unique(found.line[taken]).tolist():
+                        ids.append(int(found.ids[k]))
+                        sketches.append(parity_sketch(found.tokens[found.starts[k] : found.starts[k] + found.sizes[k]]).tobytes())
+                yield key_rows(found.tokens[taken], found.ids[found.line[taken]], ids, sketches)
+
+        return docs.select("text").mapInArrow(rows, "key long, id long, found binary")
+
+    blocks, sketches = blocks_of(keyed)
+    blocks = possible_blocks(sketches, blocks, percent)
     bits = docs.sparkSession.sparkContext.broadcast(membership_filter(blocks, "id"))
 
     def lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

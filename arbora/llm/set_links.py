@@ -4,19 +4,21 @@ Two documents are linked when the Jaccard similarity of their sets reaches a thr
 The join finds every link's documents without forming pairs within a group of copies:
 
 1. Equal sets share an id made from their content, so copies count once.
-2. A linked pair differs in so few shingles that, when the hash range is cut into a few
-   more parts than that, one part holds the same shingles in both sets. Sets that share
-   such a part form a block; every link lies within a block.
-3. Sets that link to the first set of their block need no further search.
-4. The others search their block by T-occurrence: a linked set must stand in at least T of
-   the inverted lists of the searching set's shingles. Short lists are merged and counted,
-   long ones are only probed for the sets that can still reach T.
+2. With shingles ordered from rare to frequent, two linked sets share one of the first few
+   of each. All sets that share such a shingle form a block with the least id among them.
+   A set may be in several blocks, and blocks are never joined to larger ones.
+3. A parity sketch, about 1/32 of a set's size, bounds from below how many shingles two
+   sets do not share. Sets that no other set of their block can link to leave it.
+4. What is left of a block is searched by T-occurrence: a linked set must stand in at least
+   T of the inverted lists of the searching set's shingles. Short lists are merged and
+   counted, long ones are only probed for the sets that can still reach T. The block's first
+   set searches first, and sets that link to it need no search of their own.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -30,16 +32,8 @@ from arbora.session import read_table, reliable_checkpoint
 
 #: Bits of the filter that keeps sets without any shared part out of the later steps.
 FILTER_BITS = 26
-#: Part hashes that a task gathers before it merges equal ones.
-_FLUSH = 1_000_000
-
-
-def size_class(n: int, growth: float = 1.5) -> tuple[int, int]:
-    """Number and greatest size of the size class that ``n`` falls in."""
-    number, top = 0, 6
-    while n > top:
-        number, top = number + 1, int(top * growth) + 1
-    return number, top
+#: Counters that shingle frequencies are estimated with; their number does not depend on the data.
+_CELLS = 1 << 16
 
 
 def sized_ids(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -54,30 +48,40 @@ def set_id(found: np.ndarray) -> int:
     return int(sized_ids(np.array([mix(found, 3).sum()], np.uint64), np.array([len(found)]))[0])
 
 
-def part_hashes(found: np.ndarray, percent: int) -> list[np.ndarray]:
-    """Hashes of the parts of a sorted set, by size class.
+def shingle_order(docs: DataFrame, width: int) -> np.ndarray:
+    """Frequency levels of shingle cells: 0 for ordinary ones, more for each doubling above the spread of the counts."""
 
-    With at most ``most`` shingles in one set but not the other, one of ``most + 1``
-    parts agrees. Parts of fewer than three shingles say little, as a common phrase fills
-    them; so only larger ones count, and a set with too few of them is cut again with
-    another seed, more parts and a lower bar. The set with fewer cuts then agrees with its
-    partner in a part that counts.
-    """
-    n, out = len(found), []
-    classes = {size_class(n), size_class(n * 100 // percent)}
-    for number, top in sorted(classes):
-        most = 2 * top * (100 - percent) // (100 + percent)
-        for again in range(64):
-            cut = most + 1 + (1 + most // 8) * (again + 1)
-            values = found if not again else np.sort(mix(found, 11 + again))
-            part = ((values >> np.uint64(32)) * np.uint64(cut)) >> np.uint64(32)
-            first = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]]))
-            sums = np.add.reduceat(mix(values, 17), first)
-            counts = np.diff(np.append(first, n)) >= max(1, 3 - again)
-            out.append(mix(sums ^ mix(part[first], 1000 * number + again), 19)[counts])
-            if counts.sum() > most:
-                break
-    return out
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cells = np.zeros(_CELLS, np.int64)
+        for batch in slices(batches, "text"):
+            hashes, offsets, _, _ = words(batch.column("text"))
+            found, _ = shingles(hashes, offsets, width)
+            cells += np.bincount((found >> np.uint64(48)).astype(np.int64), minlength=_CELLS)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(_CELLS)), pa.array(cells)], ["cell", "n"])
+
+    counts = docs.select("text").mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n"))
+    cells = np.zeros(_CELLS)
+    for cell, n in counts.toLocalIterator():
+        cells[cell] = n
+    usual = np.median(cells)
+    return np.clip(np.ceil(np.log2(np.maximum(cells - usual, 1) / (6 * np.sqrt(usual + 1)) + 1e-9)), 0, 15).astype(np.uint64)
+
+
+def by_rarity(found: np.ndarray, order: np.ndarray) -> np.ndarray:
+    """Replace shingles by numbers that sort from rare to frequent."""
+    return (order[(found >> np.uint64(48)).astype(np.int64)] << np.uint64(60)) | (mix(found, 41) >> np.uint64(4))
+
+
+def prefix_length(n, percent: int):
+    """How many of a set's rarest shingles to compare; none if only an equal set can link to one of ``n``."""
+    return (n - -(-n * percent // 100) + 1) * (n * 100 >= (n + 1) * percent)
+
+
+def parity_sketch(found: np.ndarray) -> np.ndarray:
+    """The set's size, then at least two bits for each shingle: whether an odd number of shingles falls on each."""
+    bits = 64 << max(0, (2 * len(found) - 1).bit_length() - 6)
+    odd = np.bincount((found & np.uint64(bits - 1)).astype(np.int64), minlength=bits).astype(np.uint8) & 1
+    return np.concatenate([np.array([len(found)], np.uint64), np.packbits(odd, bitorder="little").view(np.uint64)])
 
 
 def _sets(batch: pa.RecordBatch, width: int) -> Iterator[np.ndarray]:
@@ -99,50 +103,32 @@ def document_sets(docs: DataFrame, width: int) -> DataFrame:
     return docs.withColumn("_set", describe("text")).select(*docs.columns, "_set.*")
 
 
-def merged_keys(keys: list[np.ndarray], ids: list[np.ndarray]) -> pa.RecordBatch:
-    """Each key once, with the least of the ids that share it; the others get a key of their own with that id."""
-    key, owner = np.concatenate(keys), np.concatenate(ids)
-    order = np.lexsort((owner, key))
-    key, owner = key[order], owner[order]
-    first = np.concatenate([[True], key[1:] != key[:-1]])[: len(key)]
-    hub = owner[np.flatnonzero(first)][np.cumsum(first) - 1]
-    pairs = np.unique(np.stack([owner[~first], hub[~first]], 1), axis=0)
-    pairs = pairs[pairs[:, 0] != pairs[:, 1]]
-    link = mix(mix(pairs[:, 0].copy().view(np.uint64), 23) ^ pairs[:, 1].copy().view(np.uint64), 29)
-    key, owner = np.concatenate([key[first], link, link]), np.concatenate([owner[first], pairs[:, 0], pairs[:, 1]])
-    return pa.RecordBatch.from_arrays([pa.array(signed(key)), pa.array(owner)], ["key", "id"])
-
-
-def sharing_a_key(found: DataFrame) -> DataFrame:
-    """Pairs ``(a, b)`` that link every id of a key to the key's least id."""
-    return found.repartition("key").selectExpr("id as a", "min(id) over (partition by key) as b").where("a != b").distinct()
-
-
-def shared_parts(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """Pairs ``(a, b)`` of set ids that share a part of their sets.
+def blocks_of(keyed: Callable[[Callable | None], DataFrame]) -> tuple[DataFrame, DataFrame]:
+    """Blocks ``(id, block)`` of sets that share a key, and the sketches ``(id, found)`` of these sets.
 
-    A task sends each part hash once for many sets that share it.
+    ``keyed(test)`` gives rows ``(key, id)`` for keys that pass ``test``, and, where there is
+    a test, rows ``(id, found)`` without a key for the sets that hold such keys. The first
+    call finds the keys of several sets; the second sends little but these. Hot keys are
+    combined before the shuffle, and their join is split.
     """
-
-    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: set[int] = set()
-        held, ids, n = [], [], 0
-        for batch in slices(batches, "text"):
-            for found in _sets(batch, width):
-                if not len(found) or (key := set_id(found)) in seen:
-                    continue
-                seen.add(key)
-                for x in part_hashes(found, percent):
-                    held.append(x)
-                    ids.append(np.full(len(x), key))
-                    n += len(x)
-            if n > _FLUSH:
-                yield merged_keys(held, ids)
-                held, ids, n = [], [], 0
-        if held:
-            yield merged_keys(held, ids)
-
-    return sharing_a_key(docs.select("text").mapInArrow(parts, "key long, id long"))
+    shared = reliable_checkpoint(keyed(None).groupBy("key").agg(F.min("id").alias("block"), F.max("id").alias("last")).where("block != last").drop("last"))
+    bits = shared.sparkSession.sparkContext.broadcast(membership_filter(shared, "key"))
+    rows = reliable_checkpoint(keyed(lambda keys: in_filter(bits.value, signed(keys))))
+    blocks = rows.where("key is not null").join(shared, "key").select("id", "block").distinct()
+    return reliable_checkpoint(blocks), rows.where("key is null").select("id", "found")
+
+
+def key_rows(keys: np.ndarray, owners: np.ndarray, ids: list[int], sketches: list[bytes]) -> pa.RecordBatch:
+    """Rows for ``blocks_of``."""
+    none = pa.nulls(len(ids), pa.int64())
+    return pa.RecordBatch.from_arrays(
+        [
+            pa.concat_arrays([pa.array(signed(keys), pa.int64()), none]),
+            pa.concat_arrays([pa.array(owners, pa.int64()), pa.array(ids, pa.int64())]),
+            pa.concat_arrays([pa.nulls(len(keys), pa.binary()), pa.array(sketches, pa.binary())]),
+        ],
+        ["key", "id", "found"],
+    )
 
 
 def membership_filter(ids: DataFrame, column: str) -> np.ndarray:
@@ -160,10 +146,42 @@ def in_filter(bits: np.ndarray, ids: np.ndarray) -> np.ndarray:
     return (bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 > 0
 
 
+class ParitySketches:
+    """Search for sets that may be linked, by their sizes and parity sketches; it misses none that is."""
+
+    exact = False
+
+    def __init__(self, sketches: list[np.ndarray], percent: int):
+        self.percent = percent
+        self.sizes = np.array([s[0] for s in sketches], np.int64)
+        lengths = np.array([len(s) - 1 for s in sketches])
+        self.tables = [(k, np.stack([sketches[i][1:] for i in k])) for k in (np.flatnonzero(lengths == n) for n in np.unique(lengths))]
+
+    def search(self, found: np.ndarray) -> np.ndarray:
+        """Numbers of the sets that may be linked to the set of sketch ``found``."""
+        n, percent, out = int(found[0]), self.percent, []
+        for numbers, table in self.tables:
+            sizes = self.sizes[numbers]
+            fits = np.flatnonzero((sizes * 100 >= n * percent) & (n * 100 >= sizes * percent))
+            if not len(fits):
+                continue
+            own, others = found[1:], table[fits]
+            while len(own) > others.shape[1]:
+                own = own[: len(own) // 2] ^ own[len(own) // 2 :]
+            while others.shape[1] > len(own):
+                others = others[:, : others.shape[1] // 2] ^ others[:, others.shape[1] // 2 :]
+            apart = np.bitwise_count(others ^ own).sum(1, dtype=np.int64)
+            out.append(numbers[fits[apart * (100 + percent) <= (sizes[fits] + n) * (100 - percent)]])
+        return np.concatenate(out) if out else np.zeros(0, np.int64)
+
+
 class InvertedLists:
     """Which sets hold each shingle, for T-occurrence searches."""
 
-    def __init__(self, sets: list[np.ndarray]):
+    exact = True
+
+    def __init__(self, sets: list[np.ndarray], percent: int):
+        self.percent = percent
         self.sizes = np.array([len(s) for s in sets])
         every = np.concatenate(sets)
         owner = np.repeat(np.arange(len(sets), dtype=np.int32), self.sizes)
@@ -172,8 +190,9 @@ class InvertedLists:
         self.keys, first = np.unique(every[order], return_index=True)
         self.ends = np.append(first, len(every))
 
-    def search(self, found: np.ndarray, percent: int) -> np.ndarray:
-        """Numbers of the sets whose similarity with ``found`` is ``percent`` or more."""
+    def search(self, found: np.ndarray) -> np.ndarray:
+        """Numbers of the sets linked to ``found``."""
+        percent = self.percent
         least = -(-len(found) * percent // 100)  # any linked set shares so many
         at = np.minimum(np.searchsorted(self.keys, found), len(self.keys) - 1)
         at = at[self.keys[at] == found]
@@ -197,85 +216,107 @@ class InvertedLists:
         return left[100 * shared >= percent * (len(found) + self.sizes[left] - shared)]
 
 
-def links_in_cell(cell: pd.DataFrame, percent: int, index: type = InvertedLists) -> pd.DataFrame:
-    """Links that connect the searching sets of a cell with its sets; enough of them to span each component."""
-    cell = cell.sort_values("searches").drop_duplicates(["id", "searches"])
-    members, searching = cell[~cell.searches], cell[cell.searches]
-    if members.empty or searching.empty:
-        return pd.DataFrame({"a": [], "b": []}, dtype="int64")
-    lists = index([np.frombuffer(x, np.uint64) for x in members.found])
-    ids, root, out = members.id.to_numpy(), {}, []
+def spanning_links(ids: np.ndarray, hubs: np.ndarray, searching: Iterable[tuple[int, np.ndarray]], lists) -> list[tuple[int, int]]:
+    """Links from the searching sets to those in ``lists``.
+
+    Of exact links, enough to span each component, where each set counts as linked to its
+    hub; of possible ones, enough to name each set that has any.
+    """
+    root, named, out = {}, set(), []
 
     def top(x: int) -> int:
         while root.get(x, x) != x:
             root[x] = x = root.get(root[x], root[x])
         return x
 
-    # Members that link to their block's first set are one component already.
-    for x, hub in zip(ids, members.hub.to_numpy()):
-        root[int(x)] = int(hub)
-        root.setdefault(int(hub), int(hub))
-    for x, found in zip(searching.id, searching.found):
-        for y in ids[lists.search(np.frombuffer(found, np.uint64), percent)]:
-            a, b = top(int(x)), top(int(y))
-            if a != b:
-                root[a] = b
-                out.append((int(x), int(y)))
-    return pd.DataFrame(out, columns=["a", "b"], dtype="int64")
+    for x, hub in zip(ids.tolist(), hubs.tolist()):
+        root[x] = hub
+        root.setdefault(hub, hub)
+    for x, found in searching:
+        for y in ids[lists.search(found)].tolist():
+            if lists.exact:
+                a, b = top(x), top(y)
+                if a != b:
+                    root[a] = b
+                    out.append((x, y))
+            elif x != y and not (x in named and y in named):
+                named |= {x, y}
+                out.append((x, y))
+    return out
+
 
+def _link_rows(links: list[tuple[int, int]], cell: pd.DataFrame) -> pd.DataFrame:
+    return pd.DataFrame(links, columns=["a", "b"], dtype="int64").assign(block=cell.block.iloc[0])
 
-def links_near_first(cell: pd.DataFrame, percent: int, index: type = InvertedLists) -> pd.DataFrame:
-    """Links of a cell's sets with their block's first set, and of the others among themselves.
+
+def links_in_cell(cell: pd.DataFrame, percent: int, index: type) -> pd.DataFrame:
+    """Links of the searching sets of a cell with its other sets."""
+    cell = cell.drop_duplicates(["id", "searches"])
+    members, searching = cell[~cell.searches], cell[cell.searches]
+    if members.empty or searching.empty:
+        return _link_rows([], cell)
+    lists = index([np.frombuffer(x, np.uint64) for x in members.found], percent)
+    queries = ((int(x), np.frombuffer(found, np.uint64)) for x, found in zip(searching.id, searching.found))
+    return _link_rows(spanning_links(members.id.to_numpy(), members.hub.to_numpy(), queries, lists), cell)
+
+
+def links_near_first(cell: pd.DataFrame, percent: int, index: type) -> pd.DataFrame:
+    """Links of a cell's sets with their block's first set, and of the others with all.
 
     Sets without a link to the first are also listed as open, with a link to themselves.
     """
     cell = cell.drop_duplicates("id")
     ids, hub = cell.id.to_numpy(), int(cell.block.iloc[0])
     sets = [np.frombuffer(x, np.uint64) for x in cell.found]
-    first = sets[int(np.flatnonzero(ids == hub)[0])]
-    shared = np.array([len(np.intersect1d(first, x, assume_unique=True)) for x in sets])
-    linked = 100 * shared >= percent * (len(first) + np.array([len(x) for x in sets]) - shared)
-    out = [(int(x), hub) for x in ids[linked] if x != hub]
-    if not linked.all():
-        held = cell.assign(hub=np.where(linked, hub, ids), searches=False)
-        found = links_in_cell(pd.concat([held, held[~linked].assign(searches=True)]), percent, index)
-        out += [*zip(found.a.tolist(), found.b.tolist()), *((int(x), int(x)) for x in ids[~linked])]
-    return pd.DataFrame(out, columns=["a", "b"], dtype="int64")
-
-
-def links_within_blocks(sets: DataFrame, blocks: DataFrame, percent: int, index: type = InvertedLists, cell_shingles: int = 8_000_000) -> DataFrame:
-    """Links ``(a, b)`` that span the components of each block's sets.
-
-    ``sets`` holds ``id`` and ``found`` (the sorted hashes as bytes), ``blocks`` the
-    ``block`` of each id, named by its first. Blocks are cut into cells of about
-    ``cell_shingles``; sets that do not link to the first are also searched for in the
-    block's other cells. ``index`` is the search to use.
+    lists = index(sets, percent)
+    linked = ids == hub
+    linked[lists.search(sets[int(np.flatnonzero(linked)[0])])] = True
+    left = np.flatnonzero(~linked).tolist()
+    out = [(x, hub) for x in ids[linked].tolist() if x != hub]
+    out += spanning_links(ids, np.where(linked, hub, ids), ((int(ids[k]), sets[k]) for k in left), lists)
+    return _link_rows(out + [(int(ids[k]), int(ids[k])) for k in left], cell)
+
+
+def links_within_blocks(sets: DataFrame, blocks: DataFrame, percent: int, index: type = InvertedLists, cell_shingles: int = 2_000_000) -> DataFrame:
+    """Links ``(a, b, block)`` that span the components of each block's sets.
+
+    ``sets`` holds ``id`` and ``found`` (the sorted hashes as bytes), ``blocks`` pairs of
+    ``id`` and ``block``, which is named by its first set and holds it. Blocks are cut into
+    cells of about ``cell_shingles``; sets that do not link to the first are also searched
+    for in the block's other cells. ``index`` is the search to use.
     """
-    weights = blocks.groupBy("block").agg(F.ceil(F.sum(F.pow(F.lit(2.0), F.col("id").bitwiseAND(F.lit(31)))) / cell_shingles).cast("int").alias("rows"))
+    schema = "a long, b long, block long"
+    size = F.pow(F.lit(2.0), F.col("id").bitwiseAND(F.lit(31)))
+    weights = blocks.groupBy("block").agg(F.ceil(F.sum(size) / cell_shingles).cast("int").alias("rows"))
     blocks = reliable_checkpoint(blocks.join(weights, "block"))
-    found = sets.join(blocks, "id")
     each = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
     row = F.pmod(F.xxhash64("id"), F.col("rows")).cast("int")
     own = F.when(F.col("id") == F.col("block"), F.sequence(F.lit(0), F.col("rows") - 1)).otherwise(F.array(row))
-    cells = found.select("block", F.explode(own).alias("row"), "id", "found")
-    near = reliable_checkpoint(cells.groupBy("block", "row").applyInPandas(lambda cell: links_near_first(cell, percent, index), "a long, b long"))
+    cells = sets.join(blocks, "id").select("block", F.explode(own).alias("row"), "id", "found")
+    near = reliable_checkpoint(cells.groupBy("block", "row").applyInPandas(lambda cell: links_near_first(cell, percent, index), schema))
     links = near.where("a != b")
     large = blocks.where("rows > 1")
     if large.isEmpty():
         return links
     # Every cell's sets against every share of the open sets of its block.
-    state = large.join(near.where("a = b").select(F.col("a").alias("id"), F.lit(True).alias("open")).distinct(), "id", "left").fillna(False, ["open"])
-    size = F.pow(F.lit(2.0), F.col("id").bitwiseAND(F.lit(31)))
+    still_open = near.where("a = b").select("block", F.col("a").alias("id"), F.lit(True).alias("open")).distinct()
+    state = large.join(still_open, ["block", "id"], "left").fillna(False, ["open"])
     shares = state.where("open").groupBy("block").agg(F.ceil(F.sum(size) / cell_shingles).cast("int").alias("columns"))
     members = sets.join(state.join(shares, "block"), "id").withColumn("hub", F.when(F.col("open"), F.col("id")).otherwise(F.col("block")))
     column = F.pmod(F.xxhash64("id"), F.col("columns")).cast("int")
     held = members.select("block", row.alias("row"), each("columns").alias("column"), "id", "hub", F.lit(False).alias("searches"), "found")
     open_sets = members.where("open").select("block", each("rows").alias("row"), column.alias("column"), "id", "hub", F.lit(True).alias("searches"), "found")
-    searched = held.unionByName(open_sets).groupBy("block", "row", "column").applyInPandas(lambda cell: links_in_cell(cell, percent, index), "a long, b long")
+    searched = held.unionByName(open_sets).groupBy("block", "row", "column").applyInPandas(lambda cell: links_in_cell(cell, percent, index), schema)
     return links.union(searched)
 
 
-def linked_documents(docs: DataFrame, width: int = 4, percent: int = 85, cell_shingles: int = 8_000_000) -> DataFrame:
+def possible_blocks(sketches: DataFrame, blocks: DataFrame, percent: int, cell_shingles: int = 8_000_000) -> DataFrame:
+    """The blocks without sets that can link to no other set of theirs; each keeps its first."""
+    links = links_within_blocks(sketches, blocks, percent, ParitySketches, cell_shingles)
+    return reliable_checkpoint(links.select("block", F.explode(F.array("a", "b", "block")).alias("id")).distinct())
+
+
+def linked_documents(docs: DataFrame, width: int = 4, percent: int = 85, cell_shingles: int = 2_000_000) -> DataFrame:
     """Add ``n_shingles``, ``set_id`` and ``component`` to every document.
 
     A document's set holds its distinct runs of ``width`` words, or its whole sequence if
@@ -286,7 +327,32 @@ def linked_documents(docs: DataFrame, width: int = 4, percent: int = 85, cell_sh
     """
     docs = docs.drop("n_shingles", "set_id", "component")
     sets = document_sets(docs, width)
-    blocks = components(shared_parts(docs, width, percent)).withColumnRenamed("component", "block")
+    order = docs.sparkSession.sparkContext.broadcast(shingle_order(docs, width))
+
+    def keyed(test: Callable | None) -> DataFrame:
+        def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            seen: set[int] = set()
+            for batch in slices(batches, "text"):
+                keys, owners, ids, sketches = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [], []
+                for found in _sets(batch, width):
+                    if not (n := prefix_length(len(found), percent)) or (key := set_id(found)) in seen:
+                        continue
+                    seen.add(key)
+                    first = np.sort(by_rarity(found, order.value))[:n]
+                    if test:
+                        first = first[test(first)]
+                        if not len(first):
+                            continue
+                        ids.append(key)
+                        sketches.append(parity_sketch(found).tobytes())
+                    keys.append(first)
+                    owners.append(np.full(len(first), key))
+                yield key_rows(np.concatenate(keys), np.concatenate(owners), ids, sketches)
+
+        return docs.select("text").mapInArrow(rows, "key long, id long, found binary")
+
+    blocks, sketches = blocks_of(keyed)
+    blocks = possible_blocks(sketches, blocks, percent, cell_shingles)
     bits = docs.sparkSession.sparkContext.broadcast(membership_filter(blocks, "id"))
 
     def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
