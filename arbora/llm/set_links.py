@@ -21,8 +21,8 @@ import math
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -202,7 +202,9 @@ class InvertedLists:
         at = at[np.argsort(lengths, kind="stable")]
         n_long = min(least - 1, int(least / (0.1 * math.log2(lengths.max() + 1) + 1)))
         short, long = at[: len(at) - n_long], at[len(at) - n_long :]
-        shared = np.bincount(np.concatenate([self.owner[self.ends[k] : self.ends[k + 1]] for k in short]), minlength=len(self.sizes))
+        counts = self.ends[short + 1] - self.ends[short]
+        entries = np.arange(counts.sum()) + np.repeat(self.ends[short] - (np.cumsum(counts) - counts), counts)
+        shared = np.bincount(self.owner[entries], minlength=len(self.sizes))
         left = np.flatnonzero(shared >= least - n_long)
         shared = shared[left]
         for k, probed in enumerate(long):
@@ -245,30 +247,35 @@ def spanning_links(ids: np.ndarray, hubs: np.ndarray, searching: Iterable[tuple[
     return out
 
 
-def _link_rows(links: list[tuple[int, int]], cell: pd.DataFrame) -> pd.DataFrame:
-    return pd.DataFrame(links, columns=["a", "b"], dtype="int64").assign(block=cell.block.iloc[0])
+def _link_rows(links: list[tuple[int, int]], cell: pa.Table) -> pa.Table:
+    a, b = np.array(links, np.int64).reshape(-1, 2).T
+    return pa.table({"a": a, "b": b, "block": np.full(len(a), cell.column("block")[0].as_py())})
 
 
-def links_in_cell(cell: pd.DataFrame, percent: int, index: type) -> pd.DataFrame:
+def _distinct_sets(cell: pa.Table) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
+    """Ids and contents of a cell's sets, each once, and their row numbers."""
+    ids, rows = np.unique(cell.column("id").to_numpy(), return_index=True)
+    return ids, [np.frombuffer(x, np.uint64) for x in cell.column("found").take(pa.array(rows)).to_pylist()], rows
+
+
+def links_in_cell(cell: pa.Table, percent: int, index: type) -> pa.Table:
     """Links of the searching sets of a cell with its other sets."""
-    cell = cell.drop_duplicates(["id", "searches"])
-    members, searching = cell[~cell.searches], cell[cell.searches]
-    if members.empty or searching.empty:
+    members, searching = cell.filter(pc.invert(cell.column("searches"))), cell.filter(cell.column("searches"))
+    if not len(members) or not len(searching):
         return _link_rows([], cell)
-    lists = index([np.frombuffer(x, np.uint64) for x in members.found], percent)
-    queries = ((int(x), np.frombuffer(found, np.uint64)) for x, found in zip(searching.id, searching.found))
-    return _link_rows(spanning_links(members.id.to_numpy(), members.hub.to_numpy(), queries, lists), cell)
+    ids, sets, rows = _distinct_sets(members)
+    queries, contents, _ = _distinct_sets(searching)
+    links = spanning_links(ids, members.column("hub").to_numpy()[rows], zip(queries.tolist(), contents), index(sets, percent))
+    return _link_rows(links, cell)
 
 
-def links_near_first(cell: pd.DataFrame, percent: int, index: type) -> pd.DataFrame:
+def links_near_first(cell: pa.Table, percent: int, index: type) -> pa.Table:
     """Links of a cell's sets with their block's first set, and of the others with all.
 
     Sets without a link to the first are also listed as open, with a link to themselves.
     """
-    cell = cell.drop_duplicates("id")
-    ids, hub = cell.id.to_numpy(), int(cell.block.iloc[0])
-    sets = [np.frombuffer(x, np.uint64) for x in cell.found]
-    lists = index(sets, percent)
+    ids, sets, _ = _distinct_sets(cell)
+    hub, lists = cell.column("block")[0].as_py(), index(sets, percent)
     linked = ids == hub
     linked[lists.search(sets[int(np.flatnonzero(linked)[0])])] = True
     left = np.flatnonzero(~linked).tolist()
@@ -293,7 +300,7 @@ def links_within_blocks(sets: DataFrame, blocks: DataFrame, percent: int, index:
     row = F.pmod(F.xxhash64("id"), F.col("rows")).cast("int")
     own = F.when(F.col("id") == F.col("block"), F.sequence(F.lit(0), F.col("rows") - 1)).otherwise(F.array(row))
     cells = sets.join(blocks, "id").select("block", F.explode(own).alias("row"), "id", "found")
-    near = reliable_checkpoint(cells.groupBy("block", "row").applyInPandas(lambda cell: links_near_first(cell, percent, index), schema))
+    near = reliable_checkpoint(cells.groupBy("block", "row").applyInArrow(lambda cell: links_near_first(cell, percent, index), schema))
     links = near.where("a != b")
     large = blocks.where("rows > 1")
     if large.isEmpty():
@@ -306,7 +313,7 @@ def links_within_blocks(sets: DataFrame, blocks: DataFrame, percent: int, index:
     column = F.pmod(F.xxhash64("id"), F.col("columns")).cast("int")
     held = members.select("block", row.alias("row"), each("columns").alias("column"), "id", "hub", F.lit(False).alias("searches"), "found")
     open_sets = members.where("open").select("block", each("rows").alias("row"), column.alias("column"), "id", "hub", F.lit(True).alias("searches"), "found")
-    searched = held.unionByName(open_sets).groupBy("block", "row", "column").applyInPandas(lambda cell: links_in_cell(cell, percent, index), schema)
+    searched = held.unionByName(open_sets).groupBy("block", "row", "column").applyInArrow(lambda cell: links_in_cell(cell, percent, index), schema)
     return links.union(searched)
 
 

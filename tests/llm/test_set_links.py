@@ -5,10 +5,11 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 import pytest
 
 from arbora.llm.line_dedup import remove_repeated_lines
-from arbora.llm.set_links import linked_documents, one_per_group
+from arbora.llm.set_links import ParitySketches, linked_documents, one_per_group, parity_sketch
 
 WORDS = [f"{a}{b}" for a in "bcdfglmnprst" for b in ("a", "en", "ir", "o", "ust")]
 
@@ -86,3 +87,15 @@ def test_odd_lines_stay_as_they_are(spark):
     rows = [(1, None), (2, ""), (3, "\n\n"), (4, "same words\n\nsame words"), (None, "same words")]
     found = remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {(r.doc_id, r.text, r.removed_lines) for r in found} == {(1, None, 0), (2, "", 0), (3, "\n\n", 0), (4, "same words\n", 1), (None, "", 1)}
+
+
+def test_sketches_miss_no_linked_set():
+    draw = np.random.default_rng(4)
+    for size in (5, 31, 33, 64, 700):
+        first = draw.integers(0, 2**64, size, np.uint64)
+        sets = [np.unique(np.concatenate([first[: size - out], draw.integers(0, 2**64, new, np.uint64)])) for out in range(0, size, 1 + size // 9) for new in range(0, size, 1 + size // 9)]
+        found = set(ParitySketches([parity_sketch(s) for s in sets], 80).search(parity_sketch(first)).tolist())
+        linked = {k for k, s in enumerate(sets) if 100 * len(np.intersect1d(first, s)) >= 80 * len(np.union1d(first, s))}
+        assert linked <= found
+    others = [draw.integers(0, 2**64, 300, np.uint64) for _ in range(50)]
+    assert not len(ParitySketches([parity_sketch(s) for s in others[1:]], 80).search(parity_sketch(others[0])))
