@@ -3,7 +3,8 @@
 Each arriving export file is parsed with an explicit schema. A delivery
 ``(source_file, line_no)`` counts once, however often it arrives: copies within a
 micro-batch are merged, and the keys of earlier batches are stored beside the table
-and left out. Malformed lines go to a quarantine table. Every micro-batch writes its
+and left out. A micro-batch takes files up to a number of bytes, so that many small
+exports cost no more than few large ones. Malformed lines go to a quarantine table. Every micro-batch writes its
 profile counts to the partition ``batch_id=<id>`` (overwritten when a batch is
 replayed after a restart), and the profile is the sum over batches. Late
 records simply count in the week slot of their own call time; nothing is
@@ -30,12 +31,12 @@ def start_profile_stream(
     quarantine_dir: str,
     checkpoint_dir: str,
     weeks: Sequence[int] = prof.DEFAULT_WEEKS,
-    max_files_per_trigger: int = 8,
+    max_bytes_per_trigger: int = 256 << 20,
     available_now: bool = True,
 ) -> StreamingQuery:
     lines = (
         spark.readStream.schema(calls.CALL_LINE_SCHEMA)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .option("maxBytesPerTrigger", max_bytes_per_trigger)
         .parquet(source_dir)
     )
     lookup = cells.persist()
@@ -45,7 +46,9 @@ def start_profile_stream(
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         stored = spark.read.schema("source_file string, line_no long, batch_id long").parquet(keys_dir)
-        earlier = stored.where(F.col("batch_id") < batch_id).join(batch.select("source_file").distinct(), "source_file", "left_semi")
+        # Exports arrive in order of their names: by the range of names, stored files of other batches are skipped unread.
+        first, last = batch.agg(F.min("source_file"), F.max("source_file")).first()
+        earlier = stored.where((F.col("batch_id") < batch_id) & F.col("source_file").between(F.lit(first), F.lit(last)))
         records = calls.call_records(batch).join(earlier.select(*calls.KEY), calls.KEY, "left_anti").persist()
         regional = prof.lookup_region(records, lookup)
         prof.activity_profile(regional, weeks).write.mode("overwrite").parquet(f"{table_dir}/batch_id={batch_id}")

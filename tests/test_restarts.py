@@ -85,6 +85,30 @@ def test_profile_stream_survives_restarts(spark):
     assert spark.read.parquet(f"{base}/bad").count() == 1
 
 
+def _write_small_exports(spark, base):
+    """Made-up exports of one call each."""
+    rows = [(f"traffic_{k:03d}.csv", 1, f"{k};;;2016-03-21 09:00:00;0;;;;;c1;c2;voice") for k in range(40)]
+    spark.createDataFrame(rows, calls.CALL_LINE_SCHEMA).repartition(40).write.parquet(f"{base}/in")
+    spark.createDataFrame(CELLS, calls.CELL_LINE_SCHEMA).write.parquet(f"{base}/cells")
+
+
+def test_small_exports_share_a_micro_batch(spark):
+    base = _tmp()
+    _write_small_exports(spark, base)
+    cells = calls.cell_regions(spark.read.parquet(f"{base}/cells"))
+    start_profile_stream(spark, f"{base}/in", cells, f"{base}/profile", f"{base}/bad", f"{base}/ckpt").awaitTermination()
+    assert len([d for d in os.listdir(f"{base}/profile") if d.startswith("batch_id=")]) == 1
+    assert sorted((r.user_id, r.n) for r in read_profile(spark, f"{base}/profile").collect()) == [(k, 1) for k in range(40)]
+
+
+def test_upsert_of_many_exports_takes_few_batches(spark):
+    base = _tmp()
+    _write_small_exports(spark, base)
+    stored = upsert_profile(spark, f"{base}/in", f"{base}/cells", f"{base}/table", batch_files=1)
+    assert len(os.listdir(f"{base}/table/profile")) <= 8
+    assert sorted((r.user_id, r.n) for r in stored.collect()) == [(k, 1) for k in range(40)]
+
+
 def test_upsert_resumes_without_double_counting(spark):
     base = _tmp()
     _call_frame(spark, sorted(CALL_FILES)).write.parquet(f"{base}/calls")
