@@ -64,6 +64,8 @@ def ingest_call_records(spark: SparkSession, calls_glob: str, records_dir: str,
     return table.select(*calls.RECORD_COLUMNS, F.col("call_date").cast(DateType()))
 
 
+#: Each batch scans the exports for its files, so a run has at most so many batches, however many files there are.
+MOST_BATCHES = 8
 LEDGER_SCHEMA = StructType([StructField("source_file", StringType(), False), StructField("version", LongType(), False)])
 
 
@@ -104,8 +106,8 @@ def upsert_profile(
 ) -> DataFrame:
     """Merge the profile counts of export files into a stored profile, batch by batch.
 
-    Export files are taken in ascending name order, ``batch_files`` per batch,
-    skipping files the ledger records as merged. Each batch reads only its own files,
+    Export files are taken in ascending name order, ``batch_files`` per batch or an
+    eighth of the new files if that is more, skipping files the ledger records as merged. Each batch reads only its own files,
     writes their counts as a new part of the profile and then its ledger entry; only
     parts with a complete ledger entry count, so a stop between the two steps leaves
     the batch to be redone. Reading the profile sums its parts by key. ``max_batches``
@@ -120,6 +122,7 @@ def upsert_profile(
     todo = [r["source_file"] for r in names.orderBy("source_file").collect()]
     versions = _committed_versions(spark, table_dir)
     version = versions[-1] if versions else 0
+    batch_files = max(batch_files, -(-len(todo) // MOST_BATCHES))
     for i in range(0, len(todo), batch_files):
         if max_batches is not None and i // batch_files >= max_batches:
             break
