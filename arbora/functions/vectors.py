@@ -10,6 +10,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -53,14 +54,23 @@ class SumGrid:
         """The grid for squared distances between vectors of such elements."""
         return SumGrid(4.0 * dim * self.largest * self.largest, self.rows)
 
-    def parts(self, value: str) -> tuple[str, str]:
-        """SQL of a value's two parts; their separate sums, added, are its sum."""
+    def _rounders(self) -> tuple[float, float]:
+        """Adding and taking away a large number rounds to the spacing of doubles near it."""
         bits = max(self.rows, 2).bit_length()
         top = max(math.frexp(self.largest)[1], -800) + bits
-        # Adding and taking away a large number rounds to the spacing of doubles near it.
-        high = f"(({value} + {1.5 * 2.0**top}D) - {1.5 * 2.0**top}D)"
-        low = 1.5 * 2.0 ** (top - 53 + bits)
-        return high, f"((({value} - {high}) + {low}D) - {low}D)"
+        return 1.5 * 2.0**top, 1.5 * 2.0 ** (top - 53 + bits)
+
+    def parts(self, value: str) -> tuple[str, str]:
+        """SQL of a value's two parts; their separate sums, added, are its sum."""
+        large, small = self._rounders()
+        high = f"(({value} + {large}D) - {large}D)"
+        return high, f"((({value} - {high}) + {small}D) - {small}D)"
+
+    def split(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The same two parts of an array's values."""
+        large, small = self._rounders()
+        high = (values + large) - large
+        return high, ((values - high) + small) - small
 
     def sum(self, value: str) -> Column:
         high, low = self.parts(value)

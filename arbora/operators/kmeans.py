@@ -10,14 +10,15 @@ moving.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arbora.functions.vectors import SumGrid, nearer_second_expr, sq_dist_py, squared_distance_sql
+from arbora.functions.vectors import SumGrid, nearer_second_expr, sq_dist_py
 
 #: Two centres.
 Pair = tuple[list[float], list[float]]
@@ -58,35 +59,54 @@ def seed_pairs(points: DataFrame, seeds: Sequence[int]) -> dict[int, list[Pair]]
     return {r[0]: [(a, list(b)) for a, b in zip(firsts[r[0]], r[1:])] for r in rows if r[1] is not None}
 
 
+def _sums_by_side(vectors: np.ndarray, pairs: np.ndarray, grid: SumGrid, errors: bool) -> np.ndarray:
+    """Count and element sums of all vectors (one per column), then of each run's first side.
+
+    ``errors`` adds four sums per run: both parts of the squared distances, each of all
+    vectors and of the first side.
+    """
+    values = np.vstack([np.ones(vectors.shape[1]), *(part for v in vectors for part in grid.split(v))])
+    sums, spread = [values.sum(axis=1)], []
+    for pair in pairs:
+        d0, d1 = (sum((v - c) * (v - c) for v, c in zip(vectors, centre)) for centre in pair)
+        first = (d0 < d1).astype(float)
+        sums.append(values @ first)
+        if errors:
+            spread.append([s for part in grid.squared(len(vectors)).split(np.minimum(d0, d1)) for s in (part.sum(), part @ first)])
+    return np.concatenate([*sums, *spread])
+
+
 def side_stats(points: DataFrame, runs: dict[int, list[Pair]], dim: int, grid: SumGrid, errors: bool = False) -> dict[int, list[tuple[SideStats, SideStats]]]:
     """Assign every point to the nearer centre of each run of its group; count and mean per side.
 
-    ``errors`` adds the sum of squared distances to the centres. Sums are exact on
-    ``grid``, so centres, and with them every later assignment, do not depend on
-    partitioning; the second side is the group's total less the first.
+    ``errors`` adds the sum of squared distances to the centres. Every task sums its own
+    points as arrays. Sums are exact on ``grid``, so centres, and with them every later
+    assignment, do not depend on partitioning; the second side is the group's total less
+    the first.
     """
     if not runs:
         return {}
     n_runs = len(next(iter(runs.values())))
-    names = [f"_c{k}_{side}" for k in range(n_runs) for side in (0, 1)]
-    table = _arrays_frame(points.sparkSession, {g: [c for pair in pairs for c in pair] for g, pairs in runs.items()}, names)
-    values = [part for i in range(dim) for part in grid.parts(f"vector[{i}]")]
-    sides, found = [], []
-    for k in range(n_runs):
-        d0, d1 = (squared_distance_sql("vector", f"_c{k}_{side}", dim) for side in (0, 1))
-        sides.append(f"({d0}) < ({d1}) AS _first{k}")
-        if errors:
-            found.append(f"least({d0}, {d1}) AS _d{k}")
-    placed = points.join(F.broadcast(table), "_g").selectExpr("_g", *[f"{v} AS _v{i}" for i, v in enumerate(values)], *sides, *found)
-    sums = ["count(1)", *[f"sum(_v{i})" for i in range(len(values))]]
-    for k in range(n_runs):
-        sums += [f"count_if(_first{k})", *[f"sum(if(_first{k}, _v{i}, 0D))" for i in range(len(values))]]
-    if errors:
-        for k in range(n_runs):
-            for part in grid.squared(dim).parts(f"_d{k}"):
-                sums += [f"sum({part})", f"sum(if(_first{k}, {part}, 0D))"]
-    width, out = 1 + len(values), {}
-    for group, *row in placed.groupBy("_g").agg(*[F.expr(s) for s in sums]).collect():
+    centres = {g: np.array(pairs, dtype=float) for g, pairs in runs.items()}
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = {}
+        for batch in batches:
+            groups = batch.column(0).to_numpy(zero_copy_only=False)
+            vectors = batch.column(1).flatten().to_numpy(zero_copy_only=False).reshape(-1, dim)
+            for g in np.unique(groups).tolist():
+                totals[g] = totals.get(g, 0.0) + _sums_by_side(np.ascontiguousarray(vectors[groups == g].T), centres[g], grid, errors)
+        for g, sums in totals.items():
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(sums), g)), pa.array(np.arange(len(sums))), pa.array(sums)], ["_g", "place", "part"])
+
+    members = points.where(F.col("_g").isin(list(runs))).select("_g", "vector")
+    sums = members.mapInArrow(add_up, "_g long, place long, part double").groupBy("_g", "place").agg(F.sum("part").alias("total"))
+    rows: dict[int, dict[int, float]] = {}
+    for group, place, total in sums.collect():
+        rows.setdefault(group, {})[place] = total
+    width, out = 1 + 2 * dim, {}
+    for group, places in rows.items():
+        row = [places[i] for i in range(len(places))]
         total, out[group] = row[:width], []
         for k in range(n_runs):
             first = row[width * (k + 1) : width * (k + 2)]

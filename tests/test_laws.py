@@ -8,7 +8,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from arbora.functions.vectors import SumGrid
 from arbora.operators import clustering as cl
+from arbora.operators import kmeans
 from arbora.operators import dataflow as flow
 from arbora.operators import spatial as sp
 from arbora.plans import clustering, dataflow, profiling, series, spatial
@@ -263,3 +265,23 @@ def test_pair_count_pairs_bag_counts_not_rows(spark, small):
     first_agg = below.find("HashAggregate")
     first_scan = below.find("FileScan")
     assert first_agg != -1 and (first_scan == -1 or first_agg < first_scan)
+
+
+def test_array_sums_equal_those_of_expressions(spark):
+    """Tasks add vectors up as arrays, to the same exact sums as SQL."""
+    rng = np.random.default_rng(5)
+    rows = [(k % 3, [float(x) for x in rng.normal(size=24) * 10 ** rng.integers(-6, 6)]) for k in range(500)]
+    points = spark.createDataFrame(rows, "_g long, vector array<double>").repartition(7)
+    grid = SumGrid.of(points)
+    values = np.array([v for _, v in rows])
+    high, low = grid.parts("vector[0]")
+    in_sql = sorted((r.v, r.h, r.l) for r in points.selectExpr("vector[0] AS v", f"{high} AS h", f"{low} AS l").collect())
+    assert in_sql == sorted(zip(values[:, 0].tolist(), *(part.tolist() for part in grid.split(values[:, 0]))))
+    pair = (rows[0][1], rows[3][1])
+    found = kmeans.side_stats(points, {0: [pair]}, 24, grid, errors=True)
+    mine = values[::3]
+    apart = np.stack([((mine - c) ** 2).sum(axis=1) for c in pair])
+    assert set(found) == {0}
+    for side, on in zip(found[0][0], (apart[0] < apart[1], apart[0] >= apart[1])):
+        assert side.n == on.sum() and side.mean == pytest.approx(mine[on].mean(axis=0), rel=1e-9)
+        assert side.sse == pytest.approx(apart.min(axis=0)[on].sum(), rel=1e-9)
