@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_WARMUP = 5
+REDRAWS_PER_PORTION = 50
 
 
 def series_stats(series: DataFrame, key: str = "run_id") -> DataFrame:
@@ -84,8 +85,8 @@ def ratio_interval(values: DataFrame, group: list[str], is_baseline: Column, per
     Each redraw takes from either side as many values as it has, with replacement, and
     ``low`` and ``high`` enclose the middle ``percent`` of the ratios. Draws are hashed from
     the group, the redraw and the draw's number, so a run can be repeated. Groups need
-    values above 0 on both sides. Every redraw of a side is one pass over its values within
-    a row; no row holds more than one side's values.
+    values above 0 on both sides. The redraws of a side are dealt over tasks in portions, each
+    with the side's values; no row holds more than one side's values.
     """
     sides = values.groupBy(*group, is_baseline.alias("baseline")).agg(F.sort_array(F.collect_list("value")).alias("held"))
     sides = sides.where("baseline is not null and size(held) > 0 and held[0] > 0")
@@ -93,8 +94,12 @@ def ratio_interval(values: DataFrame, group: list[str], is_baseline: Column, per
     whole = "held[0] + aggregate(held, 0D, (t, x) -> t + (x - held[0])) / size(held)"
     key = ", ".join(group)
     drawn = f"held[int(pmod(xxhash64({key}, baseline, redraw, draw, {int(seed)}L), size(held)))] - held[0]"
-    mean = F.expr(f"held[0] + aggregate(sequence(1, size(held)), 0D, (total, draw) -> total + ({drawn})) / size(held)")
-    means = sides.withColumn("redraw", F.explode(F.sequence(F.lit(1), F.lit(redraws)))).select(*group, "redraw", "baseline", mean.alias("mean"))
+    portions = sides.withColumn("start", F.explode(F.sequence(F.lit(1), F.lit(redraws), F.lit(REDRAWS_PER_PORTION))))
+    portions = portions.repartition(4 * values.sparkSession.sparkContext.defaultParallelism, *group, "baseline", "start")
+    redrawn = portions.withColumn("redraw", F.expr(f"explode(sequence(start, least(start + {REDRAWS_PER_PORTION - 1}, {int(redraws)})))"))
+    draws = redrawn.withColumn("draw", F.expr("explode(sequence(1, size(held)))"))
+    mean = F.min(F.col("held")[0]) + F.sum(F.expr(drawn)) / F.count("*")
+    means = draws.groupBy(*group, "redraw", "baseline").agg(mean.alias("mean"))
     both = lambda frame, *by: frame.groupBy(*group, *by).agg(F.max(F.when(F.col("baseline"), F.col("mean"))).alias("a"), F.max(F.when(~F.col("baseline"), F.col("mean"))).alias("b"))
     ratios = both(means, "redraw").where("a is not null and b is not null").withColumn("ratio", F.col("a") / F.col("b"))
     tail = (100 - percent) / 200

@@ -118,6 +118,14 @@ def test_ratio_intervals_hold_the_true_ratio(spark):
     assert 0.87 <= sum(found[g].low <= 1.5 <= found[g].high for g in range(200)) / 200 <= 0.99
 
 
+def test_redraws_are_dealt_over_tasks(spark):
+    values = spark.range(4000).selectExpr("0L AS g", "id % 2 = 0 AS side", "if(id % 2 = 0, 3D, 2D) + id % 7 / 10 AS value")
+    found = ser.ratio_interval(values, ["g"], F.col("side"), redraws=400)
+    assert "repartition" in found._jdf.queryExecution().logical().toString().lower()
+    row = found.first()
+    assert 1.4 < row.low < row.speedup < row.high < 1.5
+
+
 def test_users_with_equal_activity_share_a_cluster(spark, data_root):
     tables = os.path.join(data_root, "sf0.001")
     vectors = {(r.user_id, r.region): tuple(r.vector) for r in profiling.profile_vector(spark, tables).collect()}
