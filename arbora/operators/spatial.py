@@ -4,17 +4,19 @@ Cells are addressed by ``(level, ix, iy)``: at level L the box is cut into
 ``2^L x 2^L`` cells of side ``2^-L`` and a point lies in cell
 ``floor(x * 2^L)``, capped at ``2^L - 1`` so the upper box edges belong to the
 last cell. The tree is summed from its deepest cells upwards, and queries
-walk it level by level as joins of a (point, cell) frontier with the next
-level's cells.
+join its cells with the points or areas that need them.
 """
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from arbora.functions.potentials import inverse_distance_sums
 from arbora.session import reliable_checkpoint
 
 DEFAULT_MAX_DEPTH = 16
@@ -162,6 +164,26 @@ def probe_distances(points: DataFrame, probe: DataFrame) -> DataFrame:
     )
 
 
+AREA_POINTS = 1 << 17
+
+
+def _dealt_into_areas(points: DataFrame, size: int) -> DataFrame:
+    """Add the ``area`` of each point: strips of equally many points, each cut into rectangles of about ``size``."""
+    k = math.ceil(math.sqrt(points.count() / size))
+    if k <= 1:
+        return points.withColumn("area", F.lit(0))
+    shares = [i / k for i in range(1, k)]
+    across = points.agg(F.percentile_approx("x", shares)).first()[0]
+    strips = points.withColumn("strip", reduce(Column.__add__, [(F.col("x") >= c).cast("int") for c in across]))
+    cuts = strips.groupBy("strip").agg(F.percentile_approx("y", shares).alias("cuts"))
+    return strips.join(F.broadcast(cuts), "strip").select(*points.columns, F.expr(f"strip * {k} + size(filter(cuts, c -> c <= y))").alias("area"))
+
+
+def _area_sums(targets: pa.Table, sources: pa.Table) -> pa.Table:
+    x, y, sx, sy, mass = (t[c].to_numpy() for t, c in ((targets, "x"), (targets, "y"), (sources, "x"), (sources, "y"), (sources, "mass")))
+    return pa.table({"x": x, "y": y, "_v": inverse_distance_sums(x + 1j * y, sx + 1j * sy, mass)})
+
+
 def far_field_sum(
     points: DataFrame,
     theta: float = DEFAULT_THETA,
@@ -170,55 +192,30 @@ def far_field_sum(
 ) -> DataFrame:
     """Barnes-Hut potential ``sum_j constant * m_i * m_j / d_ij`` for every point.
 
-    The walk starts at the root for every point. At each level the frontier of
-    (point, cell) pairs is joined with the next level's cells. Points at one position
-    walk once, with their masses added. A child cell is taken whole
-    when its side is below ``theta`` times its distance from the point and it
-    does not hold the point; it then counts as its total mass at its centre of
-    mass. Single-point leaves count exactly; multi-point leaves (only at
-    ``max_depth``) count per point. Other cells form the next frontier, which is
-    checkpointed; the per-level contributions are summed in one final job.
+    Points at one position count as one, with their masses added. The points are dealt into
+    rectangular areas of bounded size, and each area gets its own cut through the quadtree:
+    a cell is taken whole, as its total mass at its centre of mass, when its side is below
+    ``theta`` times its distance from the area; nearer cells are opened, down to single
+    points. So an area needs its own surroundings and few cells of the rest, and no pairs of
+    points are stored. Each area then sums its cut for its points in one task.
     Points coincident with the probe add nothing.
     """
     pts = reliable_checkpoint(points.groupBy("x", "y").agg(F.sum("mass").alias("mass")))
-    cells = reliable_checkpoint(quadtree_cells(pts, max_depth))
-    deepest = cells.agg(F.max("level")).first()[0] or 0
-    probes = pts.select(F.col("x").alias("px"), F.col("y").alias("py"))
-
-    def dist(x: Column, y: Column) -> Column:
-        return F.hypot(x - F.col("px"), y - F.col("py"))
-
-    # A root that is a leaf holds at most one distinct point: nothing to add.
-    root_open = cells.filter((F.col("level") == 0) & ~F.col("is_leaf")).select(F.lit(0).cast("long").alias("ix"), F.lit(0).cast("long").alias("iy"))
-    frontier = reliable_checkpoint(probes.join(F.broadcast(root_open), how="cross"))
-    contributions: list[DataFrame] = []
-    for level in range(1, deepest + 1):
-        children = cells.filter(F.col("level") == level).select(
-            F.shiftright("ix", 1).alias("_pix"), F.shiftright("iy", 1).alias("_piy"), "ix", "iy", "n", "mass", "cx", "cy", "side", "is_leaf", "mx", "my"
-        )
-        pairs = frontier.select("px", "py", F.col("ix").alias("_pix"), F.col("iy").alias("_piy")).join(children, ["_pix", "_piy"])
-        holds = (cell_index(F.col("px"), F.lit(level)) == F.col("ix")) & (cell_index(F.col("py"), F.lit(level)) == F.col("iy"))
-        d_com = dist(F.col("mx"), F.col("my"))
-        far = ~holds & (F.col("side") < F.lit(theta) * dist(F.col("cx"), F.col("cy")))
-        single = F.col("n") == 1
-        crowded = F.col("is_leaf") & ~single
-        # A single-point cell holding the probe is the probe itself.
-        term = F.when(~holds & (d_com > 0), F.col("mass") / d_com).otherwise(F.lit(0.0))
-        contributions.append(pairs.filter(far | single).groupBy("px", "py").agg(F.sum(term).alias("_v")))
-        if level == max_depth:
-            members = pts.select(
-                cell_index(F.col("x"), F.lit(level)).alias("ix"), cell_index(F.col("y"), F.lit(level)).alias("iy"), "x", "y", F.col("mass").alias("m")
-            )
-            crowd = pairs.filter(~far & crowded).select("px", "py", "ix", "iy")
-            d = dist(F.col("x"), F.col("y"))
-            exact = crowd.join(members, ["ix", "iy"]).groupBy("px", "py").agg(
-                F.sum(F.when(d > 0, F.col("m") / d).otherwise(0.0)).alias("_v")
-            )
-            contributions.append(exact)
-            break
-        frontier = reliable_checkpoint(pairs.filter(~far & ~single & ~crowded).select("px", "py", "ix", "iy"))
-    if not contributions:
-        return points.select("line_no", "id", F.lit(0.0).alias("potential"))
-    total = reduce(DataFrame.unionByName, contributions).groupBy(F.col("px").alias("x"), F.col("py").alias("y")).agg(F.sum("_v").alias("_v"))
+    cells = reliable_checkpoint(quadtree_cells(pts, max_depth).select("level", "ix", "iy", "n", "mass", "side", "is_leaf", "mx", "my"))
+    dealt = _dealt_into_areas(pts, AREA_POINTS)
+    bounds = dealt.groupBy(F.col("area").alias("into")).agg(F.min("x").alias("x0"), F.max("x").alias("x1"), F.min("y").alias("y0"), F.max("y").alias("y1"))
+
+    def far(ix: str, iy: str, side: str) -> str:
+        gaps = [f"greatest({c}0 - ({i} + 0.5D) * {side}, ({i} + 0.5D) * {side} - {c}1, 0D)" for c, i in (("x", ix), ("y", iy))]
+        return f"({side} < {min(float(theta), 1.0)}D * hypot({', '.join(gaps)}))"
+
+    whole, above = far("ix", "iy", "side"), far("shiftright(ix, 1)", "shiftright(iy, 1)", "(2 * side)")
+    cut = cells.join(F.broadcast(bounds), F.expr(f"(level = 0 OR NOT {above}) AND (is_leaf OR {whole})"))
+    # Leaves of the deepest level may hold several points; near ones count point by point.
+    crowded = f"(n > 1 AND NOT {whole})"
+    members = pts.select(*(cell_index(F.col(c), F.lit(max_depth)).alias(f"i{c}") for c in ("x", "y")), "x", "y", "mass")
+    opened = cut.where(crowded).select("into", "ix", "iy").join(members, ["ix", "iy"]).select("into", "x", "y", "mass")
+    sources = cut.where(f"NOT {crowded}").select("into", F.col("mx").alias("x"), F.col("my").alias("y"), "mass").unionByName(opened)
+    total = dealt.groupBy("area").cogroup(sources.groupBy("into")).applyInArrow(_area_sums, "x double, y double, _v double")
     potential = F.lit(constant) * F.col("mass") * F.coalesce(F.col("_v"), F.lit(0.0))
     return points.join(total, ["x", "y"], "left").select("line_no", "id", potential.alias("potential"))

@@ -2,6 +2,7 @@
 
 from datetime import datetime
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -69,6 +70,23 @@ def test_far_field_adds_masses_at_one_position(spark):
     assert sorted((r["line_no"], r["potential"]) for r in alone) == [(1, 0.0), (2, 0.0)]
 
 
+def test_far_field_stores_no_pairs(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    x, y, m = rng.random((3, 1500))
+    x[:400], y[:400] = 0.3 + x[:400] / 1e5, 0.6 + y[:400] / 1e5  # crowded leaves of the deepest level
+    points = spark.createDataFrame([(k, k, *map(float, p)) for k, p in enumerate(zip(x, y, m))], "line_no long, id long, x double, y double, mass double")
+    apart = np.hypot(x[:, None] - x, y[:, None] - y)
+    exact = 9.4 * m * (np.divide(1, apart, out=np.zeros_like(apart), where=apart > 0) @ m)
+    stored = []
+    keep = sp.reliable_checkpoint
+    monkeypatch.setattr(sp, "reliable_checkpoint", lambda frame: stored.append(keep(frame)) or stored[-1])
+    for size in (sp.AREA_POINTS, 200):
+        monkeypatch.setattr(sp, "AREA_POINTS", size)
+        found = {r["line_no"]: r["potential"] for r in sp.far_field_sum(points).collect()}
+        assert [found[k] for k in range(1500)] == pytest.approx(exact, rel=1e-5)
+    assert max(frame.count() for frame in stored) < 20 * 1500
+
+
 # Made-up call export lines and lookup lines for the test, including bad ones.
 CALL_LINES = [
     ("a.csv", 1, "1;;;2016-03-21 09:00:00;0;;;;;c1;c2"),
