@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from arbora.functions.vectors import SumGrid
 from arbora.operators import clustering as cl
-from arbora.operators import kmeans
 from arbora.operators import dataflow as flow
+from arbora.operators import kmeans
 from arbora.operators import spatial as sp
 from arbora.plans import clustering, dataflow, profiling, series, spatial
 from arbora.sources import generators
@@ -270,7 +270,7 @@ def test_pair_count_pairs_bag_counts_not_rows(spark, small):
 def test_array_sums_equal_those_of_expressions(spark):
     """Tasks add vectors up as arrays, to the same exact sums as SQL."""
     rng = np.random.default_rng(5)
-    rows = [(k % 3, [float(x) for x in rng.normal(size=24) * 10 ** rng.integers(-6, 6)]) for k in range(500)]
+    rows = [(k % 3, [float(x) for x in rng.normal(size=24) * 10.0 ** rng.integers(-6, 6)]) for k in range(500)]
     points = spark.createDataFrame(rows, "_g long, vector array<double>").repartition(7)
     grid = SumGrid.of(points)
     values = np.array([v for _, v in rows])
