@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -47,7 +49,7 @@ class SumGrid:
     @classmethod
     def of(cls, points: DataFrame, column: str = "vector") -> SumGrid:
         """The grid for the elements of an array column."""
-        row = points.agg(F.expr(f"max(array_max(transform({column}, x -> abs(x))))"), F.count(F.lit(1))).first()
+        row = points.agg(F.expr(f"max(greatest(array_max({column}), -array_min({column})))"), F.count(F.lit(1))).first()
         return cls(row[0] or 0.0, row[1])
 
     def squared(self, dim: int) -> SumGrid:
@@ -86,6 +88,36 @@ def sq_dist_py(a: Sequence[float], b: Sequence[float]) -> float:
     return float(sum((x - y) * (x - y) for x, y in zip(a, b)))
 
 
+# ---------------------------------------------------------------------------
+# The same on arrays that hold one vector per column. Terms are added in the same order,
+# so distances equal those of the expressions to the last bit.
+
+def vector_columns(vectors: pa.Array, dim: int) -> np.ndarray:
+    """A list column as an array with one row per element; nulls become NaN."""
+    return np.stack([pc.list_element(vectors, i).to_numpy(zero_copy_only=False) for i in range(dim)]).astype(float, copy=False)
+
+
+def squared_distances(vectors: np.ndarray, centre: Sequence[float]) -> np.ndarray:
+    return sum((v - c) * (v - c) for v, c in zip(vectors, centre))
+
+
+def nearer_first(vectors: np.ndarray, c0: Sequence[float], c1: Sequence[float]) -> np.ndarray:
+    """Whether each vector is strictly nearer ``c0`` than ``c1``.
+
+    One product with the line through both centres decides for all vectors but those so near
+    the middle that rounding could matter; for these, the distances are compared.
+    """
+    a, b = np.asarray(c0, float), np.asarray(c1, float)
+    gap = 2 * ((b - a) @ vectors) - (b @ b - a @ a)
+    rounding = 16 * (len(a) + 2) * np.finfo(float).eps * (np.einsum("ij,ij->j", vectors, vectors) + a @ a + b @ b)
+    first = gap < 0
+    close = np.flatnonzero(~(np.abs(gap) > rounding))
+    if len(close):
+        near = vectors[:, close]
+        first[close] = squared_distances(near, a) < squared_distances(near, b)
+    return first
+
+
 # ---------------------------------------------------------------------------
 # The same expressions written as one SQL expression each. Iterative jobs build
 # a new plan per step; one parsed expression costs a single call into the JVM,

@@ -12,8 +12,10 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark import RDD, StorageLevel
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
@@ -25,7 +27,7 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from arbora.functions.vectors import SumGrid, element_sums, nearer_second_expr, sq_dist_py, squared_distance, squared_distance_sql
+from arbora.functions.vectors import SumGrid, element_sums, nearer_first, sq_dist_py, squared_distance, vector_columns
 from arbora.operators import kmeans
 from arbora.session import checkpoint_and_cache, reliable_checkpoint
 
@@ -109,27 +111,24 @@ class TwoMeansResult:
 
 
 def two_means_fit_many(
-    points: DataFrame,
+    blocks: RDD[kmeans.Block],
     nodes: Sequence[int],
     dim: int,
+    grid: SumGrid,
     restarts: int = DEFAULT_RESTARTS,
     tol: float = DEFAULT_TOL,
     max_steps: int = MAX_STEPS,
-    node_col: str = "_node",
-    grid: SumGrid | None = None,
 ) -> dict[int, TwoMeansResult]:
     """Restarted 2-means of several nodes at once, each on its own points.
 
-    All nodes and restarts advance in the same jobs. Per node the restart with the
+    ``blocks`` are packed with one seed per restart, and ``grid`` fits their vectors'
+    elements. All nodes and restarts advance in the same jobs. Per node the restart with the
     lowest SSE wins, the earliest on a tie; a node with fewer than two distinct
-    vectors gets a result without centres. ``grid`` fits the vectors' elements; it is
-    taken from the points when left out.
+    vectors gets a result without centres.
     """
-    grid = grid or SumGrid.of(points)
     wanted = [int(n) for n in nodes]
-    members = points.filter(F.col(node_col).isin(wanted)).select(F.col(node_col).cast("long").alias("_g"), "_id", "vector")
-    final = kmeans.lloyd(members, kmeans.seed_pairs(members, range(restarts)), dim, grid, max_steps, tol)
-    stats = kmeans.side_stats(members, final, dim, grid, errors=True)
+    final = kmeans.lloyd(blocks, kmeans.seed_pairs(blocks, wanted), dim, grid, max_steps, tol)
+    stats = kmeans.side_stats(blocks, final, dim, grid, errors=True)
     out: dict[int, TwoMeansResult] = {n: TwoMeansResult(None) for n in wanted}
     for node, runs in stats.items():
         best = min(range(restarts), key=lambda k: (runs[k][0].sse + runs[k][1].sse, k))
@@ -143,7 +142,10 @@ def two_means_fit(points: DataFrame, dim: int, restarts: int = DEFAULT_RESTARTS,
     ``points`` has ``_id`` and ``vector``. All restarts run in the same jobs. The
     result has no centres when the points hold fewer than two distinct vectors.
     """
-    return two_means_fit_many(points.withColumn("_node", F.lit(0)), [0], dim, restarts, tol, max_steps)[0]
+    blocks = kmeans.pack(points.withColumn("_g", F.lit(0).cast("long")), dim, range(restarts))
+    fit = two_means_fit_many(blocks, [0], dim, SumGrid.of(points), restarts, tol, max_steps)[0]
+    blocks.unpersist()
+    return fit
 
 
 TWO_MEANS_SCHEMA = StructType(
@@ -268,14 +270,18 @@ def bisect_largest_first(
     until it is split, so the fits of all leaves that may still be split are
     computed together, in the same jobs, whenever the next leaf to split has no
     fit yet. Splits are then applied in largest-first order from the stored
-    fits. Points carry their current node in ``_node``; the relabelled points of
-    each round are cached, and checkpointed to the shared folder every few rounds.
+    fits. The fits read cached blocks of vectors, divided by node before each round; the
+    input rows get their leaf in ``_node`` at the end.
     """
-    labelled = points.withColumn("_id", F.col(id_col).cast("long")).withColumn("_node", F.lit(0).cast("long"))
-    labelled = checkpoint_and_cache(labelled)
+    labelled = checkpoint_and_cache(points.withColumn("_id", F.col(id_col).cast("long")))
     grid = SumGrid.of(labelled)
-    center = [x / grid.rows for x in labelled.agg(*[grid.sum(f"vector[{i}]") for i in range(dim)]).first()] if grid.rows else None
-    error = labelled.agg(grid.squared(dim).sum(squared_distance_sql("vector", center, dim))).first()[0] if center else 0.0
+    blocks = kmeans.pack(labelled.withColumn("_g", F.lit(0).cast("long")), dim, range(restarts))
+    center, error = None, 0.0
+    if grid.rows:
+        # With two equal centres, all points are on the second side.
+        whole = lambda c: kmeans.side_stats(blocks, {0: [(c, c)]}, dim, grid, errors=True)[0][0][1]
+        center = whole([0.0] * dim).mean
+        error = whole(center).sse
     nodes = {0: Node(0, None, 0, grid.rows, center, error)}
     splits: list[Split] = []
     pending: list[Split] = []
@@ -290,11 +296,11 @@ def bisect_largest_first(
         if target.node_id not in fits:
             if pending:
                 generation += 1
-                labelled = _relabel(labelled, pending, dim, generation)
+                blocks = _divide(blocks, pending, generation)
             pending = []
             remaining = n_leaves - sum(1 for n in nodes.values() if n.is_leaf)
             to_fit = [n.node_id for n in candidates if n.node_id not in fits][: max(1, remaining)]
-            fits.update(two_means_fit_many(labelled, to_fit, dim, restarts, tol, max_steps, grid=grid))
+            fits.update(two_means_fit_many(blocks, to_fit, dim, grid, restarts, tol, max_steps))
             continue
         fit = fits.pop(target.node_id)
         if fit.centres is None:
@@ -311,8 +317,8 @@ def bisect_largest_first(
             # The fit measures distances to its centres; the members' mean is nearer by this much.
             error = max(0.0, st.sse - st.n * sq_dist_py(st.mean, fit.centres[side])) if st.n else 0.0
             nodes[child] = Node(child, target.node_id, target.depth + 1, st.n, st.mean, error)
-    labelled = _relabel(labelled, pending, dim, generation + 1)
-    return Tree(nodes, splits, labelled)
+    blocks.unpersist()
+    return Tree(nodes, splits, labelled.withColumn("_node", _leaf({s.node_id: s for s in splits}, dim)))
 
 
 def place_in_tree(points: DataFrame, splits: DataFrame, dim: int, out: str = "leaf_id") -> DataFrame:
@@ -320,44 +326,44 @@ def place_in_tree(points: DataFrame, splits: DataFrame, dim: int, out: str = "le
 
     At every split a vector goes to the nearer centre, a tie to the second. The rows need
     not be those that the tree was fitted on; without splits all are in node 0. The table
-    has one row less than the tree has leaves, so all splits become one expression.
+    has one row less than the tree has leaves, so every task gets all splits.
     """
-    split = {r.node_id: r for r in splits.collect()}
+    return points.withColumn(out, _leaf({r.node_id: r for r in splits.collect()}, dim))
+
+
+def _leaf(splits: dict[int, Split | Row], dim: int) -> Column:
+    """The leaf that ``vector`` reaches."""
+    rules = {n: ((s.c0, s.c1), (s.child0, s.child1)) for n, s in splits.items()}
+    if not rules:
+        return F.lit(0).cast("long")
 
-    def reached(node: int) -> Column:
-        if node not in split:
-            return F.lit(node).cast("long")
-        r = split[node]
-        return F.when(nearer_second_expr("vector", r.c0, r.c1, dim) == 0, reached(r.child0)).otherwise(reached(r.child1))
+    @F.arrow_udf("long")
+    def reached(vectors: pa.Array) -> pa.Array:
+        columns = vector_columns(vectors, dim)
+        leaf = np.zeros(len(vectors), np.int64)
+        for node, (pair, children) in sorted(rules.items()):  # parents come before their children
+            at = np.flatnonzero(leaf == node)
+            leaf[at] = np.where(nearer_first(columns[:, at], *pair), *children)
+        return pa.array(leaf)
 
-    return points.withColumn(out, reached(0))
+    return reached("vector")
 
 
 CHECKPOINT_EVERY = 8
 
 
-def _relabel(labelled: DataFrame, splits: Sequence[Split], dim: int, generation: int = 0) -> DataFrame:
+def _divide(blocks: RDD[kmeans.Block], splits: Sequence[Split], generation: int) -> RDD[kmeans.Block]:
     """Move the points of each split node to the child of its nearer centre.
 
-    Each generation is cached and the previous cache released. Between
-    checkpoints the lineage is only a short chain of projections over the last
-    checkpoint, cheap to recompute after an executor loss; every
-    ``CHECKPOINT_EVERY`` generations the labels are checkpointed to the shared
-    folder to keep it short.
+    Each generation is cached and the previous cache released. An executor loss
+    repeats the few divisions since the last checkpoint; every ``CHECKPOINT_EVERY``
+    generations the blocks go to the shared folder to keep these few.
     """
-    if not splits:
-        return labelled
-    node = F.col("_node")
-    expr = node
-    for sp in splits:
-        child = F.when(nearer_second_expr("vector", sp.c0, sp.c1, dim) == 0, F.lit(sp.child0)).otherwise(F.lit(sp.child1))
-        expr = F.when(node == sp.node_id, child).otherwise(expr)
-    relabelled = labelled.withColumn("_node", expr)
+    fresh = kmeans.divide(blocks, {s.node_id: ((s.c0, s.c1), (s.child0, s.child1)) for s in splits})
     if generation % CHECKPOINT_EVERY == 0:
-        return checkpoint_and_cache(relabelled, previous=labelled)
-    fresh = relabelled.persist(StorageLevel.MEMORY_AND_DISK)
+        fresh.checkpoint()
     fresh.count()
-    labelled.unpersist()
+    blocks.unpersist()
     return fresh
 
 
@@ -387,9 +393,9 @@ class TwoMeansSplitter(Splitter):
         self.dim, self.max_steps, self.tol, self.seed = dim, max_steps, tol, seed
 
     def fit(self, labelled: DataFrame, level: int) -> DataFrame:
-        pts = labelled.select(F.col("node_id").alias("_g"), "_id", "vector")
-        grid = SumGrid.of(pts)
-        final = kmeans.lloyd(pts, kmeans.seed_pairs(pts, [self.seed]), self.dim, grid, self.max_steps, self.tol)
+        blocks = kmeans.pack(labelled.select(F.col("node_id").alias("_g"), "_id", "vector"), self.dim, [self.seed])
+        final = kmeans.lloyd(blocks, kmeans.seed_pairs(blocks), self.dim, SumGrid.of(labelled), self.max_steps, self.tol)
+        blocks.unpersist()
         return kmeans.centres_frame(labelled.sparkSession, {g: runs[0] for g, runs in final.items()}).withColumnRenamed("_g", "node_id")
 
     def route(self) -> Column:

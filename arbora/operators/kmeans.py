@@ -1,11 +1,9 @@
 """Grouped two-centre k-means (Lloyd's algorithm) for many groups at once.
 
-Every routine works on a points frame with columns ``_g`` (group key, long),
-``_id`` (row id used for seeded draws) and ``vector`` (``array<double>`` of a
-known length). All groups, and all restarts of a group, advance together: one
-aggregation per step that reads each point once. Only centres and counts (one row
-per group) travel to the driver; the centre table of a step holds the groups still
-moving.
+Points are packed into blocks first (:func:`pack`): arrays of many vectors of one group,
+which every step reads as they are. All groups, and all restarts of a group, advance
+together: one aggregation per step that reads each point once. Only centres and counts
+(one row per group) travel to the driver, and each step reads only the groups still moving.
 """
 
 from __future__ import annotations
@@ -15,13 +13,16 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arbora.functions.vectors import SumGrid, nearer_second_expr, sq_dist_py
+from arbora.functions.vectors import SumGrid, nearer_first, nearer_second_expr, sq_dist_py, squared_distances, vector_columns
 
 #: Two centres.
 Pair = tuple[list[float], list[float]]
+#: A group, the draw keys of some of its points (one row per seed) and their vectors (one per column).
+Block = tuple[int, np.ndarray, np.ndarray]
 
 
 @dataclass
@@ -41,22 +42,82 @@ def centres_frame(spark: SparkSession, centres: dict[int, Pair]) -> DataFrame:
     return _arrays_frame(spark, {g: list(pair) for g, pair in centres.items()}, ["_c0", "_c1"])
 
 
-def seed_pairs(points: DataFrame, seeds: Sequence[int]) -> dict[int, list[Pair]]:
-    """Per group and seed, two distinct vectors drawn without replacement.
+def pack(points: DataFrame, dim: int, seeds: Sequence[int] = ()) -> RDD[Block]:
+    """Cached blocks of a frame with ``_g`` (group key, long), ``vector`` and, for draws, ``_id``.
 
-    Each row has the key ``hash(seed, id)``; the first centre is the row with
-    the smallest key, the second the smallest-key row whose vector differs. The
-    draw depends only on seeds and ids, not on partitioning. Groups with fewer than
-    two distinct vectors are left out.
+    Each point has the key ``hash(seed, id)`` for every seed.
     """
-    draw = "min_by(vector, struct(xxhash64({}L, _id), _id))"
-    firsts = {r[0]: [list(x) for x in r[1:]] for r in points.groupBy("_g").agg(*[F.expr(draw.format(s)) for s in seeds]).collect()}
-    if not firsts:
-        return {}
-    names = [f"_first{k}" for k in range(len(seeds))]
-    others = [F.expr(f"{draw.format(s)} FILTER (WHERE vector != {name})") for s, name in zip(seeds, names)]
-    rows = points.join(F.broadcast(_arrays_frame(points.sparkSession, firsts, names)), "_g").groupBy("_g").agg(*others).collect()
-    return {r[0]: [(a, list(b)) for a, b in zip(firsts[r[0]], r[1:])] for r in rows if r[1] is not None}
+
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = batch.column(0).to_numpy(zero_copy_only=False)
+            vectors = vector_columns(batch.column(1), dim)
+            keys = np.array([batch.column(2 + k).to_numpy(zero_copy_only=False) for k in range(len(seeds))], np.int64).reshape(len(seeds), len(groups))
+            found = np.unique(groups)
+            members = [groups == g for g in found]
+            parts = [[x[:, m].tobytes() for m in members] for x in (keys, vectors)]
+            yield pa.RecordBatch.from_arrays([pa.array(found, pa.int64()), *(pa.array(x, pa.binary()) for x in parts)], ["_g", "keys", "vectors"])
+
+    draws = [F.expr(f"xxhash64({s}L, _id)").alias(f"_key{k}") for k, s in enumerate(seeds)]
+    rows = points.select("_g", "vector", *draws).mapInArrow(blocks, "_g long, keys binary, vectors binary").rdd
+    n_seeds = len(seeds)
+
+    def block(row) -> Block:
+        vectors = np.frombuffer(row[2]).reshape(dim, -1)
+        return row[0], np.frombuffer(row[1], np.int64).reshape(n_seeds, vectors.shape[1]), vectors
+
+    return rows.map(block).persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def divide(blocks: RDD[Block], splits: dict[int, tuple[Pair, tuple[int, int]]]) -> RDD[Block]:
+    """Blocks whose points moved on from each split group to the child group of the nearer centre."""
+
+    def parts(block: Block) -> Iterator[Block]:
+        group, keys, vectors = block
+        if group not in splits:
+            yield block
+            return
+        pair, children = splits[group]
+        first = nearer_first(vectors, *pair)
+        for child, side in zip(children, (first, ~first)):
+            if side.any():
+                yield child, keys[:, side], vectors[:, side]
+
+    return blocks.flatMap(parts).persist(StorageLevel.MEMORY_AND_DISK)
+
+
+#: A point's draw key and vector.
+Draw = tuple[int, tuple[float, ...]]
+
+
+def _first_two(draws: Sequence[Draw]) -> list[Draw]:
+    """The draw with the smallest key and the smallest-key one whose vector differs, if any."""
+    first = min(draws)
+    return [first, *sorted(d for d in draws if d[1] != first[1])[:1]]
+
+
+def seed_pairs(blocks: RDD[Block], groups: Sequence[int] | None = None) -> dict[int, list[Pair]]:
+    """Per group and seed of the blocks, two distinct vectors drawn without replacement.
+
+    The first centre is the point with the smallest key, the second the smallest-key point
+    whose vector differs. The draw depends only on seeds and ids, not on partitioning.
+    Groups with fewer than two distinct vectors are left out.
+    """
+    wanted = None if groups is None else set(groups)
+
+    def draw(block: Block) -> tuple[int, list[list[Draw]]]:
+        group, keys, vectors = block
+        out = []
+        for key in keys:
+            first = int(np.argmin(key))
+            others = np.flatnonzero((vectors != vectors[:, first : first + 1]).any(axis=0))
+            places = [first, *([int(others[np.argmin(key[others])])] if len(others) else [])]
+            out.append([(int(key[k]), tuple(vectors[:, k].tolist())) for k in places])
+        return group, out
+
+    members = blocks.filter(lambda block: wanted is None or block[0] in wanted)
+    drawn = members.map(draw).reduceByKey(lambda a, b: [_first_two(x + y) for x, y in zip(a, b)], 1).collect()
+    return {g: [(list(a[1]), list(b[1])) for a, b in draws] for g, draws in drawn if all(len(d) == 2 for d in draws)}
 
 
 def _sums_by_side(vectors: np.ndarray, pairs: np.ndarray, grid: SumGrid, errors: bool) -> np.ndarray:
@@ -65,48 +126,44 @@ def _sums_by_side(vectors: np.ndarray, pairs: np.ndarray, grid: SumGrid, errors:
     ``errors`` adds four sums per run: both parts of the squared distances, each of all
     vectors and of the first side.
     """
-    values = np.vstack([np.ones(vectors.shape[1]), *(part for v in vectors for part in grid.split(v))])
-    sums, spread = [values.sum(axis=1)], []
-    for pair in pairs:
-        d0, d1 = (sum((v - c) * (v - c) for v, c in zip(vectors, centre)) for centre in pair)
-        first = (d0 < d1).astype(float)
-        sums.append(values @ first)
-        if errors:
-            spread.append([s for part in grid.squared(len(vectors)).split(np.minimum(d0, d1)) for s in (part.sum(), part @ first)])
-    return np.concatenate([*sums, *spread])
-
-
-def side_stats(points: DataFrame, runs: dict[int, list[Pair]], dim: int, grid: SumGrid, errors: bool = False) -> dict[int, list[tuple[SideStats, SideStats]]]:
+    values = np.ones((1 + 2 * len(vectors), vectors.shape[1]))
+    values[1::2], values[2::2] = grid.split(vectors)
+    sides = np.ones((1 + len(pairs), vectors.shape[1]))
+    for side, pair in zip(sides[1:], pairs):
+        side[:] = nearer_first(vectors, *pair)
+    spread = []
+    if errors:
+        for side, pair in zip(sides[1:], pairs):
+            nearest = np.minimum(*(squared_distances(vectors, centre) for centre in pair))
+            spread += [s for part in grid.squared(len(vectors)).split(nearest) for s in (part.sum(), part @ side)]
+    return np.concatenate([(sides @ values.T).ravel(), spread])
+
+
+def side_stats(points: RDD[Block] | DataFrame, runs: dict[int, list[Pair]], dim: int, grid: SumGrid, errors: bool = False) -> dict[int, list[tuple[SideStats, SideStats]]]:
     """Assign every point to the nearer centre of each run of its group; count and mean per side.
 
-    ``errors`` adds the sum of squared distances to the centres. Every task sums its own
-    points as arrays. Sums are exact on ``grid``, so centres, and with them every later
-    assignment, do not depend on partitioning; the second side is the group's total less
-    the first.
+    ``points`` are blocks, or a frame to pack. ``errors`` adds the sum of squared distances
+    to the centres. Every task sums its own points as arrays. Sums are exact on ``grid``, so
+    centres, and with them every later assignment, do not depend on partitioning; the second
+    side is the group's total less the first.
     """
     if not runs:
         return {}
     n_runs = len(next(iter(runs.values())))
     centres = {g: np.array(pairs, dtype=float) for g, pairs in runs.items()}
 
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def add_up(part: Iterator[Block]) -> Iterator[tuple[int, np.ndarray]]:
         totals = {}
-        for batch in batches:
-            groups = batch.column(0).to_numpy(zero_copy_only=False)
-            vectors = batch.column(1).flatten().to_numpy(zero_copy_only=False).reshape(-1, dim)
-            for g in np.unique(groups).tolist():
-                totals[g] = totals.get(g, 0.0) + _sums_by_side(np.ascontiguousarray(vectors[groups == g].T), centres[g], grid, errors)
-        for g, sums in totals.items():
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(sums), g)), pa.array(np.arange(len(sums))), pa.array(sums)], ["_g", "place", "part"])
-
-    members = points.where(F.col("_g").isin(list(runs))).select("_g", "vector")
-    sums = members.mapInArrow(add_up, "_g long, place long, part double").groupBy("_g", "place").agg(F.sum("part").alias("total"))
-    rows: dict[int, dict[int, float]] = {}
-    for group, place, total in sums.collect():
-        rows.setdefault(group, {})[place] = total
+        for g, _, vectors in part:
+            if g in centres:
+                totals[g] = totals.get(g, 0.0) + _sums_by_side(vectors, centres[g], grid, errors)
+        return iter(totals.items())
+
+    blocks = pack(points, dim) if isinstance(points, DataFrame) else points
+    rows = blocks.mapPartitions(add_up).reduceByKey(np.add, 1).collect()
     width, out = 1 + 2 * dim, {}
-    for group, places in rows.items():
-        row = [places[i] for i in range(len(places))]
+    for group, sums in rows:
+        row = sums.tolist()
         total, out[group] = row[:width], []
         for k in range(n_runs):
             first = row[width * (k + 1) : width * (k + 2)]
@@ -123,13 +180,12 @@ def _side(sums: list[float]) -> SideStats:
     return SideStats(n, [(a + b) / n for a, b in zip(sums[1::2], sums[2::2])] if n else None)
 
 
-def lloyd(points: DataFrame, runs: dict[int, list[Pair]], dim: int, grid: SumGrid, max_steps: int, tol: float | None = None) -> dict[int, list[Pair]]:
+def lloyd(points: RDD[Block], runs: dict[int, list[Pair]], dim: int, grid: SumGrid, max_steps: int, tol: float | None = None) -> dict[int, list[Pair]]:
     """Run assignment and mean-update steps for all runs of all groups together.
 
     A run stops once the summed squared movement of its two centres is at most
     ``tol`` (when given) or after ``max_steps`` steps; an empty side keeps its
-    centre. Groups whose runs have all stopped leave the centre table, so later steps
-    skip their points in the join.
+    centre. Later steps pass over groups whose runs have all stopped.
     """
     centres = {g: list(pairs) for g, pairs in runs.items()}
     moving = {(g, k) for g, pairs in runs.items() for k in range(len(pairs))}

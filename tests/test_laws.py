@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from arbora.functions.vectors import SumGrid
+from arbora.functions.vectors import SumGrid, nearer_second_expr
 from arbora.operators import clustering as cl
 from arbora.operators import dataflow as flow
 from arbora.operators import kmeans
@@ -285,3 +285,22 @@ def test_array_sums_equal_those_of_expressions(spark):
     for side, on in zip(found[0][0], (apart[0] < apart[1], apart[0] >= apart[1])):
         assert side.n == on.sum() and side.mean == pytest.approx(mine[on].mean(axis=0), rel=1e-9)
         assert side.sse == pytest.approx(apart.min(axis=0)[on].sum(), rel=1e-9)
+
+
+def test_clustering_steps_read_blocks_of_vectors(spark):
+    """Blocks hold many points each; draws and sides equal those of SQL on single rows, ties included."""
+    rng = np.random.default_rng(8)
+    rows = [(k % 2, k, [float(x) / 5 for x in rng.poisson(0.4, 24)]) for k in range(4000)]
+    points = spark.createDataFrame(rows, "_g long, _id long, vector array<double>").repartition(3)
+    blocks = kmeans.pack(points, 24, range(2))
+    assert blocks.count() <= 6 and sum(blocks.map(lambda b: b[2].shape[1]).collect()) == len(rows)
+    pairs = kmeans.seed_pairs(blocks)
+    for g, seed in ((g, seed) for g in (0, 1) for seed in (0, 1)):
+        drawn = [r.vector for r in points.where(f"_g = {g}").orderBy(F.expr(f"xxhash64({seed}L, _id)")).limit(50).collect()]
+        assert list(pairs[g][seed]) == [drawn[0], next(v for v in drawn if v != drawn[0])]
+    # Points without a first element are as near to one centre as to the other.
+    pair = ([0.2] + [0.1] * 23, [-0.2] + [0.1] * 23)
+    divided = kmeans.divide(blocks, {1: (pair, (3, 4))})
+    sizes = divided.map(lambda b: (b[0], b[2].shape[1])).reduceByKey(lambda a, b: a + b).collectAsMap()
+    in_sql = points.where("_g = 1").groupBy(nearer_second_expr("vector", *pair, 24).alias("side")).count().collect()
+    assert sizes == {0: 2000} | {3 + r.side: r["count"] for r in in_sql} and sizes[3] > 0 < sizes[4]
