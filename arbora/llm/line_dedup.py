@@ -29,9 +29,9 @@ from arbora.llm.set_links import (
     possible_blocks,
     prefix_length,
     shingle_order,
-    sized_ids,
+    set_ids,
 )
-from arbora.llm.shingles import mix, shingles, slices, words
+from arbora.llm.shingles import distinct, shingles, slices, words
 from arbora.session import read_table, reliable_checkpoint
 
 
@@ -45,27 +45,15 @@ class LineSets:
         self.number = np.arange(len(self.text)) - firsts[self.text]
         hashes, offsets, _, _ = words(pc.list_flatten(lines))
         tokens, offsets = shingles(hashes, offsets, width)
-        line = np.repeat(np.arange(len(self.text)), np.diff(offsets))
-        if order is not None:
-            tokens = by_rarity(tokens, order)
-        place = np.lexsort((tokens, line))
-        tokens, line = tokens[place], line[place]
-        new = np.ones(len(tokens), bool)
-        new[1:] = (tokens[1:] != tokens[:-1]) | (line[1:] != line[:-1])
-        self.tokens, self.line = tokens[new], line[new]
-        self.sizes = np.bincount(self.line, minlength=len(self.text))
-        self.starts = np.cumsum(self.sizes) - self.sizes
-        self.ids = np.zeros(len(self.text), np.int64)
-        full = np.flatnonzero(self.sizes)
-        if len(full):
-            self.ids[full] = sized_ids(np.add.reduceat(mix(self.tokens, 3), self.starts[full]), self.sizes[full])
+        self.tokens, offsets = distinct(tokens if order is None else by_rarity(tokens, order), offsets)
+        self.starts, self.sizes = offsets[:-1], np.diff(offsets)
+        self.line = np.repeat(np.arange(len(self.text)), self.sizes)
+        self.ids = set_ids(self.tokens, offsets)
 
 
 class PrefixLists:
     """Similarity search with prefix, length and positional filters over sets sorted from rare to frequent."""
 
-    exact = True
-
     def __init__(self, sets: list[np.ndarray], percent: int):
         self.sets, self.percent = sets, percent
         self.sizes = np.array([len(s) for s in sets])

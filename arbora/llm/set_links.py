@@ -18,7 +18,7 @@ The join finds every link's documents without forming pairs within a group of co
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -27,25 +27,28 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from arbora.llm.components import components
-from arbora.llm.shingles import mix, shingles, signed, slices, words
+from arbora.llm.shingles import distinct, mix, shingles, signed, slices, words
 from arbora.session import read_table, reliable_checkpoint
 
 #: Bits of the filter that keeps sets without any shared part out of the later steps.
 FILTER_BITS = 26
 #: Counters that shingle frequencies are estimated with; their number does not depend on the data.
 _CELLS = 1 << 16
+#: Pairs of sketches compared at once.
+_PAIRS = 1 << 19
 
 
-def sized_ids(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Ids of sets from the hashes of their content; the lowest five bits hold the size as a power of two."""
-    bits = np.ceil(np.log2(np.maximum(sizes, 1))).astype(np.uint64)
-    mixed = mix(hashes ^ sizes.astype(np.uint64), 5)
-    return signed((mixed & np.uint64(2**64 - 32)) | bits)
+def set_ids(found: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Ids of sets of sorted hashes: equal sets have equal ids, empty ones 0.
 
-
-def set_id(found: np.ndarray) -> int:
-    """Id of a sorted set of shingle hashes: equal sets have equal ids."""
-    return int(sized_ids(np.array([mix(found, 3).sum()], np.uint64), np.array([len(found)]))[0])
+    The lowest five bits hold the size as a power of two.
+    """
+    sizes = np.diff(offsets)
+    ids, full = np.zeros(len(sizes), np.int64), np.flatnonzero(sizes)
+    if len(full):
+        mixed = mix(np.add.reduceat(mix(found, 3), offsets[full]) ^ sizes[full].astype(np.uint64), 5)
+        ids[full] = signed((mixed & np.uint64(2**64 - 32)) | np.ceil(np.log2(sizes[full])).astype(np.uint64))
+    return ids
 
 
 def shingle_order(docs: DataFrame, width: int) -> np.ndarray:
@@ -84,11 +87,11 @@ def parity_sketch(found: np.ndarray) -> np.ndarray:
     return np.concatenate([np.array([len(found)], np.uint64), np.packbits(odd, bitorder="little").view(np.uint64)])
 
 
-def _sets(batch: pa.RecordBatch, width: int) -> Iterator[np.ndarray]:
-    hashes, offsets, _, _ = words(batch.column("text"))
-    found, offsets = shingles(hashes, offsets, width)
-    for start, end in zip(offsets, offsets[1:]):
-        yield np.unique(found[start:end])
+def _sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sets of all texts in one array, their offsets in it, and their ids."""
+    hashes, offsets, _, _ = words(texts)
+    found, offsets = distinct(*shingles(hashes, offsets, width))
+    return found, offsets, set_ids(found, offsets)
 
 
 def document_sets(docs: DataFrame, width: int) -> DataFrame:
@@ -97,8 +100,10 @@ def document_sets(docs: DataFrame, width: int) -> DataFrame:
     @F.arrow_udf("struct<n_shingles:long,set_id:long>")
     def describe(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            found = [(len(s), set_id(s) if len(s) else None) for b in slices([pa.record_batch([texts], ["text"])], "text") for s in _sets(b, width)]
-            yield pa.StructArray.from_arrays([pa.array([n for n, _ in found], pa.int64()), pa.array([i for _, i in found], pa.int64())], ["n_shingles", "set_id"])
+            found = [_sets(part.column("text"), width)[1:] for part in slices([pa.record_batch([texts], ["text"])], "text")]
+            sizes = np.concatenate([np.zeros(0, np.int64), *(np.diff(offsets) for offsets, _ in found)])
+            ids = np.concatenate([np.zeros(0, np.int64), *(ids for _, ids in found)])
+            yield pa.StructArray.from_arrays([pa.array(sizes), pa.array(ids, mask=sizes == 0)], ["n_shingles", "set_id"])
 
     return docs.withColumn("_set", describe("text")).select(*docs.columns, "_set.*")
 
@@ -149,12 +154,11 @@ def in_filter(bits: np.ndarray, ids: np.ndarray) -> np.ndarray:
 class ParitySketches:
     """Search for sets that may be linked, by their sizes and parity sketches; it misses none that is."""
 
-    exact = False
-
     def __init__(self, sketches: list[np.ndarray], percent: int):
         self.percent = percent
         self.sizes = np.array([s[0] for s in sketches], np.int64)
         lengths = np.array([len(s) - 1 for s in sketches])
+        self.lengths = lengths
         self.tables = [(k, np.stack([sketches[i][1:] for i in k])) for k in (np.flatnonzero(lengths == n) for n in np.unique(lengths))]
 
     def search(self, found: np.ndarray) -> np.ndarray:
@@ -175,20 +179,70 @@ class ParitySketches:
         return np.concatenate(out) if out else np.zeros(0, np.int64)
 
 
+    def group(self, starts: np.ndarray) -> np.ndarray:
+        """For each set the first of its cell that possible links lead to; cells begin at ``starts``.
+
+        Sets that may be linked to the first of their cell are only compared with the others.
+        """
+        folded, place, table = {}, np.zeros(len(self.sizes), np.int64), np.zeros((0, 0), np.uint64)
+        for numbers, own in reversed(self.tables):
+            while table.shape[1] > own.shape[1]:
+                table = table[:, : table.shape[1] // 2] ^ table[:, table.shape[1] // 2 :]
+            # Shorter sketches come later, so places in the longer tables stay valid.
+            place[numbers] = np.arange(len(table), len(table) + len(numbers))
+            folded[own.shape[1]] = table = np.concatenate([table.reshape(-1, own.shape[1]), own])
+
+        def linked(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            x, y = self.sizes[a], self.sizes[b]
+            fits = (x * 100 >= y * self.percent) & (y * 100 >= x * self.percent)
+            a, b, most = a[fits], b[fits], (x + y)[fits] * (100 - self.percent)
+            length, near = np.minimum(self.lengths[a], self.lengths[b]), np.zeros(len(a), bool)
+            for n, sketches in folded.items():
+                k = np.flatnonzero(length == n)
+                apart = np.bitwise_count(sketches[place[a[k]]] ^ sketches[place[b[k]]]).sum(1, dtype=np.int64)
+                near[k] = apart * (100 + self.percent) <= most[k]
+            return a[near], b[near]
+
+        every = np.arange(len(self.sizes))
+        counts = np.diff(np.append(starts, len(every)))
+        hubs, counts = np.repeat(starts, counts), np.repeat(counts, counts)
+        top = every.copy()
+        for part in np.array_split(every, 1 + len(every) // _PAIRS):
+            near, _ = linked(part, hubs[part])
+            top[near] = hubs[near]
+        left = np.flatnonzero(top != hubs)
+        done = np.cumsum(counts[left]) // _PAIRS
+        for part in np.split(left, np.flatnonzero(np.diff(done)) + 1):
+            n = counts[part]
+            a, b = np.repeat(part, n), np.arange(n.sum()) + np.repeat(hubs[part] - (np.cumsum(n) - n), n)
+            apart = top[a] != top[b]
+            join_groups(top, *linked(a[apart], b[apart]))
+        return top
+
+
+def join_groups(top: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
+    """Join the groups of each ``a`` and ``b`` in ``top``, which holds the first member of everyone's group."""
+    while len(a):
+        x, y = top[a], top[b]
+        np.minimum.at(top, np.maximum(x, y), np.minimum(x, y))
+        while (top[top] != top).any():
+            top[:] = top[top]
+        apart = top[a] != top[b]
+        a, b = a[apart], b[apart]
+
+
 class InvertedLists:
     """Which sets hold each shingle, for T-occurrence searches."""
 
-    exact = True
-
     def __init__(self, sets: list[np.ndarray], percent: int):
         self.percent = percent
         self.sizes = np.array([len(s) for s in sets])
         every = np.concatenate(sets)
         owner = np.repeat(np.arange(len(sets), dtype=np.int32), self.sizes)
-        order = np.lexsort((owner, every))
-        self.owner = owner[order]
-        self.keys, first = np.unique(every[order], return_index=True)
-        self.ends = np.append(first, len(every))
+        order = np.argsort(every, kind="stable")
+        self.owner, every = owner[order], every[order]
+        first = np.flatnonzero(np.append(True, every[1:] != every[:-1]))
+        self.keys, self.ends = every[first], np.append(first, len(every))
 
     def search(self, found: np.ndarray) -> np.ndarray:
         """Numbers of the sets linked to ``found``."""
@@ -218,79 +272,90 @@ class InvertedLists:
         return left[100 * shared >= percent * (len(found) + self.sizes[left] - shared)]
 
 
-def spanning_links(ids: np.ndarray, hubs: np.ndarray, searching: Iterable[tuple[int, np.ndarray]], lists) -> list[tuple[int, int]]:
-    """Links from the searching sets to those in ``lists``.
-
-    Of exact links, enough to span each component, where each set counts as linked to its
-    hub; of possible ones, enough to name each set that has any.
-    """
-    root, named, out = {}, set(), []
-
-    def top(x: int) -> int:
-        while root.get(x, x) != x:
-            root[x] = x = root.get(root[x], root[x])
-        return x
-
-    for x, hub in zip(ids.tolist(), hubs.tolist()):
-        root[x] = hub
-        root.setdefault(hub, hub)
-    for x, found in searching:
-        for y in ids[lists.search(found)].tolist():
-            if lists.exact:
-                a, b = top(x), top(y)
-                if a != b:
-                    root[a] = b
-                    out.append((x, y))
-            elif x != y and not (x in named and y in named):
-                named |= {x, y}
-                out.append((x, y))
-    return out
+def _first(top: dict[int, int], x: int) -> int:
+    while top[x] != x:
+        top[x] = x = top[top[x]]
+    return x
 
 
-def _link_rows(links: list[tuple[int, int]], cell: pa.Table) -> pa.Table:
-    a, b = np.array(links, np.int64).reshape(-1, 2).T
-    return pa.table({"a": a, "b": b, "block": np.full(len(a), cell.column("block")[0].as_py())})
+def group_by_search(sets: list[np.ndarray], percent: int, index: type) -> np.ndarray:
+    """For each set of a cell the first that links lead to. Sets linked to the very first need no search."""
+    lists = index(sets, percent)
+    top = dict.fromkeys([0, *lists.search(sets[0]).tolist()], 0)
+    left = [k for k in range(len(sets)) if k not in top]
+    top |= {k: k for k in left}
+    apart = len(left)
+    for k in left:
+        if not apart:
+            break
+        for other in lists.search(sets[k]).tolist():
+            a, b = sorted((_first(top, k), _first(top, other)))
+            apart -= a != b
+            top[b] = a
+    return np.array([_first(top, k) for k in range(len(sets))])
 
 
-def _distinct_sets(cell: pa.Table) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
-    """Ids and contents of a cell's sets, each once, and their row numbers."""
-    ids, rows = np.unique(cell.column("id").to_numpy(), return_index=True)
-    return ids, [np.frombuffer(x, np.uint64) for x in cell.column("found").take(pa.array(rows)).to_pylist()], rows
+def _link_rows(a, b, block) -> pa.Table:
+    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64()), "block": pa.array(block, pa.int64())})
 
 
-def links_in_cell(cell: pa.Table, percent: int, index: type) -> pa.Table:
-    """Links of the searching sets of a cell with its other sets."""
-    members, searching = cell.filter(pc.invert(cell.column("searches"))), cell.filter(cell.column("searches"))
-    if not len(members) or not len(searching):
-        return _link_rows([], cell)
-    ids, sets, rows = _distinct_sets(members)
-    queries, contents, _ = _distinct_sets(searching)
-    links = spanning_links(ids, members.column("hub").to_numpy()[rows], zip(queries.tolist(), contents), index(sets, percent))
-    return _link_rows(links, cell)
+def _contents(found: pa.ChunkedArray, rows: np.ndarray) -> list[np.ndarray]:
+    return [np.frombuffer(x, np.uint64) for x in found.take(pa.array(rows)).to_pylist()]
 
 
-def links_near_first(cell: pa.Table, percent: int, index: type) -> pa.Table:
-    """Links of a cell's sets with their block's first set, and of the others with all.
+def links_in_cell(cell: pa.Table, percent: int, index: type) -> pa.Table:
+    """Groups that the searching sets of a cell form with its other sets, as links to the least of each.
 
-    Sets without a link to the first are also listed as open, with a link to themselves.
+    A set counts as linked to its hub.
+    """
+    top, found = {}, []
+    for part in (cell.filter(pc.invert(cell.column("searches"))), cell.filter(cell.column("searches"))):
+        ids, rows = np.unique(part.column("id").to_numpy(), return_index=True)
+        hubs = part.column("hub").to_numpy()[rows]
+        top |= dict(zip(hubs.tolist(), hubs.tolist())) | dict(zip(ids.tolist(), hubs.tolist()))
+        found.append((ids, _contents(part.column("found"), rows)))
+    (ids, sets), (queries, contents) = found
+    before = dict(top)
+    if len(ids) and len(queries):
+        lists = index(sets, percent)
+        for x, content in zip(queries.tolist(), contents):
+            for y in ids[lists.search(content)].tolist():
+                a, b = sorted((_first(top, x), _first(top, y)))
+                top[b] = a
+    links = [(x, least) for x in top if (least := _first(top, x)) != before[x]]
+    return _link_rows([x for x, _ in links], [y for _, y in links], np.full(len(links), cell.column("block")[0].as_py()))
+
+
+def links_near_first(pack: pa.Table, percent: int, index: type) -> pa.Table:
+    """Groups of sets within each cell of a pack, as links to the least set of each.
+
+    Sets of divided blocks that are not in the group of their block's first set are also
+    listed as open, with a link to themselves.
     """
-    ids, sets, _ = _distinct_sets(cell)
-    hub, lists = cell.column("block")[0].as_py(), index(sets, percent)
-    linked = ids == hub
-    linked[lists.search(sets[int(np.flatnonzero(linked)[0])])] = True
-    left = np.flatnonzero(~linked).tolist()
-    out = [(x, hub) for x in ids[linked].tolist() if x != hub]
-    out += spanning_links(ids, np.where(linked, hub, ids), ((int(ids[k]), sets[k]) for k in left), lists)
-    return _link_rows(out + [(int(ids[k]), int(ids[k])) for k in left], cell)
+    block, row, ids = (pack.column(name).to_numpy() for name in ("block", "row", "id"))
+    order = np.lexsort((ids, row, block))
+    block, row, ids = block[order], row[order], ids[order]
+    begins = np.append(True, (block[1:] != block[:-1]) | (row[1:] != row[:-1]))
+    once = begins | np.append(True, ids[1:] != ids[:-1])
+    block, ids, order, starts = block[once], ids[once], order[once], np.flatnonzero(begins[once])
+    sets = _contents(pack.column("found"), order)
+    if index is ParitySketches:
+        top = ParitySketches(sets, percent).group(starts)
+    else:
+        top = np.concatenate([start + group_by_search(sets[start:end], percent, index) for start, end in zip(starts, np.append(starts[1:], len(sets)))])
+    is_open = (pack.column("rows").to_numpy()[order] > 1) & (ids[top] != block)
+    a, b = (np.flatnonzero(x) for x in (top != np.arange(len(top)), is_open))
+    return _link_rows(np.concatenate([ids[a], ids[b]]), np.concatenate([ids[top[a]], ids[b]]), np.concatenate([block[a], block[b]]))
 
 
 def links_within_blocks(sets: DataFrame, blocks: DataFrame, percent: int, index: type = InvertedLists, cell_shingles: int = 2_000_000) -> DataFrame:
-    """Links ``(a, b, block)`` that span the components of each block's sets.
+    """Links ``(a, b, block)`` that span the components of each block's sets; ``b`` is the lesser.
 
     ``sets`` holds ``id`` and ``found`` (the sorted hashes as bytes), ``blocks`` pairs of
     ``id`` and ``block``, which is named by its first set and holds it. Blocks are cut into
-    cells of about ``cell_shingles``; sets that do not link to the first are also searched
-    for in the block's other cells. ``index`` is the search to use.
+    cells of about ``cell_shingles``; sets outside the first one's group are also searched
+    for in the block's other cells. Small blocks are searched many at a time. ``index`` is
+    the search to use.
     """
     schema = "a long, b long, block long"
     size = F.pow(F.lit(2.0), F.col("id").bitwiseAND(F.lit(31)))
@@ -299,8 +364,10 @@ def links_within_blocks(sets: DataFrame, blocks: DataFrame, percent: int, index:
     each = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
     row = F.pmod(F.xxhash64("id"), F.col("rows")).cast("int")
     own = F.when(F.col("id") == F.col("block"), F.sequence(F.lit(0), F.col("rows") - 1)).otherwise(F.array(row))
-    cells = sets.join(blocks, "id").select("block", F.explode(own).alias("row"), "id", "found")
-    near = reliable_checkpoint(cells.groupBy("block", "row").applyInArrow(lambda cell: links_near_first(cell, percent, index), schema))
+    packs = 64 + 16 * (blocks.agg(F.sum(size)).first()[0] or 0) // cell_shingles
+    pack = F.when(F.col("rows") > 1, F.xxhash64("block", "row")).otherwise(F.pmod(F.xxhash64("block"), F.lit(int(packs))))
+    cells = sets.join(blocks, "id").select("block", "rows", F.explode(own).alias("row"), "id", "found").withColumn("pack", pack)
+    near = reliable_checkpoint(cells.groupBy("pack").applyInArrow(lambda cells: links_near_first(cells, percent, index), schema))
     links = near.where("a != b")
     large = blocks.where("rows > 1")
     if large.isEmpty():
@@ -341,17 +408,20 @@ def linked_documents(docs: DataFrame, width: int = 4, percent: int = 85, cell_sh
             seen: set[int] = set()
             for batch in slices(batches, "text"):
                 keys, owners, ids, sketches = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [], []
-                for found in _sets(batch, width):
-                    if not (n := prefix_length(len(found), percent)) or (key := set_id(found)) in seen:
+                found, offsets, set_keys = _sets(batch.column("text"), width)
+                rarity, lengths = by_rarity(found, order.value), prefix_length(np.diff(offsets), percent)
+                for k in np.flatnonzero(lengths).tolist():
+                    if (key := int(set_keys[k])) in seen:
                         continue
                     seen.add(key)
-                    first = np.sort(by_rarity(found, order.value))[:n]
+                    own = slice(offsets[k], offsets[k + 1])
+                    first = np.sort(rarity[own])[: lengths[k]]
                     if test:
                         first = first[test(first)]
                         if not len(first):
                             continue
                         ids.append(key)
-                        sketches.append(parity_sketch(found).tobytes())
+                        sketches.append(parity_sketch(found[own]).tobytes())
                     keys.append(first)
                     owners.append(np.full(len(first), key))
                 yield key_rows(np.concatenate(keys), np.concatenate(owners), ids, sketches)
@@ -366,10 +436,11 @@ def linked_documents(docs: DataFrame, width: int = 4, percent: int = 85, cell_sh
         seen: set[int] = set()
         for batch in slices(batches, "text"):
             rows = []
-            for found in _sets(batch, width):
-                if len(found) and (key := set_id(found)) not in seen and in_filter(bits.value, np.array([key]))[0]:
+            found, offsets, ids = _sets(batch.column("text"), width)
+            for k in np.flatnonzero(in_filter(bits.value, ids) & (np.diff(offsets) > 0)).tolist():
+                if (key := int(ids[k])) not in seen:
                     seen.add(key)
-                    rows.append((key, found.tobytes()))
+                    rows.append((key, found[offsets[k] : offsets[k + 1]].tobytes()))
             yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], t) for k, t in enumerate((pa.int64(), pa.binary()))], ["id", "found"])
 
     found = docs.select("text").mapInArrow(kept, "id long, found binary")

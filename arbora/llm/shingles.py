@@ -7,7 +7,6 @@ are 64 bits wide and depend on the text alone, so every task agrees on them.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -16,34 +15,17 @@ import pyarrow.compute as pc
 #: Text bytes handled at once; one longer text forms a slice of its own.
 SLICE_BYTES = 2 << 20
 
-_SPACE = np.zeros(256, bool)
-_SPACE[[0x20, *range(0x09, 0x0E)]] = True
-_BASE = 0x9E3779B97F4A7C15
 _WIDE = 0xD6E8FEB86659FD93
 
 
 def mix(values: np.ndarray, seed: int = 0) -> np.ndarray:
     """Scatter 64-bit values (a bijection for each seed)."""
-    x = values + np.uint64((seed * _BASE + 1) % 2**64)
+    x = values + np.uint64((seed * 0x9E3779B97F4A7C15 + 1) % 2**64)
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
     x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
     return x ^ (x >> np.uint64(31))
 
 
-@cache
-def _byte_values() -> np.ndarray:
-    codes = np.arange(256, dtype=np.uint64)
-    codes[65:91] += np.uint64(32)
-    return mix(codes, 7)
-
-
-@cache
-def _powers(bits: int, base: int) -> np.ndarray:
-    steps = np.full(1 << bits, base, np.uint64)
-    steps[0] = 1
-    return np.multiply.accumulate(steps)
-
-
 def slices(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each holds about ``SLICE_BYTES`` of text at most."""
     for batch in batches:
@@ -66,23 +48,38 @@ def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def _word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash words eight bytes at a time; each piece is scattered with its place, so their sum tells orders apart."""
+    lower = np.zeros(len(data) + 8, np.uint8)
+    lower[: len(data)] = data + ((data - np.uint8(65) < 26).view(np.uint8) << np.uint8(5))
+    eight = np.ndarray(len(data) + 1, "<u8", lower, strides=(1,))
+    held = np.array([(1 << 8 * k) - 1 for k in range(9)], np.uint64)
+    lengths = ends - starts
+    found = mix(eight[starts] & held[np.minimum(lengths, 8)])
+    long = np.flatnonzero(lengths > 8)
+    if len(long):
+        pieces = (lengths[long] - 1) // 8
+        firsts = np.cumsum(pieces) - pieces
+        place = np.arange(pieces.sum()) - np.repeat(firsts, pieces) + 1
+        at = np.repeat(starts[long], pieces) + 8 * place
+        values = eight[at] & held[np.minimum(np.repeat(ends[long], pieces) - at, 8)]
+        found[long] += np.add.reduceat(mix(values + mix(place.astype(np.uint64), 11)), firsts)
+    return mix(found ^ lengths.astype(np.uint64), 7)
+
+
 def words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Hashes of all words, the rows' offsets among them, and each word's first byte and end."""
     data, offsets = utf8(texts)
     if not len(data):
         return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
-    inside = ~_SPACE[data]
+    inside = (data != 0x20) & (data - np.uint8(9) > 4)
     cut = np.zeros(len(data) + 1, bool)
     cut[offsets] = True
     begins, closes = inside.copy(), inside.copy()
     begins[1:] &= ~inside[:-1] | cut[1:-1]
     closes[:-1] &= ~inside[1:] | cut[1:-1]
     starts, ends = np.flatnonzero(begins), np.flatnonzero(closes) + 1
-    bits = max(22, len(data).bit_length())
-    total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_byte_values()[data] * _powers(bits, _BASE)[: len(data)], out=total[1:])
-    found = (total[ends] - total[starts]) * _powers(bits, pow(_BASE, -1, 2**64))[starts]
-    return mix(found), np.searchsorted(starts, offsets), starts, ends
+    return _word_hashes(data, starts, ends), np.searchsorted(starts, offsets), starts, ends
 
 
 def shingles(hashes: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -106,6 +103,19 @@ def shingles(hashes: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.nd
     return mix(found, width), out
 
 
+def distinct(found: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sort each row's values and keep each once; returns them with the rows' new offsets."""
+    found = found.copy()
+    for row in np.flatnonzero(np.diff(offsets) > 1).tolist():
+        found[offsets[row] : offsets[row + 1]].sort()
+    new = np.ones(len(found) + 1, bool)
+    new[1:-1] = found[1:] != found[:-1]
+    new[offsets] = True
+    kept = np.zeros(len(found) + 1, np.int64)
+    np.cumsum(new[:-1], out=kept[1:])
+    return found[new[:-1]], kept[offsets]
+
+
 def signed(values: np.ndarray) -> np.ndarray:
     """The same 64 bits as Spark's long."""
     return values.view(np.int64)

@@ -99,3 +99,15 @@ def test_sketches_miss_no_linked_set():
         assert linked <= found
     others = [draw.integers(0, 2**64, 300, np.uint64) for _ in range(50)]
     assert not len(ParitySketches([parity_sketch(s) for s in others[1:]], 80).search(parity_sketch(others[0])))
+
+
+def test_sketches_group_the_sets_of_many_cells_at_once():
+    draw = np.random.default_rng(6)
+    sets, starts, expected = [], [], []
+    for size in (40, 64, 128, 500):
+        start = len(sets)
+        one, two, three = (draw.integers(0, 2**64, size, np.uint64) for _ in range(3))
+        starts.append(start)
+        sets += [one, np.append(one, three[:2]), two, np.append(two[2:], three[:3]), three]
+        expected += [start, start, start + 2, start + 2, start + 4]
+    assert ParitySketches([parity_sketch(s) for s in sets], 80).group(np.array(starts)).tolist() == expected
