@@ -34,6 +34,8 @@ from arbora.session import read_table, reliable_checkpoint
 FILTER_BITS = 26
 #: Counters that shingle frequencies are estimated with; their number does not depend on the data.
 _CELLS = 1 << 16
+#: Inverted lists up to this length are merged, since that takes less time than a probe.
+_PROBED = 2000
 #: Pairs of sketches compared at once.
 _PAIRS = 1 << 19
 
@@ -254,7 +256,7 @@ class InvertedLists:
             return np.zeros(0, np.int64)
         lengths = self.ends[at + 1] - self.ends[at]
         at = at[np.argsort(lengths, kind="stable")]
-        n_long = min(least - 1, int(least / (0.1 * math.log2(lengths.max() + 1) + 1)))
+        n_long = min(least - 1, int(least / (0.1 * math.log2(lengths.max() + 1) + 1)), int((lengths > _PROBED).sum()))
         short, long = at[: len(at) - n_long], at[len(at) - n_long :]
         counts = self.ends[short + 1] - self.ends[short]
         entries = np.arange(counts.sum()) + np.repeat(self.ends[short] - (np.cumsum(counts) - counts), counts)
@@ -385,9 +387,12 @@ def links_within_blocks(sets: DataFrame, blocks: DataFrame, percent: int, index:
 
 
 def possible_blocks(sketches: DataFrame, blocks: DataFrame, percent: int, cell_shingles: int = 8_000_000) -> DataFrame:
-    """The blocks without sets that can link to no other set of theirs; each keeps its first."""
+    """The blocks cut into groups that possible links hold together.
+
+    A group is named by its first set, so one that stands in several blocks is searched once.
+    """
     links = links_within_blocks(sketches, blocks, percent, ParitySketches, cell_shingles)
-    return reliable_checkpoint(links.select("block", F.explode(F.array("a", "b", "block")).alias("id")).distinct())
+    return reliable_checkpoint(links.select(F.explode(F.array("a", "b")).alias("id"), F.col("b").alias("block")).distinct())
 
 
 def linked_documents(docs: DataFrame, width: int = 4, percent: int = 85, cell_shingles: int = 2_000_000) -> DataFrame:
@@ -462,6 +467,7 @@ def one_per_group(docs: DataFrame, width: int = 4, percent: int = 85) -> DataFra
 
 def document_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents with the smallest id among those that near-equal texts link them to."""
-    found = linked_documents(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = reliable_checkpoint(linked_documents(docs).select("doc_id", "n_shingles", "component"))
     least = found.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return found.join(least, "component", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))

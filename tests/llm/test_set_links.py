@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from arbora.llm.line_dedup import remove_repeated_lines
-from arbora.llm.set_links import ParitySketches, linked_documents, one_per_group, parity_sketch
+from arbora.llm.set_links import ParitySketches, linked_documents, one_per_group, parity_sketch, possible_blocks
 
 WORDS = [f"{a}{b}" for a in "bcdfglmnprst" for b in ("a", "en", "ir", "o", "ust")]
 
@@ -111,3 +111,12 @@ def test_sketches_group_the_sets_of_many_cells_at_once():
         sets += [one, np.append(one, three[:2]), two, np.append(two[2:], three[:3]), three]
         expected += [start, start, start + 2, start + 2, start + 4]
     assert ParitySketches([parity_sketch(s) for s in sets], 80).group(np.array(starts)).tolist() == expected
+
+
+def test_near_copies_in_several_blocks_are_searched_once(spark):
+    draw = np.random.default_rng(7)
+    copy = draw.integers(0, 2**64, 300, np.uint64)
+    sets = {1: draw.integers(0, 2**64, 300, np.uint64), 2: draw.integers(0, 2**64, 300, np.uint64), 8: copy, 9: copy[3:]}
+    sketches = spark.createDataFrame([(k, bytearray(parity_sketch(s).tobytes())) for k, s in sets.items()], "id long, found binary")
+    blocks = spark.createDataFrame([(1, 1), (8, 1), (9, 1), (2, 2), (8, 2), (9, 2)], "id long, block long")
+    assert sorted((r.id, r.block) for r in possible_blocks(sketches, blocks, 80).collect()) == [(8, 8), (9, 8)]
