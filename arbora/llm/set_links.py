@@ -4,10 +4,12 @@ Two documents are linked when the Jaccard similarity of their sets reaches a thr
 The join finds every link's documents without forming pairs within a group of copies:
 
 1. Equal sets share an id made from their content, so copies count once.
-2. With shingles ordered from rare to frequent, two linked sets share one of the first few
-   of each. All sets that share such a shingle form a block with the least id among them.
-   A set may be in several blocks, and blocks are never joined to larger ones.
-3. A parity sketch, about 1/32 of a set's size, bounds from below how many shingles two
+2. With shingles ordered from rare to frequent, two linked sets share several of the first
+   few of each. Sets that share fewer with all others together link to none. Of the shared
+   ones, the rarest that linked sets must have in common are kept; all sets that share such
+   a shingle form a block with the least id among them. A set may be in several blocks, and
+   blocks are never joined to larger ones.
+3. A parity sketch, at most 1/32 of a large set's size, bounds from below how many shingles two
    sets do not share. Sets that no other set of their block can link to leave it.
 4. What is left of a block is searched by T-occurrence: a linked set must stand in at least
    T of the inverted lists of the searching set's shingles. Short lists are merged and
@@ -30,8 +32,8 @@ from arbora.llm.components import components
 from arbora.llm.shingles import distinct, mix, shingles, signed, slices, words
 from arbora.session import read_table, reliable_checkpoint
 
-#: Bits of the filter that keeps sets without any shared part out of the later steps.
-FILTER_BITS = 26
+#: Least and largest size, as powers of two, of the filters that keep what is not shared out of the later steps.
+FILTER_BITS = (26, 29)
 #: Counters that shingle frequencies are estimated with; their number does not depend on the data.
 _CELLS = 1 << 16
 #: Inverted lists up to this length are merged, since that takes less time than a probe.
@@ -77,14 +79,27 @@ def by_rarity(found: np.ndarray, order: np.ndarray) -> np.ndarray:
     return (order[(found >> np.uint64(48)).astype(np.int64)] << np.uint64(60)) | (mix(found, 41) >> np.uint64(4))
 
 
-def prefix_length(n, percent: int):
-    """How many of a set's rarest shingles to compare; none if only an equal set can link to one of ``n``."""
-    return (n - -(-n * percent // 100) + 1) * (n * 100 >= (n + 1) * percent)
+def prefix_length(n, percent: int, shared=1):
+    """How many of a set's rarest shingles to compare, so that linked sets have ``shared`` of them in common.
+
+    None if only an equal set can link to one of ``n``.
+    """
+    return (n - -(-n * percent // 100) + shared) * (n * 100 >= (n + 1) * percent)
+
+
+def shared_least(n, percent: int):
+    """How many of their rarest shingles a set of ``n`` and any linked one are to have in common.
+
+    More of them tell chance from likeness, but are more to compare. The number must not
+    grow faster than the overlap that a link needs, or sets of different sizes would be missed.
+    """
+    overlap = -(-n * percent // 100)
+    return np.minimum(overlap, 4 + overlap // 32)
 
 
 def parity_sketch(found: np.ndarray) -> np.ndarray:
-    """The set's size, then at least two bits for each shingle: whether an odd number of shingles falls on each."""
-    bits = 64 << max(0, (2 * len(found) - 1).bit_length() - 6)
+    """The set's size, then at least one bit for each shingle: whether an odd number of shingles falls on each."""
+    bits = 64 << max(0, (len(found) - 1).bit_length() - 6)
     odd = np.bincount((found & np.uint64(bits - 1)).astype(np.int64), minlength=bits).astype(np.uint8) & 1
     return np.concatenate([np.array([len(found)], np.uint64), np.packbits(odd, bitorder="little").view(np.uint64)])
 
@@ -115,13 +130,18 @@ def blocks_of(keyed: Callable[[Callable | None], DataFrame]) -> tuple[DataFrame,
 
     ``keyed(test)`` gives rows ``(key, id)`` for keys that pass ``test``, and, where there is
     a test, rows ``(id, found)`` without a key for the sets that hold such keys. The first
-    call finds the keys of several sets; the second sends little but these. Hot keys are
-    combined before the shuffle, and their join is split.
+    call finds the keys of several sets; the second sends little but these, and may leave
+    some of them out. Hot keys are combined before the shuffle, and their join is split.
     """
-    shared = reliable_checkpoint(keyed(None).groupBy("key").agg(F.min("id").alias("block"), F.max("id").alias("last")).where("block != last").drop("last"))
-    bits = shared.sparkSession.sparkContext.broadcast(membership_filter(shared, "key"))
+
+    def shared(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("key").agg(F.min("id").alias("block"), F.max("id").alias("last")).where("block != last").drop("last")
+
+    keys = reliable_checkpoint(shared(keyed(None)).select("key"))
+    bits = keys.sparkSession.sparkContext.broadcast(membership_filter(keys, "key"))
     rows = reliable_checkpoint(keyed(lambda keys: in_filter(bits.value, signed(keys))))
-    blocks = rows.where("key is not null").join(shared, "key").select("id", "block").distinct()
+    held = rows.where("key is not null").select("key", "id")
+    blocks = held.join(shared(held), "key").select("id", "block").distinct()
     return reliable_checkpoint(blocks), rows.where("key is null").select("id", "found")
 
 
@@ -139,17 +159,20 @@ def key_rows(keys: np.ndarray, owners: np.ndarray, ids: list[int], sketches: lis
 
 
 def membership_filter(ids: DataFrame, column: str) -> np.ndarray:
-    """Bits set at the hashes of all ids; its size is fixed."""
-    at = F.shiftrightunsigned(column, 5).bitwiseAND(F.lit((1 << FILTER_BITS) - 1))
-    rows = ids.select(F.shiftright(at, 15).alias("page"), at.bitwiseAND(F.lit(32767)).alias("bit")).groupBy("page").agg(F.bitmap_construct_agg("bit").alias("bits"))
-    out = np.zeros(1 << (FILTER_BITS - 3), np.uint8)
+    """Bits set at the hashes of all ids: eight for each id or more, as far as ``FILTER_BITS`` allows."""
+    size = 1 << min(max((8 * ids.count()).bit_length(), FILTER_BITS[0]), FILTER_BITS[1])
+    at = F.shiftrightunsigned(column, 5).bitwiseAND(F.lit(size - 1))
+    # Dealt out by page first: a task's own pages would be many and nearly empty.
+    rows = ids.select(F.shiftright(at, 15).alias("page"), at.bitwiseAND(F.lit(32767)).alias("bit")).repartition("page")
+    rows = rows.groupBy("page").agg(F.bitmap_construct_agg("bit").alias("bits"))
+    out = np.zeros(size >> 3, np.uint8)
     for page, bits in rows.toLocalIterator():
         out[page << 12 : (page + 1) << 12] = np.frombuffer(bits, np.uint8)
     return out
 
 
 def in_filter(bits: np.ndarray, ids: np.ndarray) -> np.ndarray:
-    at = (ids.view(np.uint64) >> np.uint64(5)) & np.uint64((1 << FILTER_BITS) - 1)
+    at = (ids.view(np.uint64) >> np.uint64(5)) & np.uint64(8 * len(bits) - 1)
     return (bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 > 0
 
 
@@ -414,7 +437,8 @@ def linked_documents(docs: DataFrame, width: int = 4, percent: int = 85, cell_sh
             for batch in slices(batches, "text"):
                 keys, owners, ids, sketches = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [], []
                 found, offsets, set_keys = _sets(batch.column("text"), width)
-                rarity, lengths = by_rarity(found, order.value), prefix_length(np.diff(offsets), percent)
+                rarity, least = by_rarity(found, order.value), shared_least(np.diff(offsets), percent)
+                lengths = prefix_length(np.diff(offsets), percent, least)
                 for k in np.flatnonzero(lengths).tolist():
                     if (key := int(set_keys[k])) in seen:
                         continue
@@ -422,7 +446,9 @@ def linked_documents(docs: DataFrame, width: int = 4, percent: int = 85, cell_sh
                     own = slice(offsets[k], offsets[k + 1])
                     first = np.sort(rarity[own])[: lengths[k]]
                     if test:
+                        # Linked sets have ``least`` of these in common, so one is left without the last ``least - 1``.
                         first = first[test(first)]
+                        first = first[: max(0, len(first) - least[k] + 1)]
                         if not len(first):
                             continue
                         ids.append(key)

@@ -8,6 +8,7 @@ import re
 import numpy as np
 import pytest
 
+from arbora.llm import set_links
 from arbora.llm.line_dedup import remove_repeated_lines
 from arbora.llm.set_links import ParitySketches, linked_documents, one_per_group, parity_sketch, possible_blocks
 
@@ -120,3 +121,48 @@ def test_near_copies_in_several_blocks_are_searched_once(spark):
     sketches = spark.createDataFrame([(k, bytearray(parity_sketch(s).tobytes())) for k, s in sets.items()], "id long, found binary")
     blocks = spark.createDataFrame([(1, 1), (8, 1), (9, 1), (2, 2), (8, 2), (9, 2)], "id long, block long")
     assert sorted((r.id, r.block) for r in possible_blocks(sketches, blocks, 80).collect()) == [(8, 8), (9, 8)]
+
+
+def test_linked_sets_share_enough_of_their_rarest_shingles():
+    draw = np.random.default_rng(8)
+    linked = 0
+    for _ in range(4000):
+        size, percent = int(draw.integers(2, 400)), int(draw.choice([80, 85]))
+        every = draw.permutation(2 * size).astype(np.uint64)
+        out, new = draw.integers(0, 1 + size // 5, 2)
+        one, two = np.sort(every[:size]), np.sort(every[out : size + new])
+        if np.array_equal(one, two) or 100 * len(np.intersect1d(one, two)) < percent * len(np.union1d(one, two)):
+            continue
+        linked += 1
+        least = [int(set_links.shared_least(len(s), percent)) for s in (one, two)]
+        first = [s[: set_links.prefix_length(len(s), percent, n)] for s, n in zip((one, two), least)]
+        both = np.intersect1d(*first)
+        assert len(both) >= max(least)
+        # Whatever else they share with other sets, one is left when each drops its last ones.
+        held = [s[np.isin(s, both) | (s % np.uint64(3) == 0)] for s in first]
+        assert len(np.intersect1d(*(s[: len(s) - n + 1] for s, n in zip(held, least))))
+    assert linked > 500
+
+
+def test_texts_that_share_only_a_phrase_are_not_compared(spark, monkeypatch):
+    draw, sent = random.Random(9), []
+
+    def record(sketches, blocks, *rest):
+        sent.extend(r.id for r in blocks.select("id").distinct().collect())
+        return possible_blocks(sketches, blocks, *rest)
+
+    monkeypatch.setattr(set_links, "possible_blocks", record)
+    texts = [" ".join(draw.choices(WORDS, k=200)) for _ in range(60)]
+    texts = [f"{text} {' '.join(following.split()[:5])}" for text, following in zip(texts, texts[1:] + texts[:1])]
+    texts.append(f"{texts[0]} more")
+    found = linked_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert len({r.component for r in found}) == 60
+    assert len(sent) == 2
+
+
+def test_filters_grow_with_the_number_of_ids(spark, monkeypatch):
+    monkeypatch.setattr(set_links, "FILTER_BITS", (15, 29))
+    ids = spark.range(40_000).selectExpr("xxhash64(id) as id")
+    bits = set_links.membership_filter(ids, "id")
+    assert set_links.in_filter(bits, np.array([r.id for r in ids.collect()])).all()
+    assert set_links.in_filter(bits, np.random.default_rng(1).integers(-(2**63), 2**63 - 1, 40_000)).mean() < 0.15
